@@ -107,3 +107,26 @@ SELECT timestamp::DATE AS calc_date, count(*) AS news_count,
        avg(old_score) AS old_sentiment, avg(sentiment_score) AS new_sentiment
 FROM ({scored("stored", "edited")}) GROUP BY ALL
 """
+
+FLATTENED_QUOTES = f"WITH {RESPONSES} FROM wide_fetches"
+
+DEDUPLICATED_QUOTES = f"""
+WITH {FETCHES} SELECT coin_id, timestamp, price_usd, market_cap, volume_24h FROM fetches {LAST_FETCH}
+"""
+
+DEDUPLICATED_NEWS = f"""
+WITH {SIGHTINGS} SELECT timestamp, title, min(source) AS source FROM all_sightings GROUP BY ALL
+"""
+
+MARKET_BY_DAY = f"""
+WITH {GOLD}
+SELECT timestamp::DATE AS calc_date, coin_id, avg(price_usd) AS price_usd,
+       max(volume_24h) AS peak_volume
+FROM silver_market GROUP BY ALL
+"""
+
+NEWS_BY_DAY = f"""
+WITH {GOLD}
+SELECT timestamp::DATE AS calc_date, avg(sentiment_score) AS sentiment_index, count(*) AS news_count
+FROM silver_news GROUP BY ALL
+"""
