@@ -7,6 +7,7 @@ from tickertone.functions.documents import parse_document
 from tickertone.functions.markup import elements, joined_text, readable_text
 from tickertone.functions.text import is_headline_length
 from tickertone.functions.times import date_of, from_iso
+from tickertone.operators.sizing import spread_if_small
 
 # Front pages of the watched outlets carry their headlines in this element.
 HEADLINE_TAG = "h3"
@@ -23,19 +24,21 @@ def page_headings(pages: DataFrame, tag: str, keep_spaces: bool = True) -> DataF
     text between inner tags are trimmed and run together, which is the form that Bronze stores.
     """
     text = readable_text if keep_spaces else joined_text
-    found = pages.select("*", F.posexplode(elements("html", tag)).alias("_index", "_element"))
+    numbered = F.posexplode(elements("html", tag)).alias("_index", "_element")
+    found = spread_if_small(pages).select("*", numbered)
     headings = found.withColumns({"heading_no": F.col("_index") + 1, "title": text("_element")})
     return headings.drop("html", "_index", "_element").where(is_headline_length("title"))
 
 
+def is_downloaded() -> Column:
+    """Whether a page's download succeeded."""
+    return (F.col("http_status") < 400) & F.col("html").isNotNull()
+
+
 def front_page_headlines(pages: DataFrame) -> DataFrame:
     """The headlines of the front pages whose download succeeded."""
-    downloaded = pages.where((F.col("http_status") < 400) & F.col("html").isNotNull())
-    return page_headings(
-        downloaded.select("page_id", "source", "fetched_at", "html"),
-        HEADLINE_TAG,
-        keep_spaces=False,
-    )
+    downloaded = pages.where(is_downloaded()).select("page_id", "source", "fetched_at", "html")
+    return page_headings(downloaded, HEADLINE_TAG, keep_spaces=False)
 
 
 def record_list() -> Column:
@@ -50,7 +53,8 @@ def record_list() -> Column:
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record of each readable file: its ``record_no`` and fields for the body."""
     others = [column for column in files.columns if column != "body"]
-    listed = files.select(*others, F.posexplode(record_list()).alias("_index", "_record"))
+    numbered = F.posexplode(record_list()).alias("_index", "_record")
+    listed = spread_if_small(files).select(*others, numbered)
     return listed.select(*others, (F.col("_index") + 1).alias("record_no"), "_record.*")
 
 

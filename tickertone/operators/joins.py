@@ -5,16 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if a count shows it to be small.
-
-    A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
-    """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
-
 
 def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "left") -> DataFrame:
     """Join on ``calc_date`` to a table with a fixed number of rows per date.

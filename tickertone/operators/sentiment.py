@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tickertone.functions import ColumnOrName
 from tickertone.functions.stats import clamp_unit
 from tickertone.functions.text import words
-from tickertone.operators.joins import broadcast_if_small, look_up
+from tickertone.operators.joins import look_up
 from tickertone.operators.ranking import first_per_key
+from tickertone.operators.sizing import broadcast_if_small
 
 Scorer = Callable[[str | None], float]
 

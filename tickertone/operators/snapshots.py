@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from tickertone.functions.documents import number, parse_document
 from tickertone.functions.times import from_epoch
+from tickertone.operators.sizing import spread_if_small
 
 # Top-level keys with this prefix carry metadata, not assets.
 RESERVED_PREFIX = "_"
@@ -32,7 +33,8 @@ def response_entries(fields: str) -> Column:
 
 def asset_entries(responses: DataFrame, fields: str) -> DataFrame:
     """One row per asset of each response, with ``coin_id`` and ``entry`` in place of the body."""
-    entries = responses.select("*", F.explode(response_entries(fields)).alias("coin_id", "entry"))
+    keyed = F.explode(response_entries(fields)).alias("coin_id", "entry")
+    entries = spread_if_small(responses).select("*", keyed)
     is_asset = F.col("entry").isNotNull() & ~F.col("coin_id").startswith(RESERVED_PREFIX)
     return entries.where(is_asset).drop("body")
 

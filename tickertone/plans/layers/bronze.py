@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import clock_text, date_of, iso_text
-from tickertone.operators.headlines import front_page_headlines
+from tickertone.operators.headlines import front_page_headlines, is_downloaded
 from tickertone.sources.lake import BronzeMarket, BronzeNews, Lake
 from tickertone.sources.partitioned import PartitionedTable
 from tickertone.sources.tables import read_table
@@ -23,11 +23,10 @@ _EMPTY_PAYLOAD = r"\A\s*+(?:\{\s*+\}|\[\s*+\])?\s*+\z"
 def land_prices(responses: DataFrame, bronze_path: str) -> BronzeMarket:
     """Append price responses to Bronze unchanged, malformed ones too; skip empty payloads."""
     file_name = F.concat(F.lit("market_data_"), clock_text("fetched_at", ""), F.lit(".json"))
-    records = responses.where(~F.col("body").rlike(_EMPTY_PAYLOAD)).select(
-        "snapshot_id", "fetched_at", file_name.alias("file_name"), "body"
-    )
+    payloads = responses.where(~F.col("body").rlike(_EMPTY_PAYLOAD))
+    records = payloads.select("snapshot_id", "fetched_at", file_name.alias("file_name"), "body")
     bronze = BronzeMarket(responses.sparkSession, bronze_path)
-    _land(bronze, records, responses)
+    _land(bronze, records, payloads)
     return bronze
 
 
@@ -42,15 +41,15 @@ def land_headlines(pages: DataFrame, bronze_path: str) -> BronzeNews:
         date_of("fetched_at").alias("ingest_date"),
     )
     bronze = BronzeNews(pages.sparkSession, bronze_path)
-    _land(bronze, records, pages)
+    _land(bronze, records, pages.where(is_downloaded()))
     return bronze
 
 
 def _land(bronze: PartitionedTable, records: DataFrame, fetches: DataFrame) -> None:
-    if records.isEmpty():
+    if fetches.isEmpty():
         log.warning("Nothing to land in %s", bronze.title)
         return
-    if bronze.exists():
+    if bronze.holds():
         dates = bronze.partitions_of(fetches.withColumn("ingest_date", date_of("fetched_at")))
         records = bronze.missing(records, dates)
     bronze.append(records.dropDuplicates(list(bronze.keys)))

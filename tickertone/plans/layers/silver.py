@@ -38,9 +38,10 @@ def store_news(records: DataFrame, lexicon: DataFrame, silver_path: str) -> Silv
 
 def build_silver_market(spark: SparkSession, bronze_path: str, silver_path: str) -> SilverMarket:
     """Rebuild Silver market. Corrupt files give no rows; a missing location is an error."""
-    responses = read_price_responses(spark, bronze_path)
-    _warn_if_empty(responses, bronze_path)
-    return store_quotes(snapshot_quotes(responses), silver_path)
+    silver = store_quotes(snapshot_quotes(read_price_responses(spark, bronze_path)), silver_path)
+    if not silver.holds():
+        log.warning("Bronze at %s holds no quotes, so Silver market is empty", bronze_path)
+    return silver
 
 
 def build_silver_news(
@@ -49,13 +50,10 @@ def build_silver_news(
     """Rebuild Silver news. Corrupt files give no rows; a missing location is an error."""
     Location(spark, lexicon_path).require("The lexicon")
     records = read_headline_records(spark, bronze_path)
-    _warn_if_empty(records, bronze_path)
-    return store_news(records, read_as(spark, lexicon_path, "lexicon"), silver_path)
-
-
-def _warn_if_empty(rows: DataFrame, bronze_path: str) -> None:
-    if rows.isEmpty():
-        log.warning("Bronze at %s is empty, so Silver will be too", bronze_path)
+    silver = store_news(records, read_as(spark, lexicon_path, "lexicon"), silver_path)
+    if not silver.holds():
+        log.warning("Bronze at %s holds no headlines, so Silver news is empty", bronze_path)
+    return silver
 
 
 def silver_market_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import words
-from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.memberships import cached_members, solve_symmetric, with_group_sum
+from tickertone.operators.sizing import broadcast_if_small
 from tickertone.plans.inputs import read_verdicts
 from tickertone.sources.scratch import materialise, scratch_path, store_table
 from tickertone.sources.tables import read_tables

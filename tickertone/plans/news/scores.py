@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.english import with_english_sentiment
-from tickertone.operators.joins import MAX_BROADCAST_ROWS
 from tickertone.operators.sentiment import (
     Scorer,
     with_custom_sentiment,
@@ -15,6 +14,8 @@ from tickertone.operators.sentiment import (
 )
 from tickertone.sources.tables import read_table
 
+MAX_SCORER_WORDS = 500_000
+
 
 def balance_scorer(lexicon: DataFrame) -> Scorer:
     """A scorer in plain Python: positive minus negative words, as a share of both.
@@ -23,9 +24,9 @@ def balance_scorer(lexicon: DataFrame) -> Scorer:
     memory, so a lexicon too large to broadcast is refused; ``with_sentiment`` takes any size.
     """
     signed = lexicon.where(F.col("polarity") != 0).select("word", F.signum("polarity"))
-    entries = signed.take(MAX_BROADCAST_ROWS + 1)
-    if len(entries) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"a Python scorer holds at most {MAX_BROADCAST_ROWS} lexicon words")
+    entries = signed.take(MAX_SCORER_WORDS + 1)
+    if len(entries) > MAX_SCORER_WORDS:
+        raise ValueError(f"a Python scorer holds at most {MAX_SCORER_WORDS} lexicon words")
     shared = lexicon.sparkSession.sparkContext.broadcast(dict(entries))
 
     def score(title: str) -> float:

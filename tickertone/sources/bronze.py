@@ -65,13 +65,5 @@ def _file_bodies(
     return parts
 
 
-def _with_landed(
-    landed: PartitionedTable, parts: list[DataFrame], columns: list[str]
-) -> DataFrame:
-    spark, folders = landed.spark, f"{landed.partition}=*"
-    if Location(spark, landed.path).holds(folders):
-        reader = spark.read.schema(landed.schema).options(basePath=landed.path, **landed.options)
-        parts = [*parts, reader.json(f"{landed.path}/{folders}")]
-    if not parts:
-        parts = [spark.createDataFrame([], landed.schema).limit(0)]
-    return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
+def _with_landed(landed: PartitionedTable, parts: list[DataFrame], columns: list[str]) -> DataFrame:
+    return reduce(DataFrame.union, [part.select(*columns) for part in (landed.current(), *parts)])

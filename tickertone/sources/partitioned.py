@@ -3,16 +3,23 @@
 import random
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.operators.joins import without_keys_of
 from tickertone.operators.ranking import first_per_key
+from tickertone.session import default_settings
 from tickertone.sources.locations import Location
 
 _STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
+# What Spark names the folder of the null partition after.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# A small write spends its time opening one file per partition, so all cores should take part.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 class PartitionedTable:
     """Files in one folder per value of a column, written by one job at a time.
@@ -43,6 +50,10 @@ class PartitionedTable:
         """Whether the table has ever been written."""
         return self._location.exists()
 
+    def holds(self, partitions: Collection | None = None) -> bool:
+        """Whether any of some partitions is stored, or by default any at all."""
+        return self._location.holds(self._folders(partitions))
+
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that some rows belong to."""
         return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
@@ -56,14 +67,17 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         """All stored rows. Raises ``FileNotFoundError`` if the table is missing."""
         self._location.require(self.title)
-        reader = self.spark.read.format(self.format).options(**self.options)
-        return reader.schema(self._fields).load(self.path).select(*self._fields.names)
+        return self._load(self.path)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows a writer builds on, none at first. Completes an interrupted rewrite."""
+        """The rows a writer builds on, none at first. Completes an interrupted rewrite.
+
+        Only the folders of ``partitions`` are listed, so a batch doesn't pay for all of history.
+        """
         self._complete_interrupted_rewrite()
-        rows = self.read() if self.exists() else self._no_rows()
-        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+        if not self.holds(partitions):
+            return self._no_rows()
+        return self._load(f"{self.path}/{self._folders(partitions)}")
 
     def missing(self, rows: DataFrame, partitions: Collection) -> DataFrame:
         """Those of some rows, all within ``partitions``, whose keys aren't stored yet."""
@@ -71,23 +85,21 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._save(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows, derived from other tables, belong to."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._save(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving every stored file as it is."""
         # Under the default attempt number the commit would also publish whatever files an append
         # that died has left in ``_temporary``, and so store those rows twice.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        (
-            self._writer(rows)
-            .option("mapreduce.job.application.attempt.id", attempt)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .save(mode="append")
-        )
+        committer = {
+            "mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        self._save(rows, "append", committer)
 
     def upsert(self, rows: DataFrame, best_first: Sequence[Column]) -> set:
         """Keep the best row of each key among the stored and the given rows.
@@ -98,7 +110,7 @@ class PartitionedTable:
         touched = self.partitions_of(rows)
         if touched:
             candidates = self.current(touched).unionByName(rows)
-            self.rewrite_partitions(first_per_key(candidates, self.keys, best_first))
+            self.rewrite(touched, first_per_key(candidates, self.keys, best_first))
         return touched
 
     def swap(self, outdated: DataFrame, rows: DataFrame) -> None:
@@ -107,15 +119,20 @@ class PartitionedTable:
         touched = self.partitions_of(self._conformed(outdated).unionByName(rows))
         if touched:
             kept = without_keys_of(self.current(touched), outdated, self.keys)
-            self.rewrite_partitions(kept.unionByName(rows), vacating=outdated)
+            self.rewrite(touched, kept.unionByName(rows), vacating=outdated)
 
-    def rewrite_partitions(self, rows: DataFrame, vacating: DataFrame | None = None) -> None:
-        """Replace partitions by rows that derive from this same table.
+    def rewrite(
+        self, partitions: Collection | None, rows: DataFrame, vacating: DataFrame | None = None
+    ) -> None:
+        """Replace some partitions, or all, by rows that derive from this same table.
 
         Spark drops each old partition before it moves the new one in, and a crash in between would
         lose it. So the rows are staged inside the table first, where the next writer finds and
         publishes them. Partitions of ``vacating`` that get no rows are left empty.
         """
+        if not self.holds(partitions):
+            self.replace_partitions(rows)
+            return
         with (self._location / "_rewrites").working_folder("rewrite") as stage:
             self._conformed(rows).write.parquet((stage / "rows").path)
             if vacating is not None:
@@ -147,14 +164,27 @@ class PartitionedTable:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self._fields).limit(0)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _folders(self, partitions: Collection | None) -> str:
+        if partitions is None:
+            return f"{self.partition}=*"
+        values = sorted(_NULL_VALUE if value is None else str(value) for value in partitions)
+        return f"{self.partition}={{{','.join(values)}}}"
+
+    def _load(self, path: str) -> DataFrame:
+        reader = self.spark.read.schema(self._fields).options(basePath=self.path, **self.options)
+        cores = self.spark.sparkContext.defaultParallelism
+        one_wave = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with default_settings(self.spark, one_wave):
+            return reader.load(path, self.format).select(*self._fields.names)
+
+    def _save(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
         # Rebalancing merges small partitions into one task and splits large ones over many, so
         # the number of files follows the size of the data.
         rows = self._conformed(rows).hint("rebalance", self.partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.partition, *self.sort_by)
-        writer = rows.write.format(self.format).options(path=self.path, **self.options)
-        return writer.partitionBy(self.partition)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.save(self.path, self.format, mode, self.partition, **self.options, **options)
 
 
 class PerAssetTable(PartitionedTable):
