@@ -2,6 +2,7 @@
 
 from tickertone.plans.layers import (
     bronze,
+    charts,
     compaction,
     dashboard,
     gold,
@@ -15,7 +16,7 @@ from tickertone.plans.market import assets, breadth, daily, feeds
 from tickertone.plans.models import assets as asset_models
 from tickertone.plans.models import classifiers, lexicons, topics
 from tickertone.plans.news import headings, mentions, scores, sightings, stories, words
-from tickertone.plans.quality import delivery, prices, quarantine, responses
+from tickertone.plans.quality import delivery, prices, quarantine, responses, scrapes
 from tickertone.plans.quality import gold as gold_checks
 from tickertone.plans.signals import correlation, events, series
 from tickertone.streaming import alerts
@@ -32,6 +33,7 @@ _ALL = (
     silver.silver_news_build,
     gold.gold_daily_metrics,
     dashboard.dashboard_series,
+    charts.dashboard_charts,
     medallion.medallion_end_to_end,
     medallion.medallion_restart,
     incremental.silver_market_upsert,
@@ -56,6 +58,7 @@ _ALL = (
     quarantine.bronze_news_quarantine,
     responses.snapshot_schema_discovery,
     responses.snapshot_absent_assets,
+    scrapes.scrape_health,
     # Prices
     assets.asset_catalog,
     assets.asset_summary,
@@ -75,12 +78,14 @@ _ALL = (
     scores.sentiment_with_modifiers,
     scores.sentiment_custom_scorer,
     scores.sentiment_full_analyser,
+    scores.scorer_agreement,
     sightings.headline_lifetimes,
     sightings.first_seen_sentiment,
     sightings.daily_extreme_headlines,
     sightings.source_sentiment_bias,
     sightings.approx_distinct_headlines,
     stories.news_story_groups,
+    stories.story_daily_sentiment,
     words.sentiment_word_drivers,
     words.lexicon_coverage,
     words.trending_words,

@@ -6,6 +6,7 @@ heading reach Python, whose standard library knows HTML's 2,231 named character
 
 import html
 import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -65,7 +66,15 @@ def readable_text(element: ColumnOrName) -> Column:
     return _map_text(render, element)
 
 
-def _map_text(convert, text: ColumnOrName) -> Column:
+def escaped(text: ColumnOrName) -> Column:
+    """Text that is safe between XML tags. Characters that XML forbids become spaces."""
+    safe = F.regexp_replace(text, r"[\p{Cntrl}\uFFFE\uFFFF]", " ")
+    for character in "&<>":
+        safe = F.replace(safe, F.lit(character), F.lit(html.escape(character)))
+    return safe
+
+
+def _map_text(convert: Callable[[str], str], text: ColumnOrName) -> Column:
     @F.pandas_udf("string")
     def element_text(batch: pd.Series) -> pd.Series:
         return batch.map(convert, na_action="ignore")

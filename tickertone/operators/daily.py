@@ -22,6 +22,13 @@ def news_measures() -> list[Column]:
     return [F.avg("sentiment_score").alias("sentiment_index"), F.count("*").alias("news_count")]
 
 
+def counted_news_measures() -> list[Column]:
+    """``news_measures`` of scored titles that each stand for ``news_count`` news."""
+    count = F.sum("news_count")
+    score_sum = F.sum(F.col("sentiment_score").cast("double") * F.col("news_count"))
+    return [(score_sum / count).alias("sentiment_index"), count.alias("news_count")]
+
+
 def market_by_day(quotes: DataFrame) -> DataFrame:
     """The market measures per date and asset."""
     return quotes.groupBy("calc_date", "coin_id").agg(*market_measures())

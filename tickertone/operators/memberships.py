@@ -44,9 +44,17 @@ def solve_symmetric(
     solution, residual, direction, image, diagonal = map(
         F.col, ("solution", "residual", "direction", "image", "diagonal")
     )
+    target = F.col("target")
     state = materialise(equations).withColumns(
-        {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
+        {"solution": F.lit(0.0), "residual": target, "direction": target / diagonal}
     )
+    totals = [
+        is_solved.alias("solved"),
+        F.sum(residual * residual / diagonal).alias("size"),
+        F.sum(direction * image).alias("curvature"),
+        F.sum(residual * image / diagonal).alias("overlap"),
+        F.sum(image * image / diagonal).alias("image_size"),
+    ]
     for _ in range(max_steps):
         through_groups = (
             with_group_sum(members, state.select("member", direction.alias("value")))
@@ -58,13 +66,7 @@ def solve_symmetric(
                 "image", image + F.col("own_weight") * direction
             )
         )
-        solved, size, curvature, overlap, image_size = state.agg(
-            is_solved,
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * image),
-            F.sum(residual * image / diagonal),
-            F.sum(image * image / diagonal),
-        ).first()
+        solved, size, curvature, overlap, image_size = state.agg(*totals).first()
         if solved or not size:
             return state.select(*equations.columns, "solution")
         step = size / curvature

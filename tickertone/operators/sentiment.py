@@ -21,8 +21,13 @@ from tickertone.operators.joins import look_up
 from tickertone.operators.ranking import first_per_key
 from tickertone.operators.sizing import broadcast_if_small
 
+# An ordinary Python function from one title to its score.
 Scorer = Callable[[str | None], float]
 
+# A step that adds ``sentiment_score`` to distinct rows with a ``title``. The jobs that fill Silver
+# news take one, so any of the operators below can score the lake.
+Scoring = Callable[[DataFrame], DataFrame]
+
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 

@@ -2,12 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.functions.times import date_of
-from tickertone.operators.daily import news_by_day
-from tickertone.operators.headlines import distinct_news
+from tickertone.operators.daily import counted_news_measures
+from tickertone.operators.headlines import distinct_news, titles_per_day
 from tickertone.operators.quotes import daily_returns, priced_quotes
-from tickertone.operators.sentiment import with_sentiment
-from tickertone.sources.tables import read_table
+from tickertone.operators.sentiment import Scoring, with_sentiment
+from tickertone.sources.locations import Location
+from tickertone.sources.tables import read_as, read_table, table_path
+
+
+def lexicon_scoring(lexicon_path: str) -> Scoring:
+    """Score by the lexicon table at a path. Each use reads it anew and fails if it is missing."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        Location(rows.sparkSession, lexicon_path).require("The lexicon")
+        return with_sentiment(rows, read_as(rows.sparkSession, lexicon_path, "lexicon"))
+
+    return score
+
+
+def default_scoring(data_dir: str) -> Scoring:
+    """Score by the table ``lexicon`` of a folder of raw tables."""
+    return lexicon_scoring(table_path(data_dir, "lexicon"))
 
 
 def read_priced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +47,9 @@ def read_scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score and the number of the news of each date that has any."""
-    news = read_scored_news(spark, data_dir)
-    return news_by_day(news.withColumn("calc_date", date_of("timestamp")))
+    titles = titles_per_day(read_news(spark, data_dir))
+    scored = with_sentiment(titles, read_table(spark, data_dir, "lexicon"))
+    return scored.groupBy("calc_date").agg(*counted_news_measures())
 
 
 def read_returns_and_sentiment(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,6 +57,11 @@ def read_returns_and_sentiment(spark: SparkSession, data_dir: str) -> tuple[Data
     return read_daily_returns(spark, data_dir), read_daily_sentiment(spark, data_dir)
 
 
+def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``headline_id`` once, with its title."""
+    return read_table(spark, data_dir, "headlines").select("headline_id", "title").distinct()
+
+
 def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's verdict once, if it has a title and a label of -1, 0 or 1."""
     labels = read_table(spark, data_dir, "headline_labels")

@@ -1,4 +1,4 @@
-"""Chart-ready series for every asset, from the CSV copy of Gold. Drawing is left to the viewer."""
+"""Chart-ready series for every asset, from the CSV copy of Gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

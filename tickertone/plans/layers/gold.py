@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.daily import gold_rows, in_gold_order
 from tickertone.operators.quotes import typed_quotes
+from tickertone.operators.sentiment import Scoring
+from tickertone.plans.inputs import default_scoring
 from tickertone.plans.layers.silver import store_news, store_quotes
 from tickertone.session import side_by_side
 from tickertone.sources.lake import Gold, Lake, SilverMarket, SilverNews, write_gold_csv
@@ -29,15 +31,13 @@ def build_gold(spark: SparkSession, lake: Lake) -> Gold:
     return gold
 
 
-def load_flat_feeds(
-    lake: Lake, quotes: DataFrame, headlines: DataFrame, lexicon: DataFrame
-) -> Gold:
+def load_flat_feeds(lake: Lake, quotes: DataFrame, headlines: DataFrame, scoring: Scoring) -> Gold:
     """Build Silver and Gold from feeds that arrive one quote or headline per row."""
     spark = quotes.sparkSession
     side_by_side(
         spark,
         lambda: store_quotes(typed_quotes(quotes), lake.silver_market),
-        lambda: store_news(headlines, lexicon, lake.silver_news),
+        lambda: store_news(headlines, scoring, lake.silver_news),
     )
     return build_gold(spark, lake)
 
@@ -45,7 +45,8 @@ def load_flat_feeds(
 def lake_of_flat_feeds(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake with Silver and Gold of all ``price_quotes`` and ``headlines``."""
     lake = Lake.scratch(spark)
-    load_flat_feeds(lake, *read_tables(spark, data_dir, "price_quotes", "headlines", "lexicon"))
+    feeds = read_tables(spark, data_dir, "price_quotes", "headlines")
+    load_flat_feeds(lake, *feeds, default_scoring(data_dir))
     return lake
 
 

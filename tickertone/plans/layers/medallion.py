@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.daily import in_gold_order
+from tickertone.operators.sentiment import Scoring
+from tickertone.plans.inputs import default_scoring
 from tickertone.plans.layers.bronze import land_headlines, land_prices
 from tickertone.plans.layers.gold import build_gold
 from tickertone.plans.layers.incremental import DEFAULT_CUTOVER
@@ -29,7 +31,7 @@ from tickertone.sources.lake import (
 )
 from tickertone.sources.locations import Location
 from tickertone.sources.scratch import scratch_path
-from tickertone.sources.tables import read_tables, table_path
+from tickertone.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ class PhaseFailed(RuntimeError):
         self.phase = phase
 
 
-def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, lexicon_path: str) -> Gold:
+def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scoring) -> Gold:
     """Land both feeds and rebuild Silver and Gold. Raises ``PhaseFailed`` at the first failure."""
     spark = responses.sparkSession
     with _phase("land prices"):
@@ -54,7 +56,7 @@ def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, lexicon_path:
     with _phase("Silver market"):
         build_silver_market(spark, lake.bronze_market, lake.silver_market)
     with _phase("Silver news"):
-        build_silver_news(spark, lake.bronze_news, lexicon_path, lake.silver_news)
+        build_silver_news(spark, lake.bronze_news, scoring, lake.silver_news)
     with _phase("Gold"):
         return build_gold(spark, lake)
 
@@ -71,8 +73,8 @@ def _phase(name: str) -> Iterator[None]:
 def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     """The number of stored rows per layer and date."""
     layers = {
-        "bronze_market": BronzeMarket(spark, lake.bronze_market).read().select("ingest_date"),
-        "bronze_news": BronzeNews(spark, lake.bronze_news).read().select("ingest_date"),
+        "bronze_market": BronzeMarket(spark, lake.bronze_market).current().select("ingest_date"),
+        "bronze_news": BronzeNews(spark, lake.bronze_news).current().select("ingest_date"),
         "silver_market": SilverMarket(spark, lake.silver_market).read().select("calc_date"),
         "silver_news": SilverNews(spark, lake.silver_news).read().select("calc_date"),
         "gold": Gold(spark, lake.gold).read().select("calc_date"),
@@ -86,7 +88,7 @@ def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain on ``price_snapshots`` and ``news_pages`` in an empty lake; return Gold."""
     feeds = read_tables(spark, data_dir, "price_snapshots", "news_pages")
-    gold = run_chain(Lake.scratch(spark), *feeds, table_path(data_dir, "lexicon"))
+    gold = run_chain(Lake.scratch(spark), *feeds, default_scoring(data_dir))
     return in_gold_order(gold.read())
 
 
@@ -98,14 +100,14 @@ def medallion_restart(
     The first run loads what arrived before ``cutover``. The second gets all rows but no lexicon,
     so it stops after Silver market. The third is a plain rerun.
     """
-    lake, lexicon_path = Lake.scratch(spark), table_path(data_dir, "lexicon")
+    lake, scoring = Lake.scratch(spark), default_scoring(data_dir)
     feeds = read_tables(spark, data_dir, "price_snapshots", "news_pages")
-    run_chain(lake, *[feed.where(F.col("fetched_at") < cutover) for feed in feeds], lexicon_path)
+    run_chain(lake, *[feed.where(F.col("fetched_at") < cutover) for feed in feeds], scoring)
     try:
-        run_chain(lake, *feeds, table_path(scratch_path(spark, "outage"), "lexicon"))
+        run_chain(lake, *feeds, default_scoring(scratch_path(spark, "outage")))
     except PhaseFailed as failure:
         if failure.phase != "Silver news":
             raise
         log.warning("The drill stopped the chain: %s", failure)
-    run_chain(lake, *feeds, lexicon_path)
+    run_chain(lake, *feeds, scoring)
     return lake_inventory(spark, lake)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.headlines import unique_headlines, with_time
 from tickertone.operators.quotes import QUOTE_VALUES, latest_versions
-from tickertone.operators.sentiment import with_sentiment
+from tickertone.operators.sentiment import Scoring
 from tickertone.operators.snapshots import snapshot_quotes
+from tickertone.plans.inputs import default_scoring
 from tickertone.sources.bronze import read_headline_records, read_price_responses
 from tickertone.sources.lake import Lake, SilverMarket, SilverNews
-from tickertone.sources.locations import Location
-from tickertone.sources.tables import read_as, table_path
+from tickertone.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,10 @@ def store_quotes(quotes: DataFrame, silver_path: str) -> SilverMarket:
     return silver
 
 
-def store_news(records: DataFrame, lexicon: DataFrame, silver_path: str) -> SilverNews:
+def store_news(records: DataFrame, scoring: Scoring, silver_path: str) -> SilverNews:
     """Replace Silver news by raw headline records, deduplicated and then scored."""
     silver = SilverNews(records.sparkSession, silver_path)
-    silver.replace(stamped(with_sentiment(unique_headlines(with_time(records)), lexicon)))
+    silver.replace(stamped(scoring(unique_headlines(with_time(records)))))
     return silver
 
 
@@ -45,12 +45,10 @@ def build_silver_market(spark: SparkSession, bronze_path: str, silver_path: str)
 
 
 def build_silver_news(
-    spark: SparkSession, bronze_path: str, lexicon_path: str, silver_path: str
+    spark: SparkSession, bronze_path: str, scoring: Scoring, silver_path: str
 ) -> SilverNews:
     """Rebuild Silver news. Corrupt files give no rows; a missing location is an error."""
-    Location(spark, lexicon_path).require("The lexicon")
-    records = read_headline_records(spark, bronze_path)
-    silver = store_news(records, read_as(spark, lexicon_path, "lexicon"), silver_path)
+    silver = store_news(read_headline_records(spark, bronze_path), scoring, silver_path)
     if not silver.holds():
         log.warning("Bronze at %s holds no headlines, so Silver news is empty", bronze_path)
     return silver
@@ -65,10 +63,6 @@ def silver_market_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_news_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver news from ``headline_files`` and return the stored rows."""
-    silver = build_silver_news(
-        spark,
-        table_path(data_dir, "headline_files"),
-        table_path(data_dir, "lexicon"),
-        Lake.scratch(spark).silver_news,
-    )
+    bronze_path, scoring = table_path(data_dir, "headline_files"), default_scoring(data_dir)
+    silver = build_silver_news(spark, bronze_path, scoring, Lake.scratch(spark).silver_news)
     return silver.read().drop("calc_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.memberships import cached_members, solve_symmetric
 from tickertone.operators.mentions import mentioned_assets, with_mentions
-from tickertone.plans.news.scores import read_titles
+from tickertone.plans.inputs import read_titles
 from tickertone.sources.scratch import materialise
 from tickertone.sources.tables import read_table, read_tables
 

@@ -1,17 +1,21 @@
 """A score for every headline, by each of the scoring methods."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.english import with_english_sentiment
 from tickertone.operators.sentiment import (
     Scorer,
+    Scoring,
     with_custom_sentiment,
     with_modified_sentiment,
     with_sentiment,
 )
+from tickertone.plans.inputs import read_titles, read_verdicts
 from tickertone.sources.tables import read_table
 
 MAX_SCORER_WORDS = 500_000
@@ -38,9 +42,30 @@ def balance_scorer(lexicon: DataFrame) -> Scorer:
     return score
 
 
-def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``headline_id`` of ``headlines`` once, with its title."""
-    return read_table(spark, data_dir, "headlines").select("headline_id", "title").distinct()
+def agreement(verdicts: DataFrame, methods: Mapping[str, Scoring]) -> DataFrame:
+    """Per scoring method and readers' ``label``, how its titles score and how often alike."""
+    titles = verdicts.groupBy("title", "label").agg(F.count("*").alias("verdicts"))
+    signs = [
+        scoring(titles).select(
+            F.lit(name).alias("method"), "label", "verdicts", F.sign("sentiment_score").alias("sign")
+        )
+        for name, scoring in methods.items()
+    ]
+
+    def scored_as(sign: int | Column) -> Column:
+        return F.sum(F.when(F.col("sign") == sign, F.col("verdicts")).otherwise(0))
+
+    return (
+        reduce(DataFrame.union, signs)
+        .groupBy("method", "label")
+        .agg(
+            F.sum("verdicts").alias("verdict_count"),
+            scored_as(-1).alias("negative_count"),
+            scored_as(0).alias("neutral_count"),
+            scored_as(1).alias("positive_count"),
+            (scored_as(F.col("label")) / F.sum("verdicts")).alias("agreement"),
+        )
+    )
 
 
 def sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +91,14 @@ def sentiment_custom_scorer(
 def sentiment_full_analyser(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's score by the built-in English analyser, which needs no lexicon table."""
     return with_english_sentiment(read_titles(spark, data_dir)).drop("title")
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the scoring methods with readers' verdicts, to choose the one that fills Silver."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    methods = {
+        "lexicon": partial(with_sentiment, lexicon=lexicon),
+        "modifiers": partial(with_modified_sentiment, lexicon=lexicon),
+        "english": with_english_sentiment,
+    }
+    return agreement(read_verdicts(spark, data_dir), methods)

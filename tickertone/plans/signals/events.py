@@ -12,7 +12,7 @@ from tickertone.functions.times import (
     slot_start,
 )
 from tickertone.operators.asof import with_quote_before
-from tickertone.operators.daily import NO_NEWS
+from tickertone.operators.daily import NO_NEWS, counted_news_measures
 from tickertone.operators.headlines import timed_headlines, titles_per_day
 from tickertone.operators.joins import join_by_date, look_up
 from tickertone.operators.mentions import mentioned_assets
@@ -28,8 +28,7 @@ def own_news_metrics(
 ) -> DataFrame:
     """Daily prices beside the sentiment of the news that name the asset, and of all news."""
     titles = materialise(with_sentiment(titles_per_day(news), lexicon))
-    count = F.sum("news_count")
-    mean_score = F.sum(F.col("sentiment_score").cast("double") * F.col("news_count")) / count
+    mean_score, count = counted_news_measures()
     own = (
         mentioned_assets(titles, assets)
         .groupBy("calc_date", "coin_id")

@@ -12,7 +12,8 @@ from tickertone.operators.ranking import first_per_key
 from tickertone.session import default_settings
 from tickertone.sources.locations import Location
 
-_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
+# Marker files: Spark's own for a finished write, and two for the progress of a rewrite.
+_SUCCESS, _STAGED, _PUBLISHED = "_SUCCESS", "_STAGED", "_PUBLISHED"
 
 # What Spark names the folder of the null partition after.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -47,8 +48,8 @@ class PartitionedTable:
         return F.col(self.partition)
 
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self._location.exists()
+        """Whether the table is stored. The bare folder that a failed write leaves doesn't count."""
+        return self.holds() or (self._location / _SUCCESS).exists()
 
     def holds(self, partitions: Collection | None = None) -> bool:
         """Whether any of some partitions is stored, or by default any at all."""
@@ -66,7 +67,8 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All stored rows. Raises ``FileNotFoundError`` if the table is missing."""
-        self._location.require(self.title)
+        if not self.exists():
+            raise FileNotFoundError(f"{self.title} not found at {self.path}")
         return self._load(self.path)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
@@ -155,7 +157,8 @@ class PartitionedTable:
             emptied = vacated.select(self.partition).subtract(rows.select(self.partition))
             nothing = self._no_rows().drop(self.partition)
             for (value,) in emptied.collect():
-                nothing.write.save(f"{self.path}/{self.partition}={value}", self.format, "overwrite")
+                folder = f"{self.path}/{self.partition}={_folder_value(value)}"
+                nothing.write.save(folder, self.format, "overwrite")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self.partition, self.partition_value())
@@ -167,8 +170,7 @@ class PartitionedTable:
     def _folders(self, partitions: Collection | None) -> str:
         if partitions is None:
             return f"{self.partition}=*"
-        values = sorted(_NULL_VALUE if value is None else str(value) for value in partitions)
-        return f"{self.partition}={{{','.join(values)}}}"
+        return f"{self.partition}={{{','.join(sorted(map(_folder_value, partitions)))}}}"
 
     def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.schema(self._fields).options(basePath=self.path, **self.options)
@@ -206,3 +208,7 @@ class PerAssetTable(PartitionedTable):
 
     def _shard_of(self, coin_id: Column) -> Column:
         return F.pmod(F.xxhash64(coin_id), F.lit(self.shard_count)).cast("int")
+
+
+def _folder_value(partition: object) -> str:
+    return _NULL_VALUE if partition is None else str(partition)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.operators.headlines import file_records, with_time
 from tickertone.operators.quotes import QUOTE_VALUES
+from tickertone.operators.sentiment import Scoring
 from tickertone.operators.snapshots import snapshot_quotes
+from tickertone.plans.inputs import default_scoring
 from tickertone.plans.layers.incremental import append_news, merge_quotes, refresh_gold
 from tickertone.sources.lake import Gold, Lake, SilverMarket, SilverNews
 from tickertone.sources.scratch import cached
-from tickertone.sources.tables import read_table
 from tickertone.streaming.batches import for_each_batch, replay
 
 
@@ -26,22 +27,22 @@ def follow_price_files(silver: SilverMarket, responses: DataFrame) -> DataStream
 
 
 def follow_headline_files(
-    silver: SilverNews, lexicon: DataFrame, files: DataFrame
+    silver: SilverNews, scoring: Scoring, files: DataFrame
 ) -> DataStreamWriter:
     """Score the unseen headlines in a stream of raw files and append them to Silver news."""
 
     def append(batch: DataFrame) -> None:
         with cached(with_time(file_records(batch.select("body")))) as headlines:
-            append_news(silver, headlines, lexicon)
+            append_news(silver, headlines, scoring)
 
     return for_each_batch(append, files)
 
 
 def follow_flat_feeds(
-    lake: Lake, lexicon: DataFrame, quotes: DataFrame, headlines: DataFrame
+    lake: Lake, scoring: Scoring, quotes: DataFrame, headlines: DataFrame
 ) -> DataStreamWriter:
     """Merge streams of quotes and headlines into Silver and revise their dates of Gold."""
-    return for_each_batch(partial(refresh_gold, lake, lexicon=lexicon), quotes, headlines)
+    return for_each_batch(partial(refresh_gold, lake, scoring=scoring), quotes, headlines)
 
 
 def stream_silver_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_silver_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``headline_files`` through ``follow_headline_files`` and return Silver news."""
     silver = SilverNews(spark, Lake.scratch(spark).silver_news)
-    follow = partial(follow_headline_files, silver, read_table(spark, data_dir, "lexicon"))
+    follow = partial(follow_headline_files, silver, default_scoring(data_dir))
     replay(spark, data_dir, ["headline_files"], follow)
     return silver.current().select("title", "timestamp", "source", "sentiment_score")
 
@@ -62,6 +63,6 @@ def stream_silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``price_quotes`` and ``headlines`` through ``follow_flat_feeds`` and return Gold."""
     lake = Lake.scratch(spark)
-    follow = partial(follow_flat_feeds, lake, read_table(spark, data_dir, "lexicon"))
+    follow = partial(follow_flat_feeds, lake, default_scoring(data_dir))
     replay(spark, data_dir, ["price_quotes", "headlines"], follow)
     return Gold(spark, lake.gold).current()
