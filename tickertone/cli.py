@@ -3,19 +3,27 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.catalog import JOBS
+from tickertone.operators.english import with_english_sentiment
+from tickertone.operators.sentiment import Scoring, with_custom_sentiment, with_modified_sentiment
+from tickertone.plans.inputs import lexicon_scoring
 from tickertone.plans.layers import bronze, compaction, dashboard, incremental, medallion, rescore
+from tickertone.plans.layers.charts import chart_pictures
 from tickertone.plans.layers.gold import build_gold, register_silver
 from tickertone.plans.layers.silver import build_silver_market, build_silver_news
 from tickertone.plans.quality.gold import check_gold
 from tickertone.session import build_session
 from tickertone.sources.lake import Lake, SilverNews
-from tickertone.sources.tables import read_as
+from tickertone.sources.tables import read_as, stream_as
+from tickertone.streaming.batches import catch_up
+from tickertone.streaming.layers import follow_flat_feeds
 
 log = logging.getLogger("tickertone")
 
@@ -26,7 +34,10 @@ OPTION_HELP = {
     "quotes": "Parquet data with the schema of price_quotes",
     "headlines": "Parquet data with the schema of headlines",
     "files": "Parquet data with the schema of headline_files",
-    "lexicon": "Parquet data with the schema of lexicon",
+    "scoring": "how to score headlines: lexicon=PATH, modifiers=PATH (a lexicon with its negations "
+    "and intensifiers), english (built in) or python=MODULE:FUNCTION",
+    "checkpoint": "folder in which the stream keeps its progress",
+    "asset": "an asset's id",
     "query": "Spark SQL over the views silver_market and silver_news",
     "name": "the report to run; 'tickertone list' shows them all",
     "data": "folder of raw tables, each named <table>.parquet",
@@ -35,10 +46,10 @@ OPTION_HELP = {
 }
 
 
-def run(spark: SparkSession, lake: Lake, responses: str, pages: str, lexicon: str) -> None:
+def run(spark: SparkSession, lake: Lake, responses: str, pages: str, scoring: Scoring) -> None:
     """Land both feeds, then rebuild Silver and Gold; stop at the first failure."""
     feeds = read_as(spark, responses, "price_snapshots"), read_as(spark, pages, "news_pages")
-    medallion.run_chain(lake, *feeds, lexicon)
+    medallion.run_chain(lake, *feeds, scoring)
 
 
 def land_prices(spark: SparkSession, lake: Lake, responses: str) -> None:
@@ -51,10 +62,10 @@ def land_headlines(spark: SparkSession, lake: Lake, pages: str) -> None:
     bronze.land_headlines(read_as(spark, pages, "news_pages"), lake.bronze_news)
 
 
-def silver(spark: SparkSession, lake: Lake, lexicon: str) -> None:
+def silver(spark: SparkSession, lake: Lake, scoring: Scoring) -> None:
     """Rebuild both Silver tables from Bronze."""
     build_silver_market(spark, lake.bronze_market, lake.silver_market)
-    build_silver_news(spark, lake.bronze_news, lexicon, lake.silver_news)
+    build_silver_news(spark, lake.bronze_news, scoring, lake.silver_news)
 
 
 def gold(spark: SparkSession, lake: Lake) -> None:
@@ -62,17 +73,25 @@ def gold(spark: SparkSession, lake: Lake) -> None:
     build_gold(spark, lake)
 
 
-def refresh(spark: SparkSession, lake: Lake, quotes: str, headlines: str, lexicon: str) -> None:
+def refresh(spark: SparkSession, lake: Lake, quotes: str, headlines: str, scoring: Scoring) -> None:
     """Merge a batch of quotes and headlines into Silver and revise their dates of Gold."""
     batch = read_as(spark, quotes, "price_quotes"), read_as(spark, headlines, "headlines")
-    if incremental.refresh_gold(lake, *batch, read_as(spark, lexicon, "lexicon")).exists():
-        incremental.export_gold(spark, lake)
+    incremental.refresh_gold(lake, *batch, scoring)
+    incremental.export_gold(spark, lake)
 
 
-def rescore_news(spark: SparkSession, lake: Lake, lexicon: str, out: str | None = None) -> None:
-    """Rescore Silver news with a new lexicon and report how each day's sentiment moves."""
-    news = SilverNews(spark, lake.silver_news)
-    _deliver(rescore.rescore_news(news, read_as(spark, lexicon, "lexicon")), out)
+def follow(
+    spark: SparkSession, lake: Lake, quotes: str, headlines: str, scoring: Scoring, checkpoint: str
+) -> None:
+    """Stream the files that are new in two folders into Silver and Gold, then stop."""
+    streams = stream_as(spark, quotes, "price_quotes"), stream_as(spark, headlines, "headlines")
+    catch_up(follow_flat_feeds(lake, scoring, *streams), checkpoint)
+    incremental.export_gold(spark, lake)
+
+
+def rescore_news(spark: SparkSession, lake: Lake, scoring: Scoring, out: str | None = None) -> None:
+    """Score all Silver news anew and report how each day's sentiment moves; 'gold' publishes it."""
+    _deliver(rescore.rescore_news(SilverNews(spark, lake.silver_news), scoring), out)
 
 
 def compact(spark: SparkSession, files: str, target: str) -> None:
@@ -90,6 +109,15 @@ def charts(spark: SparkSession, lake: Lake) -> None:
     dashboard.build_chart_series(spark, lake.gold_csv, lake.chart_series)
 
 
+def draw(spark: SparkSession, lake: Lake, asset: str) -> None:
+    """Print one asset's dashboard as an SVG picture, from its stored chart series."""
+    points = dashboard.ChartSeries(spark, lake.chart_series).read_asset(asset)
+    picture = chart_pictures(points).first()
+    if picture is None:
+        raise FileNotFoundError(f"no chart series for {asset!r} at {lake.chart_series}")
+    print(picture.svg, end="")
+
+
 def sql(spark: SparkSession, lake: Lake, query: str, out: str | None = None) -> None:
     """Run a SQL query over Silver."""
     register_silver(spark, lake)
@@ -108,10 +136,12 @@ COMMANDS = (
     silver,
     gold,
     refresh,
+    follow,
     rescore_news,
     compact,
     check,
     charts,
+    draw,
     sql,
     report,
 )
@@ -148,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(
                 f"--{parameter.name}",
                 metavar=parameter.name.upper(),
-                type=Lake.under if parameter.annotation is Lake else str,
+                type={"lake": Lake.under, "scoring": _scoring}.get(parameter.name, str),
                 choices=JOBS if parameter.name == "name" else None,
                 required=parameter.default is parameter.empty,
                 help=OPTION_HELP[parameter.name],
@@ -156,6 +186,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _scoring(choice: str) -> Scoring:
+    match choice.split("=", 1):
+        case ["lexicon", path]:
+            return lexicon_scoring(path)
+        case ["modifiers", path]:
+            return lexicon_scoring(path, with_modified_sentiment)
+        case ["english"]:
+            return with_english_sentiment
+        case ["python", function]:
+            return partial(with_custom_sentiment, scorer=pkgutil.resolve_name(function))
+    raise argparse.ArgumentTypeError(f"unknown scoring method: {choice}")
+
+
 def _deliver(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)

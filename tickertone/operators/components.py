@@ -31,15 +31,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(links: DataFrame) -> bool:
-    ends = links.select("node", F.lit(True).alias("is_leaf")).union(links.select("root", F.lit(False)))
-    roles = ends.groupBy("node").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("ends"))
-    return roles.where(F.col("is_leaf") & (F.col("ends") > 1)).isEmpty()
+    """Whether every node that is linked to a root is in that one link alone."""
+    return (
+        links.select("node", F.lit(True).alias("is_leaf"))
+        .union(links.select("root", F.lit(False)))
+        .groupBy("node")
+        .agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )
 
 
 def _large_stars(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return look_up(links, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    moved_root = F.coalesce("lowest", "root").alias("root")
+    return look_up(links, lowest, ["root"]).select("node", moved_root)
 
 
 def _small_stars(links: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ def is_at_most(rows: DataFrame, max_bytes: int) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if it is within ``max_bytes``.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it is within ``MAX_BROADCAST_BYTES``.
 
     A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(lookup) if is_at_most(lookup, max_bytes) else lookup
+    return F.broadcast(lookup) if is_at_most(lookup, MAX_BROADCAST_BYTES) else lookup
 
 
 def spread_if_small(documents: DataFrame) -> DataFrame:

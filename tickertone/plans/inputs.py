@@ -1,5 +1,7 @@
 """The cleaned inputs that the reports share, read from a folder of raw tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.daily import counted_news_measures
@@ -10,12 +12,14 @@ from tickertone.sources.locations import Location
 from tickertone.sources.tables import read_as, read_table, table_path
 
 
-def lexicon_scoring(lexicon_path: str) -> Scoring:
+def lexicon_scoring(
+    lexicon_path: str, method: Callable[[DataFrame, DataFrame], DataFrame] = with_sentiment
+) -> Scoring:
     """Score by the lexicon table at a path. Each use reads it anew and fails if it is missing."""
 
     def score(rows: DataFrame) -> DataFrame:
         Location(rows.sparkSession, lexicon_path).require("The lexicon")
-        return with_sentiment(rows, read_as(rows.sparkSession, lexicon_path, "lexicon"))
+        return method(rows, read_as(rows.sparkSession, lexicon_path, "lexicon"))
 
     return score
 

@@ -56,13 +56,19 @@ def _land(bronze: PartitionedTable, records: DataFrame, fetches: DataFrame) -> N
 
 
 def bronze_market_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land ``price_snapshots`` and return what Bronze then holds."""
+    """Keep every price response in Bronze as it came, so that Silver can always be rebuilt.
+
+    Returns the landed rows of ``price_snapshots``.
+    """
     responses = read_table(spark, data_dir, "price_snapshots")
     bronze = land_prices(responses, Lake.scratch(spark).bronze_market)
     return bronze.current().select("snapshot_id", "ingest_date", "file_name", "body")
 
 
 def bronze_news_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the headlines of ``news_pages`` and return what Bronze then holds."""
+    """Pull the headlines out of downloaded front pages and keep them in Bronze as records.
+
+    Returns the landed headlines of ``news_pages``, each with its page and its place on it.
+    """
     pages = read_table(spark, data_dir, "news_pages")
     return land_headlines(pages, Lake.scratch(spark).bronze_news).current()

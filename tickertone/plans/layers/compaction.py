@@ -54,6 +54,9 @@ def compact_news(files: DataFrame, target_path: str) -> CompactedNews:
 
 
 def bronze_news_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact ``headline_files`` and return the stored records."""
+    """Pack small headline files into few large ones per date, which are far cheaper to scan.
+
+    Returns every record of ``headline_files`` as stored, with the file that it came from.
+    """
     files = read_table(spark, data_dir, "headline_files")
     return compact_news(files, scratch_path(spark, "compaction")).read()

@@ -55,6 +55,9 @@ def build_chart_series(spark: SparkSession, gold_csv_path: str, series_path: str
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold, then the chart series from its CSV copy, and return the stored points."""
+    """Store each asset's chart points in date order, with their labels and colours.
+
+    Builds Gold from the flat feeds and the series from Gold's CSV copy.
+    """
     lake = lake_of_flat_feeds(spark, data_dir)
     return build_chart_series(spark, lake.gold_csv, lake.chart_series).read().drop("shard")

@@ -51,5 +51,9 @@ def lake_of_flat_feeds(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver, build Gold from it and return Gold, newest date first."""
+    """Publish each asset's daily mean price and peak volume beside that day's news sentiment.
+
+    Stores the flat feeds as Silver, builds Gold and its CSV copy from that, and returns Gold with
+    the newest date first.
+    """
     return in_gold_order(Gold(spark, lake_of_flat_feeds(spark, data_dir).gold).read())

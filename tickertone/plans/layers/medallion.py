@@ -86,7 +86,10 @@ def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain on ``price_snapshots`` and ``news_pages`` in an empty lake; return Gold."""
+    """Take price responses and front pages through Bronze, Silver and Gold in one run.
+
+    Starts from an empty lake and returns Gold.
+    """
     feeds = read_tables(spark, data_dir, "price_snapshots", "news_pages")
     gold = run_chain(Lake.scratch(spark), *feeds, default_scoring(data_dir))
     return in_gold_order(gold.read())

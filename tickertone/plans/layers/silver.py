@@ -55,14 +55,20 @@ def build_silver_news(
 
 
 def silver_market_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver market from ``price_snapshots`` and return the stored rows."""
+    """Flatten raw price files into Silver market: one typed quote per asset and time.
+
+    Returns the rows stored for ``price_snapshots``.
+    """
     bronze_path = table_path(data_dir, "price_snapshots")
     silver = build_silver_market(spark, bronze_path, Lake.scratch(spark).silver_market)
     return silver.read().select("coin_id", *QUOTE_VALUES, "timestamp", "processed_at")
 
 
 def silver_news_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver news from ``headline_files`` and return the stored rows."""
+    """Load raw headline files into Silver news: one scored headline per title and time.
+
+    Returns the rows stored for ``headline_files``.
+    """
     bronze_path, scoring = table_path(data_dir, "headline_files"), default_scoring(data_dir)
     silver = build_silver_news(spark, bronze_path, scoring, Lake.scratch(spark).silver_news)
     return silver.read().drop("calc_date")

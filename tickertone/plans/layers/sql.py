@@ -39,6 +39,12 @@ kept AS (
 {scored("kept")}
 """
 
+BUILT_QUOTES = f"""
+SELECT coin_id, price_usd, market_cap, volume_24h, timestamp FROM ({SILVER_QUOTES})
+"""
+
+BUILT_HEADLINES = f"SELECT source, title, timestamp, sentiment_score FROM ({SILVER_HEADLINES})"
+
 GOLD_ROWS = f"WITH {GOLD} FROM gold ORDER BY calc_date DESC NULLS LAST, coin_id"
 
 CHART_POINTS = f"""
@@ -111,7 +117,8 @@ FROM ({scored("stored", "edited")}) GROUP BY ALL
 FLATTENED_QUOTES = f"WITH {RESPONSES} FROM wide_fetches"
 
 DEDUPLICATED_QUOTES = f"""
-WITH {FETCHES} SELECT coin_id, timestamp, price_usd, market_cap, volume_24h FROM fetches {LAST_FETCH}
+WITH {FETCHES}
+SELECT coin_id, timestamp, price_usd, market_cap, volume_24h FROM fetches {LAST_FETCH}
 """
 
 DEDUPLICATED_NEWS = f"""

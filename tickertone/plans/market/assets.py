@@ -46,16 +46,16 @@ def summary_line(quotes: DataFrame) -> DataFrame:
     """
     assets = quotes.groupBy("coin_id").agg(F.unix_date(date_of(F.max("timestamp"))).alias("day"))
     position = F.struct(F.col("day").isNull(), -F.col("day"), "coin_id")
-    ids = F.sort_array(F.collect_list(position))["coin_id"]
-    return assets.agg(F.count("*").alias("asset_count"), F.array_join(ids, ", ").alias("asset_list"))
+    line = F.array_join(F.sort_array(F.collect_list(position))["coin_id"], ", ")
+    return assets.agg(F.count("*").alias("asset_count"), line.alias("asset_list"))
 
 
 def asset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``catalog`` of ``price_quotes`` against the watch list ``assets``."""
+    """Set the quoted assets against the watch list, with how much history each one has."""
     quotes, assets = read_tables(spark, data_dir, "price_quotes", "assets")
     return catalog(typed_quotes(quotes), assets)
 
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``summary_line`` of ``price_quotes``."""
+    """Name all assets that reach Gold in one line of text, for a log or a report's header."""
     return summary_line(typed_quotes(read_table(spark, data_dir, "price_quotes")))

@@ -50,10 +50,13 @@ def cap_weighted_index(quotes: DataFrame) -> DataFrame:
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``top_movers`` of ``price_quotes``."""
+    """Rank the five assets that rose most and the five that fell most on each day."""
     return top_movers(read_daily_returns(spark, data_dir))
 
 
 def market_cap_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``cap_weighted_index`` of ``price_quotes``."""
+    """Track the whole market as one daily index, to set against the one daily sentiment.
+
+    It starts from 100 and also tells how much of it the largest member makes up.
+    """
     return cap_weighted_index(read_priced_quotes(spark, data_dir))

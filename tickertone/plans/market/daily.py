@@ -59,15 +59,15 @@ def rolling_stats(returns: DataFrame) -> DataFrame:
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``candles`` of ``price_quotes``."""
+    """Give each asset's open, high, low and close per day, which a mean price hides."""
     return candles(read_priced_quotes(spark, data_dir))
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``time_weighted`` daily prices of ``price_quotes``, which polling bursts can't bias."""
+    """Weight each quote by how long it stood, so that bursts of polling can't bias a day."""
     return time_weighted(read_priced_quotes(spark, data_dir))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily prices and returns of ``price_quotes`` with their ``rolling_stats``."""
+    """Put return, moving average, volatility and drawdown beside each asset's daily price."""
     return rolling_stats(read_daily_returns(spark, data_dir))

@@ -37,7 +37,7 @@ def currency_quotes(responses: DataFrame) -> DataFrame:
 
 
 def united_quotes(flat: DataFrame, wide: DataFrame) -> DataFrame:
-    """One quote per asset and time from two typed feeds. The later fetch wins, then the flat feed."""
+    """One quote per asset and time from two typed feeds. The later fetch wins, then ``flat``."""
     both = flat.withColumn("is_flat", F.lit(True)).unionByName(
         wide.withColumn("is_flat", F.lit(False)), allowMissingColumns=True
     )
@@ -55,12 +55,12 @@ def united_quotes(flat: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def snapshot_flatten_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``currency_quotes`` of ``price_snapshots``."""
+    """Unpack price responses in every currency that was asked for; Silver keeps only dollars."""
     return currency_quotes(read_table(spark, data_dir, "price_snapshots"))
 
 
 def quote_feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed quotes of ``price_quotes`` and ``price_snapshots`` as one history."""
+    """Combine both price collectors into one history, telling which of them had each quote."""
     quotes, responses = read_tables(spark, data_dir, "price_quotes", "price_snapshots")
     wide = snapshot_quotes(responses).where(F.col("timestamp").isNotNull())
     return united_quotes(timed_quotes(quotes), wide)

@@ -1,6 +1,6 @@
 """What the market reports return, stated in DuckDB SQL."""
 
-from tickertone.plans.sql import FETCHES, QUOTES, RESPONSES, RETURNS, json_number
+from tickertone.plans.sql import FETCHES, QUOTES, RESPONSES, RETURNS, from_epoch, json_number
 
 ASSET_CATALOG = f"""
 WITH {FETCHES}
@@ -27,7 +27,7 @@ SELECT snapshot_id, coin_id, currency, {json_number("entry", "currency")} AS pri
        {json_number("entry", "currency || '_market_cap'")} AS market_cap,
        {json_number("entry", "currency || '_24h_vol'")} AS volume_24h,
        {json_number("entry", "currency || '_24h_change'")} AS change_24h,
-       make_timestamp({json_number("entry", "'last_updated_at'")}::BIGINT * 1000000) AS timestamp
+       {from_epoch(json_number("entry", "'last_updated_at'"))} AS timestamp
 FROM (SELECT *, unnest(list_distinct(string_split(vs_currencies, ','))) AS currency FROM entries)
 WHERE price IS NOT NULL
 """

@@ -69,10 +69,10 @@ def return_peers(returns: DataFrame, count: int = 5, min_moves: int = 20) -> Dat
 
 
 def asset_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets of the flat feeds in four clusters of their ``behaviour_traits``."""
+    """Sort the assets into four kinds by how much they swing and how they answer to news."""
     return with_cluster(behaviour_traits(*read_returns_and_sentiment(spark, data_dir)))
 
 
 def approx_asset_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``return_peers`` of every asset in ``price_quotes``, by cosine similarity."""
+    """Find each asset five peers with similar daily returns, without comparing all pairs."""
     return return_peers(read_daily_returns(spark, data_dir))

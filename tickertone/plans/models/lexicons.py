@@ -29,7 +29,7 @@ def ridge_weights(
         "label",
         F.array_distinct(words("title")).alias("members"),
     )
-    # The penalty makes the loss strongly convex, so the residual bounds the distance to the optimum.
+    # The penalty makes the loss strongly convex, so the residual bounds the excess loss.
     loss = (label_squares or 0) - F.sum(F.col("solution") * (F.col("target") + F.col("residual")))
     excess = F.try_divide(F.sum(F.col("residual") ** 2), F.lit(ridge))
     with cached_members(titles) as members:
@@ -73,8 +73,8 @@ def propagated_polarities(
     title_value = (F.col("known_sum") + F.col("group_sum")) / F.col("word_count")
 
     def word_means(summed: DataFrame) -> DataFrame:
-        per_word = summed.groupBy("member")
-        return materialise(per_word.agg(F.count("*").alias("titles"), F.avg(title_value).alias("value")))
+        measures = F.count("*").alias("titles"), F.avg(title_value).alias("value")
+        return materialise(summed.groupBy("member").agg(*measures))
 
     with cached_members(titles) as members:
         values = word_means(members.withColumn("group_sum", F.lit(0.0)))
@@ -86,11 +86,11 @@ def propagated_polarities(
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ``ridge_weights`` of ``headline_labels`` as a table and return it."""
+    """Fit a weight per word to readers' verdicts and store them, as a draft for a lexicon."""
     weights = ridge_weights(read_verdicts(spark, data_dir))
     return store_table(weights, scratch_path(spark, "learned-lexicon"))
 
 
 def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``propagated_polarities`` of the words in ``headlines`` that ``lexicon`` lacks."""
+    """Propose a polarity for each common word that the lexicon lacks, from the company it keeps."""
     return propagated_polarities(*read_tables(spark, data_dir, "headlines", "lexicon"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import words
+from tickertone.operators.daily import counted_news_measures
 from tickertone.operators.headlines import titles_per_day
 from tickertone.operators.sentiment import with_sentiment
 from tickertone.plans.inputs import read_news
@@ -44,15 +45,13 @@ def discover_themes(
         return spark.createDataFrame([], _THEME_WORDS)
     loadings = _theme_loadings(_cooccurrences(term_sets, vocabulary), theme_count)
     strength, theme_of = loadings.max(axis=1), loadings.argmax(axis=1)
-    strongest_first = [word for word in np.argsort(-strength.round(9), stable=True) if strength[word] > 0]
-    themes = [[word for word in strongest_first if theme_of[word] == theme] for theme in set(theme_of)]
+    strongest_first = np.argsort(-strength.round(9), stable=True)[: np.sum(strength > 0)]
+    themes = [strongest_first[theme_of[strongest_first] == theme] for theme in np.unique(theme_of)]
     themes.sort(key=lambda members: -strength[members].sum())
-    rows = [
-        (vocabulary[word], number, label, float(strength[word]))
-        for number, members in enumerate(themes, start=1)
-        for label in [", ".join(vocabulary[word] for word in members[:WORDS_PER_LABEL])]
-        for word in members
-    ]
+    rows = []
+    for number, members in enumerate(themes, start=1):
+        label = ", ".join(vocabulary[word] for word in members[:WORDS_PER_LABEL])
+        rows += [(vocabulary[word], number, label, float(strength[word])) for word in members]
     return spark.createDataFrame(rows, _THEME_WORDS)
 
 
@@ -121,11 +120,9 @@ def theme_metrics(news: DataFrame, lexicon: DataFrame, theme_count: int | None =
         .groupBy(*title)
         .agg(F.max_by(theme, F.struct("loading", "topic_id")).alias("theme"))
     )
-    score_sum = F.sum(F.col("sentiment_score").cast("double") * F.col("news_count"))
-    return assigned.groupBy("theme.topic_id", "theme.topic_words", "calc_date").agg(
-        F.sum("news_count").alias("news_count"),
-        (score_sum / F.sum("news_count")).alias("sentiment_index"),
-    )
+    sentiment_index, news_count = counted_news_measures()
+    days = assigned.groupBy("theme.topic_id", "theme.topic_words", "calc_date")
+    return days.agg(news_count, sentiment_index)
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickertone.sources.tables import read_table
 
 
 def recurring_headings(files: DataFrame, min_share: float = 0.5, min_days: int = 5) -> DataFrame:
-    """Titles in more than ``min_share`` of their outlet's files and on ``min_days`` days or more."""
+    """Titles in over ``min_share`` of their outlet's files and on ``min_days`` days or more."""
     sightings = (
         file_records(files)
         .dropna(subset=["source", "title"])
@@ -36,11 +36,17 @@ def recurring_headings(files: DataFrame, min_share: float = 0.5, min_days: int =
 
 
 def heading_text_extract(spark: SparkSession, data_dir: str, tag: str = "h1") -> DataFrame:
-    """The readable text of every ``tag`` heading of headline length in any site's ``pages``."""
+    """Read the headings of any site's pages as a browser shows them, to try out a new outlet.
+
+    ``tag`` names the element that holds the headlines in ``pages``.
+    """
     headings = page_headings(read_table(spark, data_dir, "pages"), tag)
     return headings.select("page_id", "heading_no", "url", "title")
 
 
 def boilerplate_headings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adverts and labels in ``headline_files`` that pass for news: ``recurring_headings``."""
+    """Find the adverts and labels that most scrapes of an outlet hold and that pass for news.
+
+    They are scored like any headline, and so pull the daily sentiment towards their own.
+    """
     return recurring_headings(read_table(spark, data_dir, "headline_files"))

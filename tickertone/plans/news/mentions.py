@@ -85,5 +85,8 @@ def asset_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``comention_centrality`` of all ``assets`` in ``headlines``."""
+    """Rank the assets by PageRank over the headlines that name several of them together.
+
+    A central asset is one that the news keep relating to many others.
+    """
     return comention_centrality(*read_tables(spark, data_dir, "headlines", "assets"))

@@ -45,18 +45,16 @@ def balance_scorer(lexicon: DataFrame) -> Scorer:
 def agreement(verdicts: DataFrame, methods: Mapping[str, Scoring]) -> DataFrame:
     """Per scoring method and readers' ``label``, how its titles score and how often alike."""
     titles = verdicts.groupBy("title", "label").agg(F.count("*").alias("verdicts"))
-    signs = [
-        scoring(titles).select(
-            F.lit(name).alias("method"), "label", "verdicts", F.sign("sentiment_score").alias("sign")
-        )
+    scored = [
+        scoring(titles).select(F.lit(name).alias("method"), "label", "verdicts", "sentiment_score")
         for name, scoring in methods.items()
     ]
 
     def scored_as(sign: int | Column) -> Column:
-        return F.sum(F.when(F.col("sign") == sign, F.col("verdicts")).otherwise(0))
+        return F.sum(F.when(F.signum("sentiment_score") == sign, F.col("verdicts")).otherwise(0))
 
     return (
-        reduce(DataFrame.union, signs)
+        reduce(DataFrame.union, scored)
         .groupBy("method", "label")
         .agg(
             F.sum("verdicts").alias("verdict_count"),
@@ -69,13 +67,13 @@ def agreement(verdicts: DataFrame, methods: Mapping[str, Scoring]) -> DataFrame:
 
 
 def sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline's mean word polarity: the score that Silver stores."""
+    """Score each headline by the mean lexicon polarity of its words, as Silver does by default."""
     lexicon = read_table(spark, data_dir, "lexicon")
     return with_sentiment(read_titles(spark, data_dir), lexicon).drop("title")
 
 
 def sentiment_with_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline's score with negations and intensifiers, beside the plain one."""
+    """Score each headline with negations and intensifiers applied, beside its plain score."""
     lexicon = read_table(spark, data_dir, "lexicon")
     return with_modified_sentiment(read_titles(spark, data_dir), lexicon).drop("title")
 
@@ -83,13 +81,16 @@ def sentiment_with_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_custom_scorer(
     spark: SparkSession, data_dir: str, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Each headline's score by any Python function; by default the ``balance_scorer``."""
+    """Score each headline by any Python function; a title that it fails on counts as neutral.
+
+    Without ``scorer`` the ``balance_scorer`` of the lexicon is used.
+    """
     scorer = scorer or balance_scorer(read_table(spark, data_dir, "lexicon"))
     return with_custom_sentiment(read_titles(spark, data_dir), scorer).drop("title")
 
 
 def sentiment_full_analyser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline's score by the built-in English analyser, which needs no lexicon table."""
+    """Score each headline by the built-in English analyser, which needs no lexicon table."""
     return with_english_sentiment(read_titles(spark, data_dir)).drop("title")
 
 

@@ -124,7 +124,11 @@ def age_quantiles(quotes: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``row_accounts`` of ``price_quotes`` (feed market) and ``headlines`` (feed news)."""
+    """Explain, per feed and day of arrival, why Silver has fewer rows than were delivered.
+
+    Every raw row is a redelivery, untimed, a duplicate or new. Late rows are the new ones that
+    belong to an earlier date.
+    """
     quotes, headlines = read_tables(spark, data_dir, "price_quotes", "headlines")
     market = row_accounts(typed_quotes(quotes), "fetch_id", "fetched_at", QUOTE_KEY)
     news = row_accounts(with_time(headlines), "headline_id", "landed_at", NEWS_KEY)
@@ -134,15 +138,21 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``conflicting_versions`` among ``price_quotes``."""
+    """List the quotes that were fetched with different values, and the price that Silver keeps.
+
+    Deduplication would otherwise hide that the service revises its figures.
+    """
     return conflicting_versions(timed_quotes(read_table(spark, data_dir, "price_quotes")))
 
 
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``outages`` in ``price_quotes``, whatever the prices."""
+    """List each asset's stretches of more than a day without a new quote, open ones included.
+
+    Fetching an old quote again closes no gap, so a frozen feed shows as well as an outage.
+    """
     return outages(timed_quotes(read_table(spark, data_dir, "price_quotes")))
 
 
 def approx_quote_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``age_quantiles`` of ``price_quotes``, to tell slow and frozen feeds from fresh ones."""
+    """Estimate the median and the tail of each asset's delay from a quote to its arrival."""
     return age_quantiles(timed_quotes(read_table(spark, data_dir, "price_quotes")))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickertone.operators.joins import look_up
 from tickertone.plans.layers.gold import lake_of_flat_feeds
@@ -31,15 +30,14 @@ def gold_issues(gold: DataFrame) -> DataFrame:
 def check_gold(spark: SparkSession, gold_path: str, report_path: str) -> DataFrame:
     """Verify the columns of stored Gold, write its issues as a report and return them."""
     rows = Gold(spark, gold_path).read()
-    _verify_columns(spark, gold_path)
+    _verify_columns(spark, gold_path, dict(rows.dtypes))
     return store_table(gold_issues(rows), report_path)
 
 
-def _verify_columns(spark: SparkSession, gold_path: str) -> None:
+def _verify_columns(spark: SparkSession, gold_path: str, expected: dict[str, str]) -> None:
     location = Location(spark, gold_path)
     if not (location.holds("*.parquet") or location.holds("*=*/*.parquet")):
         return
-    expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(Gold.schema)}
     stored = dict(spark.read.parquet(gold_path).dtypes)
     # Folder names can't tell the type of a date column that holds nothing but nulls.
     if stored.get(Gold.partition) == "void":
@@ -49,6 +47,9 @@ def _verify_columns(spark: SparkSession, gold_path: str) -> None:
 
 
 def gold_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold from the flat feeds and return the issues that ``check_gold`` finds in it."""
+    """List the Gold rows that would mislead in a chart, such as a sentiment of 0 without news.
+
+    Builds Gold from the flat feeds and returns the report that ``check_gold`` writes.
+    """
     lake = lake_of_flat_feeds(spark, data_dir)
     return check_gold(spark, lake.gold, scratch_path(spark, "gold-issues"))

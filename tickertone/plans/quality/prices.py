@@ -75,10 +75,10 @@ def change_disagreements(
 
 
 def price_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``spikes`` in ``price_quotes`` that would distort a daily mean."""
+    """Flag the quotes far off the median of their neighbours, which skew a daily mean."""
     return spikes(read_priced_quotes(spark, data_dir))
 
 
 def reported_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``change_disagreements`` of ``price_quotes``."""
+    """Recompute each quote's 24-hour change from stored prices and compare the reported one."""
     return change_disagreements(read_priced_quotes(spark, data_dir))

@@ -87,12 +87,12 @@ def quarantine_headlines(files: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def bronze_market_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of ``price_snapshots``."""
+    """Record why each faulty price response or entry is unusable, to take up with the service."""
     responses = read_table(spark, data_dir, "price_snapshots")
     return quarantine_prices(responses, scratch_path(spark, "quarantine"))
 
 
 def bronze_news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of ``headline_files``."""
+    """Record why each faulty headline file or record is unusable, to trace the scraper's faults."""
     files = read_table(spark, data_dir, "headline_files")
     return quarantine_headlines(files, scratch_path(spark, "quarantine"))

@@ -17,7 +17,7 @@ from tickertone.sources.tables import read_table
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
-    """Each asset's fields with their inferred type and how often they are there, null or missing."""
+    """Each asset's fields with their inferred type and how often they are null or missing."""
     unique = responses.select("snapshot_id", "fetched_at", "body").dropDuplicates(["snapshot_id"])
     # Each entry also lists one nameless field, whose count is the asset's number of entries.
     field_list = F.array_append(F.map_entries("entry"), F.lit(None))
@@ -38,11 +38,12 @@ def field_profile(responses: DataFrame) -> DataFrame:
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
+    null_entries = F.when(F.col("kind").isNull(), F.col("entries")).otherwise(0)
     profile = materialise(
         fields.groupBy("coin_id", "field_name").agg(
             inferred_type.alias("inferred_type"),
             F.sum("entries").alias("present_count"),
-            F.sum(F.when(F.col("kind").isNull(), F.col("entries")).otherwise(0)).alias("null_count"),
+            F.sum(null_entries).alias("null_count"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
@@ -89,10 +90,13 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def snapshot_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``field_profile`` of ``price_snapshots``, to spot schema drift."""
+    """Profile the fields that each asset's raw entries hold, so that a change of format shows."""
     return field_profile(read_table(spark, data_dir, "price_snapshots"))
 
 
 def snapshot_absent_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``request_outcomes`` of ``price_snapshots``."""
+    """Count per day and asset the requests that failed, went unanswered or brought a price.
+
+    Silver has no row for a missing price, so only this tells a delisting from a failed call.
+    """
     return request_outcomes(read_table(spark, data_dir, "price_snapshots"))

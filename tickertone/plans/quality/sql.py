@@ -61,6 +61,7 @@ fields AS (
     SELECT coin_id, fetched_at, f.key AS field_name,
            CASE f.type WHEN 'NULL' THEN NULL WHEN 'UBIGINT' THEN 'bigint'
                 WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
+                WHEN 'DOUBLE' THEN if(regexp_full_match(f.value, '-?[0-9]+'), 'bigint', 'double')
                 ELSE lower(f.type) END AS kind
     FROM entries, json_each(entry) f
 ),

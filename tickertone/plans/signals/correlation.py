@@ -43,7 +43,7 @@ def _mid_rank(value: str) -> Column:
 def lagged_correlations(
     returns: DataFrame, sentiment: DataFrame, max_lag: int = 7, min_pairs: int = 10
 ) -> DataFrame:
-    """Correlation of returns with the sentiment ``lag_days`` earlier; at positive lags news leads."""
+    """Correlation of returns with the sentiment ``lag_days`` earlier, or later if negative."""
     lagged = sentiment.select(
         "calc_date",
         "sentiment_index",
@@ -125,25 +125,25 @@ def granger_statistics(returns: DataFrame, sentiment: DataFrame, min_days: int =
 
 
 def price_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``same_day_correlations`` of the flat feeds."""
+    """Correlate each asset's price and return with the same day's news sentiment."""
     return same_day_correlations(*read_returns_and_sentiment(spark, data_dir))
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``lagged_correlations`` of the flat feeds, up to a week either way."""
+    """Correlate returns with sentiment up to a week apart, to see which of them moves first."""
     return lagged_correlations(*read_returns_and_sentiment(spark, data_dir))
 
 
 def rolling_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``moving_correlation`` of the flat feeds over 30 days."""
+    """Show when an asset follows the previous day's news and when not, over a moving 30 days."""
     return moving_correlation(*read_returns_and_sentiment(spark, data_dir))
 
 
 def returns_by_sentiment_sign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``returns_after_news`` of the flat feeds."""
+    """Compare each asset's returns on the days after good, bad, neutral and no news."""
     return returns_after_news(*read_returns_and_sentiment(spark, data_dir))
 
 
 def sentiment_granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``granger_statistics`` of the flat feeds."""
+    """Test per asset whether the news add anything to forecasting a return from the last one."""
     return granger_statistics(*read_returns_and_sentiment(spark, data_dir))

@@ -3,14 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import (
-    DAY,
-    HOUR,
-    MICROS_PER_SECOND,
-    at_most_after,
-    date_of,
-    slot_start,
-)
+from tickertone.functions.times import DAY, HOUR, MICROS_PER_SECOND, at_most_after, slot_start
 from tickertone.operators.asof import with_quote_before
 from tickertone.operators.daily import NO_NEWS, counted_news_measures
 from tickertone.operators.headlines import timed_headlines, titles_per_day
@@ -125,7 +118,7 @@ def with_trailing_news(
 
 
 def asset_news_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``own_news_metrics`` of the flat feeds."""
+    """Give each asset the daily sentiment of its own news; Gold gives all assets the same."""
     return own_news_metrics(
         read_priced_quotes(spark, data_dir),
         read_news(spark, data_dir),
@@ -134,13 +127,13 @@ def asset_news_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``price_reactions`` in the day after each title of ``headlines``."""
+    """Follow an asset's price for 24 hours from the first sighting of each title that names it."""
     headlines, lexicon, assets = read_tables(spark, data_dir, "headlines", "lexicon", "assets")
     quotes = read_priced_quotes(spark, data_dir)
     return price_reactions(quotes, timed_headlines(headlines), lexicon, assets)
 
 
 def quote_trailing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote ``with_trailing_news`` of six hours, a feature that never looks ahead."""
+    """Give every quote the news of the six hours up to it, as a feature that never looks ahead."""
     quotes = read_priced_quotes(spark, data_dir).select("coin_id", "timestamp", "price_usd")
     return with_trailing_news(quotes, read_scored_news(spark, data_dir))

@@ -98,7 +98,7 @@ def trend_lines(prices: DataFrame, sentiment: DataFrame, half_life: int = 7) ->
 
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat feeds ``by_period``, for intraday and long-range views."""
+    """Compute Gold's measures by hour, week and month, for charts finer or coarser than a day."""
     return by_period(read_priced_quotes(spark, data_dir), read_scored_news(spark, data_dir))
 
 
@@ -125,12 +125,12 @@ def local_day_metrics(
 
 
 def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's daily price and sentiment ``without_gaps``."""
+    """Give each asset a row for every date, carrying its last price and telling how stale it is."""
     prices = daily_prices(read_priced_quotes(spark, data_dir))
     return without_gaps(prices, read_daily_sentiment(spark, data_dir))
 
 
 def smoothed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``trend_lines`` of the flat feeds, for the dashboard."""
+    """Smooth each asset's price and the news sentiment into trend lines for the dashboard."""
     prices = daily_prices(read_priced_quotes(spark, data_dir))
     return trend_lines(prices, read_daily_sentiment(spark, data_dir))

@@ -11,7 +11,8 @@ def _correlation(x: str, y: str, min_pairs: int) -> str:
 
 _AFTER_NEWS = f"""{RETURNS}, {NEWS},
 after_news AS (
-    SELECT r.*, sentiment_index FROM returns r LEFT JOIN sentiment s ON s.calc_date = r.calc_date - 1
+    SELECT r.*, sentiment_index
+    FROM returns r LEFT JOIN sentiment s ON s.calc_date = r.calc_date - 1
 )"""
 
 PERIOD_METRICS = f"""
@@ -54,7 +55,8 @@ SERIES_WITHOUT_GAPS = f"""
 WITH {RETURNS}, {NEWS},
 calendar AS (
     SELECT coin_id,
-           unnest(generate_series(min(calc_date), max(calc_date), INTERVAL 1 DAY))::DATE AS calc_date
+           unnest(generate_series(min(calc_date), max(calc_date), INTERVAL 1 DAY))::DATE
+               AS calc_date
     FROM prices GROUP BY coin_id
 )
 SELECT c.coin_id, c.calc_date, p.price_usd, (c.calc_date - p.calc_date)::INT AS stale_days,

@@ -10,6 +10,12 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
+def from_epoch(seconds: str) -> str:
+    """The timestamp of epoch seconds within the years 1 to 9999, else null."""
+    instant = f"try(make_timestamp({seconds}::BIGINT * 1000000))"
+    return f"if(year({instant}) BETWEEN 1 AND 9999, {instant}, NULL)"
+
+
 def words(text: str) -> str:
     """The list of a text's lower-case words."""
     return rf"regexp_extract_all(lower({text}), '\p{{L}}+')"
@@ -72,7 +78,7 @@ LAST_FETCH = """QUALIFY row_number() OVER (
 
 FETCHES = f"""
 fetches AS (
-    SELECT coin_id, make_timestamp(last_updated_at * 1000000) AS timestamp, usd AS price_usd,
+    SELECT coin_id, {from_epoch("last_updated_at")} AS timestamp, usd AS price_usd,
            usd_market_cap AS market_cap, usd_24h_vol AS volume_24h, usd_24h_change AS change_24h,
            {utc("fetched_at")} AS fetched_at, quote_id AS fetch_id
     FROM price_quotes
@@ -129,9 +135,7 @@ top_level AS (
 ),
 entries AS (FROM top_level WHERE type = 'OBJECT' AND NOT starts_with(coin_id, '_')),
 wide_fetches AS (
-    SELECT coin_id,
-           make_timestamp({json_number("entry", "'last_updated_at'")}::BIGINT * 1000000)
-               AS timestamp,
+    SELECT coin_id, {from_epoch(json_number("entry", "'last_updated_at'"))} AS timestamp,
            {json_number("entry", "'usd'")} AS price_usd,
            {json_number("entry", "'usd_market_cap'")} AS market_cap,
            {json_number("entry", "'usd_24h_vol'")} AS volume_24h,

@@ -48,9 +48,14 @@ class PartitionedTable:
         return F.col(self.partition)
 
     def exists(self) -> bool:
-        """Whether the table is stored. The bare folder that a failed write leaves doesn't count."""
+        """Whether the table is stored. The bare folder left by a failed write doesn't count."""
         return self.holds() or (self._location / _SUCCESS).exists()
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless the table is stored."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.title} not found at {self.path}")
+
     def holds(self, partitions: Collection | None = None) -> bool:
         """Whether any of some partitions is stored, or by default any at all."""
         return self._location.holds(self._folders(partitions))
@@ -67,8 +72,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All stored rows. Raises ``FileNotFoundError`` if the table is missing."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.title} not found at {self.path}")
+        self.require()
         return self._load(self.path)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:

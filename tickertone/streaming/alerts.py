@@ -1,8 +1,8 @@
 """Raise an alert whenever an asset's price has moved far enough since its last alert.
 
-Each alert depends on the one before, so an asset's quotes have to be walked in order. Only the first
-arrival of each second can matter, and the batch is cut down to those before it is partitioned by
-asset. The walk then streams through Spark's external sort and keeps three numbers per asset.
+Each alert depends on the one before, so an asset's quotes have to be walked in order. Only the
+first arrival of each second can matter, and the batch is cut down to those before it is partitioned
+by asset. The walk then streams through Spark's external sort and keeps three numbers per asset.
 """
 
 from collections.abc import Iterable, Iterator
@@ -112,7 +112,10 @@ def _walk(rows: Iterable[tuple], move: float) -> Iterator[tuple]:
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``price_quotes`` through ``follow_price_moves`` and return all alerts."""
+    """Alert on a stream of quotes each time an asset is ten percent off its last alert's price.
+
+    Replays ``price_quotes`` through ``follow_price_moves`` and returns all alerts.
+    """
     root = scratch_path(spark, "live")
     alerts, anchors = Alerts(spark, f"{root}/alerts"), Anchors(spark, f"{root}/anchors")
     replay(spark, data_dir, ["price_quotes"], partial(follow_price_moves, alerts, anchors))

@@ -46,14 +46,20 @@ def follow_flat_feeds(
 
 
 def stream_silver_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``price_snapshots`` through ``follow_price_files`` and return Silver market."""
+    """Merge a stream of raw price files into Silver market, corrections included.
+
+    Replays ``price_snapshots`` through ``follow_price_files`` and returns the table.
+    """
     silver = SilverMarket(spark, Lake.scratch(spark).silver_market)
     replay(spark, data_dir, ["price_snapshots"], partial(follow_price_files, silver))
     return silver.current().select("coin_id", "timestamp", *QUOTE_VALUES)
 
 
 def stream_silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``headline_files`` through ``follow_headline_files`` and return Silver news."""
+    """Score the unseen headlines of a stream of raw files and add them to Silver news.
+
+    Replays ``headline_files`` through ``follow_headline_files`` and returns the table.
+    """
     silver = SilverNews(spark, Lake.scratch(spark).silver_news)
     follow = partial(follow_headline_files, silver, default_scoring(data_dir))
     replay(spark, data_dir, ["headline_files"], follow)
@@ -61,7 +67,10 @@ def stream_silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``price_quotes`` and ``headlines`` through ``follow_flat_feeds`` and return Gold."""
+    """Revise Gold as streams of quotes and headlines come in, whichever of them runs ahead.
+
+    Replays ``price_quotes`` and ``headlines`` through ``follow_flat_feeds`` and returns Gold.
+    """
     lake = Lake.scratch(spark)
     follow = partial(follow_flat_feeds, lake, default_scoring(data_dir))
     replay(spark, data_dir, ["price_quotes", "headlines"], follow)
