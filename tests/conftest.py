@@ -2,8 +2,11 @@ import os
 
 import pytest
 
-from tests.support import duckdb_over
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
+from tickertone.plans.inputs import default_scoring
 from tickertone.session import build_session
+from tickertone.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -14,21 +17,43 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir):
-    return duckdb_over(data_dir)
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request):
+    """Runs a test on the sample tables and again on the odd ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def lake(tmp_path):
+    return Lake.under(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def scoring(odd_dir):
+    return default_scoring(odd_dir)

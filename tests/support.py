@@ -1,13 +1,16 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, comparing results, and making a job fail in mid-run."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,10 +27,6 @@ def epoch(text):
     return int(at(text).timestamp())
 
 
-def words_of(title):
-    return ["".join(run) for letters, run in groupby(title.lower(), str.isalpha) if letters]
-
-
 def arrow_table(name, rows):
     """Rows given as dicts, in the schema of a raw table. Missing columns are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -37,6 +36,19 @@ def raw(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def frame(spark, schema, rows):
+    """A DataFrame of tuples."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
+def evaluate(spark, expression, data_type, values):
+    """What an expression over the column ``value`` gives for each of some values."""
+    inputs = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return [result for (result,) in rows_of(inputs.select(expression))]
+
+
 def write_tables(folder, **tables):
     """Write a folder of raw tables, of which those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -45,40 +57,85 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def duckdb_over(data_dir):
+def records_of(data_dir, name):
+    """The rows of a raw table as dicts."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def run_sql(data_dir, sql, **replaced):
+    """DuckDB's answer over a folder of raw tables, some of which may be replaced by other rows."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-    return connection
+        if name in replaced:
+            connection.register(name, arrow_table(name, replaced[name]))
+        else:
+            connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+    return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result):
-    """The rows of a Spark or DuckDB result as tuples, with every time as a UTC instant."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result.to_arrow_table()
+def as_arrow(result):
+    """A DataFrame or Arrow table as an Arrow table with every time as a UTC instant."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return list(zip(*[column.to_pylist() for column in columns], strict=True))
+    return pa.table(columns, table.column_names)
+
+
+def rows_of(result):
+    """The rows of a DataFrame, an Arrow table or any collection, as a list of tuples."""
+    if not isinstance(result, DataFrame | pa.Table):
+        return list(result)
+    return list(zip(*[column.to_pylist() for column in as_arrow(result).columns], strict=True))
 
 
-def assert_same_rows(actual, expected):
-    """Compare two collections of tuples in any order, floats to nine digits."""
+def assert_same_rows(actual, expected, tolerance=1e-9):
+    """Compare rows in any order, and floats to within a relative tolerance."""
 
     def order(row):
-        exact = [repr(_plain(value)) for value in row if not isinstance(value, float)]
+        exact = [str(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    actual, expected = sorted(actual, key=order), sorted(expected, key=order)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)
-    assert len(actual) == len(expected)
+    def same(got, wanted):
+        if isinstance(got, float) and isinstance(wanted, float):
+            return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-11)
+        return got == wanted
+
+    actual, expected = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
+    for got, wanted in zip(actual, expected, strict=False):
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), (got, wanted)
+    assert len(actual) == len(expected), (len(actual), len(expected))
+
+
+def assert_same_table(actual, expected):
+    """Compare the names and types of the columns, and the rows in any order."""
+    actual, expected = as_arrow(actual), as_arrow(expected)
+    assert actual.schema == expected.schema, (actual.schema, expected.schema)
+    assert_same_rows(actual, expected)
 
 
-def assert_matches_sql(result, duck, sql):
-    expected = duck.sql(sql)
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), rows_of(expected))
+@contextmanager
+def running(request, compute):
+    """Futures of ``compute(job)`` for the ``job`` of each selected test of a module.
+
+    A job on small tables leaves most cores idle, so several run at once.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = {test.callspec.params["job"]: None for test in tests if "job" in test.fixturenames}
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compute, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def crashing(owner, method):
+    """Expect the block to fail when it reaches a method, as if the application died there."""
+    with (
+        patch.object(owner, method, side_effect=OSError("simulated crash")),
+        pytest.raises(Exception, match="simulated crash"),
+    ):
+        yield
 
 
 def data_files(folder):
@@ -89,11 +146,17 @@ def data_files(folder):
     }
 
 
-def _plain(value):
-    return value.isoformat() if isinstance(value, datetime) else value
+def quote(quote_id, time, usd, fetched_at=None, coin_id="alpha"):
+    """A row of ``price_quotes``, by default fetched at its own time."""
+    return {
+        "quote_id": quote_id,
+        "coin_id": coin_id,
+        "usd": usd,
+        "last_updated_at": time and epoch(time),
+        "fetched_at": at(fetched_at or time),
+    }
 
 
-def _same_value(got, wanted):
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
-    return got == wanted
+def headline(title, time):
+    """A row of ``headlines``."""
+    return {"source": "wire", "title": title, "scraped_at": time}
