@@ -164,6 +164,13 @@ def test_sql_over_the_silver_views_agrees_with_gold(spark, full_lake):
     assert_same_rows(stated, gold.drop("price_usd", "sentiment_index"))
 
 
+def test_gold_builds_from_silver_without_date_folders(spark, odd_dir, full_lake, lake):
+    for layer in ("silver_market", "silver_news"):
+        rows = spark.read.parquet(getattr(full_lake, layer))
+        rows.drop("calc_date", "fetched_at", "fetch_id").write.parquet(getattr(lake, layer))
+    assert_same_rows(build_gold(spark, lake).read(), run_sql(odd_dir, GOLD_ROWS))
+
+
 def test_missing_silver_fails_before_gold_is_touched(spark, full_lake, tmp_path):
     before = data_files(full_lake.gold), data_files(full_lake.gold_csv)
     with pytest.raises(FileNotFoundError, match="Silver news"):

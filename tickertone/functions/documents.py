@@ -28,8 +28,8 @@ def parse_document(text: ColumnOrName, as_type: str = "variant") -> Column:
 
 def number(value: ColumnOrName, as_type: str = "double") -> Column:
     """The number that a variant holds; null for anything else, quoted digits included."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, F.try_variant_get(value, "$", as_type))
+    # Casting the variant itself would also take "12" and true; their JSON text doesn't pass.
+    return F.to_json(value).try_cast("double").try_cast(as_type)
 
 
 def value_kind(variant_type: ColumnOrName) -> Column:

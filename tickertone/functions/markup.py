@@ -17,10 +17,12 @@ from tickertone.functions import ColumnOrName
 # All repeats of groups are possessive, so matching is linear and needs no stack on long pages.
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?+|=\s*+'[^']*+'?+|=)*+(?:>|$)"""
-_COMMENT = r"<!--(?:-?>|.*?(?:-->|$))"
-_SCRIPT = rf"<script{_NAME_END}{_TAG_REST}.*?(?:</script{_NAME_END}[^>]*+>|$)"
-_STYLE = rf"<style{_NAME_END}{_TAG_REST}.*?(?:</style{_NAME_END}[^>]*+>|$)"
-_TAG = rf"</?[a-z]{_TAG_REST}|<[!?][^>]*+>"
+
+# The kinds of markup, each without its opening "<".
+_COMMENT = r"!--(?:-?>|.*?(?:-->|$))"
+_SCRIPT = rf"script{_NAME_END}{_TAG_REST}.*?(?:</script{_NAME_END}[^>]*+>|$)"
+_STYLE = rf"style{_NAME_END}{_TAG_REST}.*?(?:</style{_NAME_END}[^>]*+>|$)"
+_TAG = rf"/?[a-z]{_TAG_REST}|[!?][^>]*+>"
 _MARKUP = f"(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|{_TAG})"
 
 # The characters with Unicode's White_Space property.
@@ -31,20 +33,24 @@ _WHITE_SPACE = (
 
 
 def elements(page: ColumnOrName, tag: str) -> Column:
-    """The markup of each ``tag`` element outside comments, scripts and styles, in page order.
+    """The content of each ``tag`` element outside comments, scripts and styles, in page order.
 
     An element ends at its closing tag, at the next opening tag of its name or with the page.
     """
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9-]*", tag):
         raise ValueError(f"not an HTML tag name: {tag!r}")
-    content = f"(?:[^<]++|(?!</?{tag}{_NAME_END})(?:{_MARKUP}|<))*+"
-    pattern = f"(?is)(?=<)(?:(<{tag}{_NAME_END}{_TAG_REST}{content})|{_MARKUP})"
-    return F.array_remove(F.regexp_extract_all(page, F.lit(pattern), 1), "")
+
+    def all_before(name: str) -> str:
+        return f"(?:[^<]++|<(?!{name}{_NAME_END}){_MARKUP}?+)*+"
+
+    # Each match starts where the last one ended, and so never inside a comment or script.
+    pattern = rf"(?is)\G{all_before(tag)}<{tag}{_TAG_REST}({all_before(f'/?{tag}')})"
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
 def joined_text(element: ColumnOrName) -> Column:
     """An element's pieces of text, each trimmed, joined by nothing: ``A <b>b</b>`` is ``Ab``."""
-    markup = re.compile(f"(?ais){_MARKUP}")
+    markup = re.compile(f"(?ais)<{_MARKUP}")
 
     def join(source: str) -> str:
         return "".join(html.unescape(piece).strip(_WHITE_SPACE) for piece in markup.split(source))
@@ -54,7 +60,7 @@ def joined_text(element: ColumnOrName) -> Column:
 
 def readable_text(element: ColumnOrName) -> Column:
     """An element's text as a browser shows it: ``A <b>b</b>`` is ``A b``."""
-    markup = re.compile(f"(?ais)(<br{_NAME_END}{_TAG_REST})|{_MARKUP}")
+    markup = re.compile(f"(?ais)(<br{_NAME_END}{_TAG_REST})|<{_MARKUP}")
     spaces = re.compile(f"[{_WHITE_SPACE}]+")
 
     def render(source: str) -> str:

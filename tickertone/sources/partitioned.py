@@ -71,9 +71,13 @@ class PartitionedTable:
         return listed | column.isNull() if None in partitions else listed & column.isNotNull()
 
     def read(self) -> DataFrame:
-        """All stored rows. Raises ``FileNotFoundError`` if the table is missing."""
+        """All stored rows. Raises ``FileNotFoundError`` if the table is missing.
+
+        A table that another tool wrote without partition folders can be read too.
+        """
         self.require()
-        return self._load(self.path)
+        rows = self._load(self.path)
+        return rows if self.holds() else self._conformed(rows)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
         """The rows a writer builds on, none at first. Completes an interrupted rewrite.

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.session import default_settings
 from tickertone.sources.locations import Location
 
+# Otherwise a small cached result keeps every shuffle partition, and each use runs them all.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -33,7 +37,8 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions within a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:
