@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -49,6 +50,26 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, data_dir):
+    """Starts the jobs of a module's selected tests at once, as one alone leaves most cores idle."""
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = [test.callspec.params["job"] for test in tests if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(jobs)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, job):
+    """What the job that ``result_of`` names returns for ``data_dir``, as an Arrow table."""
+    return started_jobs[job].result()
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))

@@ -1,7 +1,7 @@
 """Building small tables, comparing results, and making a job fail in mid-run."""
 
+import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -57,6 +57,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_files(root, documents):
+    """Write files by relative path: texts as they are, anything else as multi-line JSON."""
+    for name, document in documents.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(document if isinstance(document, str) else json.dumps(document, indent=4))
+
+
 def records_of(data_dir, name):
     """The rows of a raw table as dicts."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
@@ -115,17 +123,9 @@ def assert_same_table(actual, expected):
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def running(request, compute):
-    """Futures of ``compute(job)`` for the ``job`` of each selected test of a module.
-
-    A job on small tables leaves most cores idle, so several run at once.
-    """
-    tests = [test for test in request.session.items if test.module is request.module]
-    jobs = {test.callspec.params["job"]: None for test in tests if "job" in test.fixturenames}
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(compute, job) for job in jobs}
-    pool.shutdown(cancel_futures=True)
+def result_of(*jobs):
+    """Run a test on the ``result`` of each of some jobs."""
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
 @contextmanager

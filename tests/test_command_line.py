@@ -1,12 +1,14 @@
+import json
 import shutil
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, headline, run_sql, write_files
 from tickertone.catalog import JOBS
 from tickertone.cli import main
-from tickertone.plans.layers.sql import COMPACTED_RECORDS, GOLD_ROWS, SILVER_QUOTES
+from tickertone.plans.layers.sql import GOLD_ROWS, SILVER_QUOTES
 from tickertone.plans.market.sql import CANDLES
 from tickertone.sources.lake import read_gold_csv
 from tickertone.sources.tables import table_path
@@ -36,7 +38,7 @@ def test_from_raw_feeds_to_a_picture_step_by_step(odd_dir, tickertone, capsys):
         "silver --scoring english",
         "rescore-news --scoring python=builtins:len",
         "gold",
-        "check --target {tmp}/issues",
+        "check",
         "charts",
     ]:
         assert tickertone(f"{step} --lake {{tmp}}/lake") == 0
@@ -77,10 +79,32 @@ def test_flat_feeds_reach_the_csv_copy(spark, odd_dir, tmp_path, lake, tickerton
     assert_same_rows(read_gold_csv(spark, lake.gold_csv), run_sql(odd_dir, GOLD_ROWS))
 
 
-def test_reports_and_compaction_write_parquet(spark, odd_dir, tmp_path, tickertone):
+def test_advancing_an_empty_lake_equals_a_full_run(spark, tmp_path, tickertone):
+    feeds = "--responses {data}/price_snapshots.parquet --pages {data}/news_pages.parquet"
+    copies = []
+    for command in ("run", "advance"):
+        assert tickertone(f"{command} {feeds} --lake {{tmp}}/{command} --scoring english") == 0
+        copies.append(read_gold_csv(spark, f"{tmp_path}/{command}/gold/daily_metrics_csv"))
+    assert_same_rows(*copies)
+
+
+def test_a_report_is_written_as_parquet(spark, odd_dir, tmp_path, tickertone):
     assert tickertone("report --name daily_candles --data {data} --out {tmp}/candles") == 0
-    assert tickertone("compact --files {data}/headline_files.parquet --target {tmp}") == 0
-    for folder, sql in (("candles", CANDLES), ("records", COMPACTED_RECORDS)):
-        expected = run_sql(odd_dir, sql)
-        written = spark.read.parquet(str(tmp_path / folder))
-        assert_same_rows(written.select(*expected.column_names), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/candles"), run_sql(odd_dir, CANDLES))
+
+
+def test_bronze_files_are_compacted_and_their_faults_traced(spark, lake, tickertone):
+    records = [headline("Long enough for a headline", "2024-01-01T12:00:00"), {"title": "Videos"}]
+    # The second news file is cut off on purpose.
+    news = {"2024-01-01/a.json": records, "2024-01-01/b.json": json.dumps(records)[:-9]}
+    write_files(lake.bronze_news, news)
+    write_files(lake.bronze_market, {"2024-01-01/c.json": {"status": 429}})
+    assert tickertone("compact --lake {tmp}/lake") == 0
+    assert tickertone("quarantine --lake {tmp}/lake") == 0
+
+    assert spark.read.parquet(f"{lake.compacted_news}/records").count() == 2
+    faults = spark.read.parquet(lake.quarantine_market, lake.quarantine_news)
+    assert_same_rows(
+        faults.select(F.substring_index("file_path", "/", -1), "reason"),
+        [("a.json", "short_title"), ("b.json", "malformed"), ("c.json", "not_a_quote")],
+    )

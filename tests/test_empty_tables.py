@@ -2,17 +2,16 @@
 
 import pytest
 
-from tests.support import rows_of, running
+from tests.support import result_of, rows_of
 from tickertone.catalog import JOBS
 from tickertone.plans.market.assets import asset_summary
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, empty_dir):
-    with running(request, lambda job: rows_of(job(spark, empty_dir))) as jobs:
-        yield jobs
+def data_dir(empty_dir):
+    return empty_dir
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=list(JOBS))
-def test_job_gives_no_rows(results, job):
-    assert results[job].result() == ([(0, "")] if job is asset_summary else [])
+@result_of(*JOBS.values())
+def test_job_gives_no_rows(result, job):
+    assert rows_of(result) == ([(0, "")] if job is asset_summary else [])

@@ -20,6 +20,7 @@ from tests.support import (
     raw,
     rows_of,
     run_sql,
+    write_files,
 )
 from tickertone.operators.sentiment import with_custom_sentiment
 from tickertone.operators.snapshots import snapshot_quotes, unpivot_assets
@@ -49,13 +50,6 @@ def feeds(spark, odd_dir):
     return read_tables(spark, odd_dir, "price_snapshots", "news_pages")
 
 
-def write_files(root, documents):
-    for name, document in documents.items():
-        path = Path(root, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(document if isinstance(document, str) else json.dumps(document, indent=4))
-
-
 @pytest.mark.parametrize(
     ("land", "feed"), [(land_prices, "price_snapshots"), (land_headlines, "news_pages")]
 )

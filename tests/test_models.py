@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.brute_force import polarities, time_of, unique_records, words_of
-from tests.support import assert_same_rows, at, frame, raw, records_of, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, raw, records_of, result_of, rows_of, run_sql
 from tickertone.operators.neighbours import nearest_neighbours
 from tickertone.plans.models.assets import approx_asset_peers, asset_behaviour_clusters
 from tickertone.plans.models.classifiers import (
@@ -44,7 +44,8 @@ def daily_rows(data_dir, query):
     return rows_of(run_sql(data_dir, f"WITH {RETURNS}, {NEWS} {query}"))
 
 
-def test_centrality_is_the_limit_of_the_walk(spark, data_dir):
+@result_of(asset_comention_rank)
+def test_centrality_is_the_limit_of_the_walk(result, data_dir):
     assets = records_of(data_dir, "assets")
     aliases = [{(asset[kind] or "").lower() for kind in ("name", "symbol")} for asset in assets]
     weights = np.zeros((len(assets), len(assets)))
@@ -59,10 +60,11 @@ def test_centrality_is_the_limit_of_the_walk(spark, data_dir):
         (asset["coin_id"], int(np.count_nonzero(partners)), float(share))
         for asset, partners, share in zip(assets, weights, limit, strict=True)
     ]
-    assert_same_rows(asset_comention_rank(spark, data_dir), expected, tolerance=1e-4)
+    assert_same_rows(result, expected, tolerance=1e-4)
 
 
-def test_propagated_polarities(spark, data_dir):
+@result_of(lexicon_propagation)
+def test_propagated_polarities(result, data_dir):
     titles, known = title_word_sets(data_dir), polarities(data_dir)
     values = defaultdict(float, known)
     for _ in range(10):
@@ -73,14 +75,15 @@ def test_propagated_polarities(spark, data_dir):
                 received[word].append(value)
         values.update({word: fmean(shares) for word, shares in received.items()})
     expected = [(word, len(got), values[word]) for word, got in received.items() if len(got) >= 5]
-    assert_same_rows(lexicon_propagation(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_learned_weights_come_within_a_percent_of_the_least_loss(spark, data_dir):
+@result_of(learned_lexicon)
+def test_learned_weights_come_within_a_percent_of_the_least_loss(result, data_dir):
     verdicts = usable_verdicts(data_dir)
     word_sets = [set(words_of(row["title"])) for row in verdicts]
     counts = Counter(word for words in word_sets for word in words)
-    learned = rows_of(learned_lexicon(spark, data_dir))
+    learned = rows_of(result)
     assert sorted(row[:2] for row in learned) == sorted(c for c in counts.items() if c[1] >= 5)
 
     held = np.array([[word in words for word, *_ in learned] for words in word_sets], float)
@@ -115,7 +118,8 @@ def test_tone_model_trains_on_one_wordless_verdict(spark):
     assert [row.predicted_label for row in with_predicted_tone(titles, model).collect()] == [-1, -1]
 
 
-def test_direction_model_is_the_maximum_likelihood_fit(spark, data_dir):
+@result_of(price_direction_model)
+def test_direction_model_is_the_maximum_likelihood_fit(result, data_dir):
     examples = daily_rows(
         data_dir,
         """SELECT r.coin_id, r.calc_date, n.daily_return > 0, 1.0::DOUBLE, r.daily_return,
@@ -135,7 +139,7 @@ def test_direction_model_is_the_maximum_likelihood_fit(spark, data_dir):
         for row in examples
         if row[1] >= date(2024, 3, 1)
     ]
-    assert_same_rows(price_direction_model(spark, data_dir), expected, tolerance=1e-3)
+    assert_same_rows(result, expected, tolerance=1e-3)
 
 
 def test_direction_model_with_one_outcome_predicts_it(spark):
@@ -144,8 +148,9 @@ def test_direction_model_with_one_outcome_predicts_it(spark):
     assert {row.up_probability for row in with_up_probability(examples, examples).collect()} == {1}
 
 
-def test_clusters_explain_most_of_the_spread(spark, data_dir):
-    clustered = rows_of(asset_behaviour_clusters(spark, data_dir))
+@result_of(asset_behaviour_clusters)
+def test_clusters_explain_most_of_the_spread(result, data_dir):
+    clustered = rows_of(result)
     expected = daily_rows(
         data_dir,
         """SELECT coin_id, stddev_samp(daily_return), regr_slope(daily_return, sentiment_index)
@@ -173,7 +178,8 @@ def assert_close_to_best_peers(found, ids, vectors):
     assert similarities.mean() >= np.sort(true)[:, -places:].mean() - 0.03
 
 
-def test_asset_peers(spark, data_dir):
+@result_of(approx_asset_peers)
+def test_asset_peers(result, data_dir):
     moves = daily_rows(
         data_dir,
         """SELECT coin_id, calc_date, daily_return FROM returns WHERE daily_return <> 0
@@ -182,7 +188,7 @@ def test_asset_peers(spark, data_dir):
     returns = {(coin_id, day): value for coin_id, day, value in moves}
     ids, days = (sorted(set(part)) for part in zip(*returns, strict=True))
     vectors = np.array([[returns.get((coin_id, day), 0) for day in days] for coin_id in ids])
-    assert_close_to_best_peers(approx_asset_peers(spark, data_dir), ids, vectors)
+    assert_close_to_best_peers(result, ids, vectors)
 
 
 def test_neighbours_over_many_blocks_with_a_third_of_the_vectors_alike(spark):
@@ -194,7 +200,8 @@ def test_neighbours_over_many_blocks_with_a_third_of_the_vectors_alike(spark):
     assert_close_to_best_peers(nearest_neighbours(table, 5, block_size=100), ids, vectors)
 
 
-def test_distinct_title_estimates(spark, data_dir):
+@result_of(approx_distinct_headlines)
+def test_distinct_title_estimates(result, data_dir):
     titles = defaultdict(set)
     for row in records_of(data_dir, "headlines"):
         time = time_of(row["scraped_at"])
@@ -202,16 +209,17 @@ def test_distinct_title_estimates(spark, data_dir):
             monday = time.date() - timedelta(days=time.weekday())
             for scope in product((row["source"], None), (monday, None)):
                 titles[scope].add(row["title"])
-    estimates = {row[:2]: row[2] for row in rows_of(approx_distinct_headlines(spark, data_dir))}
+    estimates = {row[:2]: row[2] for row in rows_of(result)}
     assert estimates == pytest.approx({key: len(seen) for key, seen in titles.items()}, rel=0.03)
 
 
-def test_quote_age_quantiles(spark, data_dir):
+@result_of(approx_quote_age_quantiles)
+def test_quote_age_quantiles(result, data_dir):
     ages = defaultdict(list)
     for row in unique_records(data_dir, "price_quotes"):
         if row["last_updated_at"] is not None and row["last_updated_at"] < 10**11:
             ages[row["coin_id"]].append(int(row["fetched_at"].timestamp()) - row["last_updated_at"])
-    for coin_id, count, *estimates, oldest in rows_of(approx_quote_age_quantiles(spark, data_dir)):
+    for coin_id, count, *estimates, oldest in rows_of(result):
         own = np.array(ages.pop(coin_id))
         assert (count, oldest) == (len(own), own.max())
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -220,9 +228,10 @@ def test_quote_age_quantiles(spark, data_dir):
     assert not ages
 
 
-def test_themes_share_out_each_days_news_and_sentiment(spark, data_dir):
+@result_of(headline_topics)
+def test_themes_share_out_each_days_news_and_sentiment(result, data_dir):
     counts, sums = Counter(), Counter()
-    for _, _, day, count, sentiment in rows_of(headline_topics(spark, data_dir)):
+    for _, _, day, count, sentiment in rows_of(result):
         counts[day] += count
         sums[day] += count * sentiment
     days = [(day, sums[day] / count, count) for day, count in counts.items()]

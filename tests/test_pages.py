@@ -5,38 +5,42 @@ from collections import Counter, defaultdict
 
 from tests.brute_force import long_titles, page_headlines, unique_records, was_downloaded
 from tests.odd_tables import ODD_HEADINGS
-from tests.support import assert_same_rows, assert_same_table, frame, records_of, run_sql
+from tests.support import assert_same_rows, assert_same_table, frame, records_of, result_of, run_sql
 from tickertone.operators.headlines import page_headings
 from tickertone.plans.layers.bronze import bronze_news_landing
 from tickertone.plans.layers.medallion import medallion_end_to_end
 from tickertone.plans.layers.sql import GOLD_ROWS, SILVER_QUOTES
 from tickertone.plans.news.headings import heading_text_extract
 from tickertone.plans.quality.scrapes import scrape_health
+from tickertone.streaming.layers import stream_medallion
 
 
 def iso_text(instant):
     return instant.replace(tzinfo=None).isoformat()
 
 
-def test_landed_headlines(spark, data_dir):
+@result_of(bronze_news_landing)
+def test_landed_headlines(result, data_dir):
     expected = [
         (page["page_id"], number, page["source"], title, iso_text(time), time.date())
         for page, number, title in page_headlines(data_dir)
         for time in [page["fetched_at"]]
     ]
-    assert_same_rows(bronze_news_landing(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_readable_headings(spark, data_dir):
+@result_of(heading_text_extract)
+def test_readable_headings(result, data_dir):
     expected = [
         (page["page_id"], number, page["url"], title)
         for page in records_of(data_dir, "pages")
         for number, title in long_titles("h1", page["html"], keep_spaces=True)
     ]
-    assert_same_rows(heading_text_extract(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_scrape_health(spark, data_dir):
+@result_of(scrape_health)
+def test_scrape_health(result, data_dir):
     yields = Counter(page["page_id"] for page, _, _ in page_headlines(data_dir))
     days = defaultdict(list)
     for page in unique_records(data_dir, "news_pages"):
@@ -46,10 +50,11 @@ def test_scrape_health(spark, data_dir):
         (*day, len(found), found.count(None), found.count(0), sum(filter(None, found)))
         for day, found in days.items()
     ]
-    assert_same_rows(scrape_health(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_the_chain_gives_the_gold_of_what_responses_and_pages_hold(spark, data_dir):
+@result_of(medallion_end_to_end, stream_medallion)
+def test_the_chain_gives_the_gold_of_what_responses_and_pages_hold(result, data_dir):
     headlines = [
         {"title": title, "scraped_at": iso_text(page["fetched_at"])}
         for page, _, title in page_headlines(data_dir)
@@ -66,7 +71,7 @@ def test_the_chain_gives_the_gold_of_what_responses_and_pages_hold(spark, data_d
         ).to_pylist()
     ]
     expected = run_sql(data_dir, GOLD_ROWS, price_quotes=quotes, headlines=headlines)
-    assert_same_table(medallion_end_to_end(spark, data_dir), expected)
+    assert_same_table(result, expected)
 
 
 def test_shuffled_markup_in_both_forms_of_text(spark):

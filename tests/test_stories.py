@@ -10,7 +10,7 @@ from statistics import fmean
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, records_of
+from tests.support import assert_same_rows, at, frame, records_of, result_of
 from tickertone.operators.components import connected_components
 from tickertone.operators.similarity import Linkage, with_similarity_group
 from tickertone.plans.news.stories import news_story_groups, story_daily_sentiment
@@ -34,19 +34,21 @@ def expected_stories(data_dir):
     return stories
 
 
-def test_story_groups(spark, data_dir):
+@result_of(news_story_groups)
+def test_story_groups(result, data_dir):
     expected = [
         (*title, story_id, min(time for *_, time in titles), len(titles))
         for story_id, titles in expected_stories(data_dir).items()
         for title in titles
     ]
     assert max(size for *_, size in expected) > 1
-    assert_same_rows(news_story_groups(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_each_story_counts_once_on_the_day_it_broke(spark, odd_dir):
-    polarity, days = brute_force.polarities(odd_dir), defaultdict(list)
-    for titles in expected_stories(odd_dir).values():
+@result_of(story_daily_sentiment)
+def test_each_story_counts_once_on_the_day_it_broke(result, data_dir):
+    polarity, days = brute_force.polarities(data_dir), defaultdict(list)
+    for titles in expected_stories(data_dir).values():
         scores = [brute_force.score_of(title, polarity) for _, title, _ in titles]
         days[min(time for *_, time in titles).date()].append(scores)
     expected = []
@@ -54,7 +56,7 @@ def test_each_story_counts_once_on_the_day_it_broke(spark, odd_dir):
         sizes = [len(scores) for scores in stories]
         retold = len(sizes) - sizes.count(1)
         expected.append((day, len(sizes), retold, sum(sizes), fmean(map(fmean, stories))))
-    assert_same_rows(story_daily_sentiment(spark, odd_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -62,7 +64,8 @@ def test_each_story_counts_once_on_the_day_it_broke(spark, odd_dir):
     [Linkage(Fraction(4, 5), 10), Linkage(Fraction(4, 5), 10, 3), Linkage(Fraction(1, 2), 4, 8)],
     ids=["ordinary blocks", "crowded blocks", "low threshold"],
 )
-def test_no_link_is_missed_among_variants_of_all_sizes(spark, rule):
+def test_no_link_is_missed_among_variants_of_all_sizes(spark, rule, monkeypatch):
+    monkeypatch.setattr("tickertone.operators.similarity._NODES_PER_TILE", 4)
     chance = random.Random(5)
     vocabulary = [f"w{number}" for number in range(90)]
     items = []

@@ -8,9 +8,10 @@ import pytest
 
 from tests.brute_force import headline_register
 from tests.support import arrow_table, assert_same_rows, crashing, records_of, rows_of, run_sql
-from tickertone.plans.layers.sql import GOLD_ROWS, SILVER_HEADLINES, SILVER_QUOTES
+from tickertone.plans.layers.medallion import medallion_end_to_end
+from tickertone.plans.layers.sql import GOLD_ROWS, LANDED_RESPONSES, SILVER_HEADLINES, SILVER_QUOTES
 from tickertone.plans.sql import FETCHES, RECORDS, parsed_time
-from tickertone.sources.lake import Gold, SilverMarket, SilverNews
+from tickertone.sources.lake import BronzeMarket, Gold, SilverMarket, SilverNews
 from tickertone.sources.tables import read_table, stream_as
 from tickertone.streaming import alerts, headlines, layers, quotes
 from tickertone.streaming.batches import catch_up
@@ -100,6 +101,13 @@ def test_gold(spark, odd_dir, lake, endure, scoring):
     assert_holds(Gold(spark, lake.gold), run_sql(odd_dir, GOLD_ROWS))
 
 
+def test_whole_chain(spark, odd_dir, lake, endure, scoring):
+    follow = partial(layers.follow_raw_feeds, lake, scoring)
+    endure(follow, ["price_snapshots", "news_pages"], (SilverNews, "append"))
+    assert_holds(BronzeMarket(spark, lake.bronze_market), run_sql(odd_dir, LANDED_RESPONSES))
+    assert_same_rows(Gold(spark, lake.gold).read(), medallion_end_to_end(spark, odd_dir))
+
+
 def test_headline_register(odd_dir, new, endure):
     register = new(headlines.HeadlineRegister)
     follow = partial(headlines.follow_front_pages, register)

@@ -119,6 +119,7 @@ _ALL = (
     live_layers.stream_silver_market,
     live_layers.stream_silver_news,
     live_layers.stream_gold_daily_metrics,
+    live_layers.stream_medallion,
     live_quotes.stream_latest_quotes,
     live_quotes.stream_mention_next_quote,
 )

@@ -19,7 +19,9 @@ from tickertone.plans.layers.charts import chart_pictures
 from tickertone.plans.layers.gold import build_gold, register_silver
 from tickertone.plans.layers.silver import build_silver_market, build_silver_news
 from tickertone.plans.quality.gold import check_gold
+from tickertone.plans.quality.quarantine import quarantine_headlines, quarantine_prices
 from tickertone.session import build_session
+from tickertone.sources.bronze import read_headline_files, read_price_responses
 from tickertone.sources.lake import Lake, SilverNews
 from tickertone.sources.tables import read_as, stream_as
 from tickertone.streaming.batches import catch_up
@@ -33,7 +35,6 @@ OPTION_HELP = {
     "pages": "Parquet data with the schema of news_pages",
     "quotes": "Parquet data with the schema of price_quotes",
     "headlines": "Parquet data with the schema of headlines",
-    "files": "Parquet data with the schema of headline_files",
     "scoring": "how to score headlines: lexicon=PATH, modifiers=PATH (a lexicon with its negations "
     "and intensifiers), english (built in) or python=MODULE:FUNCTION",
     "checkpoint": "folder in which the stream keeps its progress",
@@ -41,7 +42,6 @@ OPTION_HELP = {
     "query": "Spark SQL over the views silver_market and silver_news",
     "name": "the report to run; 'tickertone list' shows them all",
     "data": "folder of raw tables, each named <table>.parquet",
-    "target": "folder to write to",
     "out": "new folder for the rows as Parquet; without it the first rows are shown",
 }
 
@@ -52,6 +52,13 @@ def run(spark: SparkSession, lake: Lake, responses: str, pages: str, scoring: Sc
     medallion.run_chain(lake, *feeds, scoring)
 
 
+def advance(spark: SparkSession, lake: Lake, responses: str, pages: str, scoring: Scoring) -> None:
+    """Land a batch of both feeds and revise only its dates of Silver and Gold."""
+    feeds = read_as(spark, responses, "price_snapshots"), read_as(spark, pages, "news_pages")
+    medallion.advance_chain(lake, *feeds, scoring)
+    incremental.export_gold(spark, lake)
+
+
 def land_prices(spark: SparkSession, lake: Lake, responses: str) -> None:
     """Append price responses to Bronze."""
     bronze.land_prices(read_as(spark, responses, "price_snapshots"), lake.bronze_market)
@@ -94,14 +101,22 @@ def rescore_news(spark: SparkSession, lake: Lake, scoring: Scoring, out: str | N
     _deliver(rescore.rescore_news(SilverNews(spark, lake.silver_news), scoring), out)
 
 
-def compact(spark: SparkSession, files: str, target: str) -> None:
-    """Rewrite small headline files as a few large ones per date."""
-    compaction.compact_news(read_as(spark, files, "headline_files"), target)
+def compact(spark: SparkSession, lake: Lake) -> None:
+    """Copy the records of Bronze's small headline files into a few large ones per date."""
+    compaction.compact_news(read_headline_files(spark, lake.bronze_news), lake.compacted_news)
 
 
-def check(spark: SparkSession, lake: Lake, target: str) -> None:
+def quarantine(spark: SparkSession, lake: Lake) -> None:
+    """Write tables of the faults in Bronze and show how many there are of each kind."""
+    responses = read_price_responses(spark, lake.bronze_market)
+    _show_counts(quarantine_prices(responses, lake.quarantine_market), "reason")
+    files = read_headline_files(spark, lake.bronze_news)
+    _show_counts(quarantine_headlines(files, lake.quarantine_news), "reason")
+
+
+def check(spark: SparkSession, lake: Lake) -> None:
     """Write a report of the issues in Gold and show how many there are of each."""
-    check_gold(spark, lake.gold, target).groupBy("issue").count().orderBy("issue").show()
+    _show_counts(check_gold(spark, lake.gold, lake.gold_issues), "issue")
 
 
 def charts(spark: SparkSession, lake: Lake) -> None:
@@ -131,6 +146,7 @@ def report(spark: SparkSession, name: str, data: str, out: str | None = None) ->
 
 COMMANDS = (
     run,
+    advance,
     land_prices,
     land_headlines,
     silver,
@@ -139,6 +155,7 @@ COMMANDS = (
     follow,
     rescore_news,
     compact,
+    quarantine,
     check,
     charts,
     draw,
@@ -199,6 +216,10 @@ def _scoring(choice: str) -> Scoring:
     raise argparse.ArgumentTypeError(f"unknown scoring method: {choice}")
 
 
+def _show_counts(findings: DataFrame, kind: str) -> None:
+    findings.groupBy(kind).count().orderBy(kind).show()
+
+
 def _deliver(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)

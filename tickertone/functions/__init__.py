@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row, to be given a name of its own in a projection.
+
+    Catalyst copies a plain expression into every filter on it, but never a generator.
+    """
+    return F.explode(F.array(value))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import computed_once
 from tickertone.functions.documents import parse_document
 from tickertone.functions.markup import elements, joined_text, readable_text
 from tickertone.functions.text import is_headline_length
@@ -60,7 +61,8 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def with_time(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Replace ``scraped_at``, read on the clocks of ``zone``, by a ``timestamp`` or null."""
-    return records.withColumn("timestamp", from_iso("scraped_at", zone)).drop("scraped_at")
+    time = computed_once(from_iso("scraped_at", zone))
+    return records.withColumn("timestamp", time).drop("scraped_at")
 
 
 def timed_headlines(records: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
+from tickertone.functions import computed_once
 from tickertone.functions.documents import number, parse_document
 from tickertone.functions.times import from_epoch
 from tickertone.operators.sizing import spread_if_small
@@ -46,11 +47,12 @@ def snapshot_quotes(responses: DataFrame) -> DataFrame:
         from_epoch(number(entry[TIME_FIELD], "bigint")).alias("timestamp"),
         *[number(entry[field]).alias(column) for column, field in VALUE_FIELDS.items()],
     )
-    # A generator's output is computed once, whereas a projection is copied into the filter.
-    quotes = asset_entries(responses, named_fields(TIME_FIELD, *VALUE_FIELDS.values())).select(
-        "coin_id", F.inline(F.array(quote)), "fetched_at", F.col("snapshot_id").alias("fetch_id")
+    return (
+        asset_entries(responses, named_fields(TIME_FIELD, *VALUE_FIELDS.values()))
+        .withColumn("quote", computed_once(quote))
+        .select("coin_id", "quote.*", "fetched_at", F.col("snapshot_id").alias("fetch_id"))
+        .where(_is_quote())
     )
-    return quotes.where(_is_quote())
 
 
 def unpivot_assets(wide: DataFrame, keep_absent: bool = False) -> DataFrame:

@@ -5,12 +5,14 @@ therefore neither changes nor doubles anything.
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import clock_text, date_of, iso_text
 from tickertone.operators.headlines import front_page_headlines, is_downloaded
+from tickertone.operators.joins import with_keys_of
 from tickertone.sources.lake import BronzeMarket, BronzeNews, Lake
 from tickertone.sources.partitioned import PartitionedTable
 from tickertone.sources.tables import read_table
@@ -26,7 +28,10 @@ def land_prices(responses: DataFrame, bronze_path: str) -> BronzeMarket:
     payloads = responses.where(~F.col("body").rlike(_EMPTY_PAYLOAD))
     records = payloads.select("snapshot_id", "fetched_at", file_name.alias("file_name"), "body")
     bronze = BronzeMarket(responses.sparkSession, bronze_path)
-    _land(bronze, records, payloads)
+    if payloads.isEmpty():
+        log.warning("No price response has a payload, so nothing is landed")
+    else:
+        _append_new(bronze, records, responses)
     return bronze
 
 
@@ -41,20 +46,29 @@ def land_headlines(pages: DataFrame, bronze_path: str) -> BronzeNews:
         date_of("fetched_at").alias("ingest_date"),
     )
     bronze = BronzeNews(pages.sparkSession, bronze_path)
-    _land(bronze, records, pages.where(is_downloaded()))
+    if pages.where(is_downloaded()).isEmpty():
+        log.warning("No page was downloaded, so nothing is landed")
+    else:
+        _append_new(bronze, records, pages)
     return bronze
 
 
-def _land(bronze: PartitionedTable, records: DataFrame, fetches: DataFrame) -> None:
-    if fetches.isEmpty():
-        log.warning("Nothing to land in %s", bronze.title)
-        return
+def landed_headlines(bronze: BronzeNews, pages: DataFrame) -> DataFrame:
+    """The records that some pages have in Bronze, which spares parsing the pages again."""
+    page_ids = pages.select("page_id").distinct()
+    return with_keys_of(bronze.current(_dates_of(bronze, pages)), page_ids, ["page_id"])
+
+
+def _append_new(bronze: PartitionedTable, records: DataFrame, fetches: DataFrame) -> None:
     if bronze.holds():
-        dates = bronze.partitions_of(fetches.withColumn("ingest_date", date_of("fetched_at")))
-        records = bronze.missing(records, dates)
+        records = bronze.missing(records, _dates_of(bronze, fetches))
     bronze.append(records.dropDuplicates(list(bronze.keys)))
 
 
+def _dates_of(bronze: PartitionedTable, fetches: DataFrame) -> set[date]:
+    return bronze.partitions_of(fetches.withColumn("ingest_date", date_of("fetched_at")))
+
+
 def bronze_market_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every price response in Bronze as it came, so that Silver can always be rebuilt.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import date_of
 from tickertone.operators.headlines import file_records, record_list
+from tickertone.sources.lake import Lake
 from tickertone.sources.partitioned import PartitionedTable
-from tickertone.sources.scratch import scratch_path
+from tickertone.sources.scratch import store_table
 from tickertone.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,15 +34,13 @@ def compact_news(files: DataFrame, target_path: str) -> CompactedNews:
     The manifest lists every original file, which stays as it is, with its number of records: null
     if it couldn't be read. Raises if the stored records don't add up to the manifest's.
     """
-    spark = files.sparkSession
-    files = files.dropDuplicates(["file_id"]).withColumn("ingest_date", date_of("landed_at"))
-    compacted = CompactedNews(spark, f"{target_path}/records")
-    compacted.replace(file_records(files))
+    files = files.select("file_id", date_of("landed_at").alias("ingest_date"), "body")
+    compacted = CompactedNews(files.sparkSession, f"{target_path}/records")
+    compacted.replace(file_records(files.dropDuplicates(["file_id"])))
 
     manifest_path = f"{target_path}/manifest"
     listing = files.select("file_id", "ingest_date", F.array_size(record_list()).alias("records"))
-    listing.write.parquet(manifest_path, mode="overwrite")
-    manifest = spark.read.schema(listing.schema).parquet(manifest_path)
+    manifest = store_table(listing.distinct(), manifest_path)
     read, unreadable = manifest.agg(
         F.coalesce(F.sum("records"), F.lit(0)), F.count_if(F.col("records").isNull())
     ).first()
@@ -59,4 +58,4 @@ def bronze_news_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every record of ``headline_files`` as stored, with the file that it came from.
     """
     files = read_table(spark, data_dir, "headline_files")
-    return compact_news(files, scratch_path(spark, "compaction")).read()
+    return compact_news(files, Lake.scratch(spark).compacted_news).read()

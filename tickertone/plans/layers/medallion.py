@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.daily import in_gold_order
+from tickertone.operators.headlines import with_time
 from tickertone.operators.sentiment import Scoring
+from tickertone.operators.snapshots import snapshot_quotes
 from tickertone.plans.inputs import default_scoring
-from tickertone.plans.layers.bronze import land_headlines, land_prices
+from tickertone.plans.layers.bronze import land_headlines, land_prices, landed_headlines
 from tickertone.plans.layers.gold import build_gold
-from tickertone.plans.layers.incremental import DEFAULT_CUTOVER
+from tickertone.plans.layers.incremental import DEFAULT_CUTOVER, merge_batch
 from tickertone.plans.layers.silver import build_silver_market, build_silver_news
 from tickertone.sources.lake import (
     BronzeMarket,
@@ -30,7 +32,7 @@ from tickertone.sources.lake import (
     read_gold_csv,
 )
 from tickertone.sources.locations import Location
-from tickertone.sources.scratch import scratch_path
+from tickertone.sources.scratch import cached, scratch_path
 from tickertone.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -47,12 +49,7 @@ class PhaseFailed(RuntimeError):
 def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scoring) -> Gold:
     """Land both feeds and rebuild Silver and Gold. Raises ``PhaseFailed`` at the first failure."""
     spark = responses.sparkSession
-    with _phase("land prices"):
-        land_prices(responses, lake.bronze_market)
-        Location(spark, lake.bronze_market).make_folder()
-    with _phase("land headlines"):
-        land_headlines(pages, lake.bronze_news)
-        Location(spark, lake.bronze_news).make_folder()
+    _land_feeds(lake, responses, pages)
     with _phase("Silver market"):
         build_silver_market(spark, lake.bronze_market, lake.silver_market)
     with _phase("Silver news"):
@@ -61,6 +58,28 @@ def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scori
         return build_gold(spark, lake)
 
 
+def advance_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scoring) -> Gold:
+    """Like ``run_chain``, but revise only the dates of this batch instead of rebuilding all.
+
+    It leaves the same Silver and Gold, at a cost that doesn't grow with the lake's history.
+    """
+    _land_feeds(lake, responses, pages)
+    with _phase("Silver and Gold"):
+        records = landed_headlines(BronzeNews(pages.sparkSession, lake.bronze_news), pages)
+        with cached(snapshot_quotes(responses)) as quotes, cached(with_time(records)) as headlines:
+            return merge_batch(lake, quotes, headlines, scoring)
+
+
+def _land_feeds(lake: Lake, responses: DataFrame, pages: DataFrame) -> None:
+    # A feed without rows leaves an empty folder, which Silver can tell from a mistyped path.
+    with _phase("land prices"):
+        land_prices(responses, lake.bronze_market)
+        Location(responses.sparkSession, lake.bronze_market).make_folder()
+    with _phase("land headlines"):
+        land_headlines(pages, lake.bronze_news)
+        Location(pages.sparkSession, lake.bronze_news).make_folder()
+
+
 @contextmanager
 def _phase(name: str) -> Iterator[None]:
     log.info("Phase '%s' starts", name)

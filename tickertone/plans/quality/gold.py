@@ -7,7 +7,7 @@ from tickertone.operators.joins import look_up
 from tickertone.plans.layers.gold import lake_of_flat_feeds
 from tickertone.sources.lake import Gold
 from tickertone.sources.locations import Location
-from tickertone.sources.scratch import scratch_path, store_table
+from tickertone.sources.scratch import store_table
 
 
 def gold_issues(gold: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def gold_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     Builds Gold from the flat feeds and returns the report that ``check_gold`` writes.
     """
     lake = lake_of_flat_feeds(spark, data_dir)
-    return check_gold(spark, lake.gold, scratch_path(spark, "gold-issues"))
+    return check_gold(spark, lake.gold, lake.gold_issues)

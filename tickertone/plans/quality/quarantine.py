@@ -1,4 +1,7 @@
-"""Set aside each faulty raw file or record with its reason and the id that leads back to it."""
+"""Set aside each faulty raw file or record with its reason and the id that leads back to it.
+
+Where the input tells each row's ``file_path``, as the readers of Bronze do, the findings keep it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,19 +10,22 @@ from tickertone.functions.documents import number, parse_document
 from tickertone.functions.text import is_blank, is_headline_length
 from tickertone.functions.times import date_of, from_iso
 from tickertone.operators.headlines import record_list
+from tickertone.operators.sizing import spread_if_small
 from tickertone.operators.snapshots import (
     RESERVED_PREFIX,
     TIME_FIELD,
     named_fields,
     response_entries,
 )
-from tickertone.sources.scratch import scratch_path, store_table
+from tickertone.sources.lake import Lake
+from tickertone.sources.scratch import store_table
 from tickertone.sources.tables import read_table
 
 
 def price_faults(responses: DataFrame) -> DataFrame:
     """One row per unusable response, and one per faulty entry of the others."""
-    entries = responses.withColumn("entries", response_entries(named_fields("usd", TIME_FIELD)))
+    parsed = response_entries(named_fields("usd", TIME_FIELD))
+    entries = spread_if_small(responses).withColumn("entries", parsed)
     # The whole body is judged before the entries multiply its row.
     body_fault = (
         F.when(F.size("entries") > 0, None)
@@ -28,7 +34,7 @@ def price_faults(responses: DataFrame) -> DataFrame:
         .otherwise("not_object")
     )
     judged = entries.withColumn("body_fault", body_fault).select(
-        "snapshot_id", "fetched_at", "body_fault", F.explode_outer("entries").alias("key", "entry")
+        "*", F.explode_outer("entries").alias("key", "entry")
     )
     price, time = number(F.col("entry.usd")), number(F.col("entry")[TIME_FIELD])
     entry_fault = (
@@ -43,6 +49,7 @@ def price_faults(responses: DataFrame) -> DataFrame:
         F.col("key").alias("entry_key"),
         F.coalesce("body_fault", entry_fault).alias("reason"),
         date_of("fetched_at").alias("ingest_date"),
+        *_origin(responses),
     )
     return findings.where(F.col("reason").isNotNull()).distinct()
 
@@ -55,9 +62,10 @@ def headline_faults(files: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     judged = (
-        files.withColumn("records", record_list())
+        spread_if_small(files)
+        .withColumn("records", record_list())
         .withColumn("body_fault", body_fault)
-        .select("file_id", "body_fault", F.posexplode_outer("records").alias("index", "record"))
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
     )
     record_fault = (
         F.when(F.col("record.title").isNull(), "no_title")
@@ -72,10 +80,15 @@ def headline_faults(files: DataFrame) -> DataFrame:
         F.coalesce("body_fault", record_fault).alias("reason"),
         "record.title",
         "record.scraped_at",
+        *_origin(files),
     )
     return findings.where(F.col("reason").isNotNull()).distinct()
 
 
+def _origin(raw: DataFrame) -> list[str]:
+    return ["file_path"] if "file_path" in raw.columns else []
+
+
 def quarantine_prices(responses: DataFrame, quarantine_path: str) -> DataFrame:
     """Replace the quarantine table of price responses and return its rows."""
     return store_table(price_faults(responses), quarantine_path)
@@ -89,10 +102,10 @@ def quarantine_headlines(files: DataFrame, quarantine_path: str) -> DataFrame:
 def bronze_market_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record why each faulty price response or entry is unusable, to take up with the service."""
     responses = read_table(spark, data_dir, "price_snapshots")
-    return quarantine_prices(responses, scratch_path(spark, "quarantine"))
+    return quarantine_prices(responses, Lake.scratch(spark).quarantine_market)
 
 
 def bronze_news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record why each faulty headline file or record is unusable, to trace the scraper's faults."""
     files = read_table(spark, data_dir, "headline_files")
-    return quarantine_headlines(files, scratch_path(spark, "quarantine"))
+    return quarantine_headlines(files, Lake.scratch(spark).quarantine_news)

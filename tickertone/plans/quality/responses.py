@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.documents import number, value_kind
 from tickertone.functions.times import date_of
 from tickertone.operators.joins import look_up
+from tickertone.operators.sizing import spread_if_small
 from tickertone.operators.snapshots import (
     ALL_FIELDS,
     asset_entries,
@@ -65,27 +66,26 @@ def field_profile(responses: DataFrame) -> DataFrame:
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """Per day and requested asset: how many calls failed, left it out, or gave no price or one."""
     unique = responses.drop("vs_currencies").dropDuplicates(["snapshot_id"])
-    has_price = F.transform_values(
-        response_entries(named_fields("usd")), lambda _, entry: number(entry["usd"]).isNotNull()
-    )
+    requested = F.array_distinct(F.array_compact("requested_ids"))
+    with_price = F.map_filter("answers", lambda _, entry: number(entry["usd"]).isNotNull())
+    answered, priced = F.map_keys("answers"), F.map_keys(with_price)
+    succeeded = F.array_size(answered) > 0
+    ids_by_outcome = {
+        "failed": F.when(succeeded, None).otherwise(requested),
+        "absent": F.when(succeeded, F.array_except(requested, answered)),
+        "unpriced": F.array_intersect(requested, F.array_except(answered, priced)),
+        "priced": F.array_intersect(requested, priced),
+    }
+    outcomes = F.map_from_arrays(F.lit(list(ids_by_outcome)), F.array(*ids_by_outcome.values()))
     requests = (
-        unique.withColumn("has_price", has_price)
-        .withColumn("coin_id", F.explode(F.array_distinct("requested_ids")))
-        .where(F.col("coin_id").isNotNull())
-        .select(
-            date_of("fetched_at").alias("ingest_date"),
-            "coin_id",
-            F.coalesce(F.size("has_price") > 0, F.lit(False)).alias("answered"),
-            F.try_element_at("has_price", "coin_id").alias("priced"),
-        )
+        spread_if_small(unique)
+        .withColumn("answers", response_entries(named_fields("usd")))
+        .select("fetched_at", F.explode_outer(outcomes).alias("outcome", "ids"))
+        .withColumn("coin_id", F.explode("ids"))
     )
-    answered, priced = F.col("answered"), F.col("priced")
-    return requests.groupBy("ingest_date", "coin_id").agg(
+    return requests.groupBy(date_of("fetched_at").alias("ingest_date"), "coin_id").agg(
         F.count("*").alias("request_count"),
-        F.count_if(~answered).alias("failed_count"),
-        F.count_if(answered & priced.isNull()).alias("absent_count"),
-        F.count_if(~priced).alias("unpriced_count"),
-        F.count_if(priced).alias("priced_count"),
+        *[F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in ids_by_outcome],
     )
 
 

@@ -3,6 +3,8 @@
 * ``ingest_date=YYYY-MM-DD/`` folders of JSON lines, as the landing jobs append them;
 * ``YYYY-MM-DD/`` folders with one multi-line JSON file per fetch, named ``<prefix>_HHMMSS.json``;
 * a Parquet table with the text of one such file per row.
+
+A missing location is an error, and an empty one gives no rows.
 """
 
 from functools import reduce
@@ -14,56 +16,56 @@ from tickertone.functions.times import from_iso
 from tickertone.operators.headlines import file_records
 from tickertone.sources.lake import BronzeMarket, BronzeNews
 from tickertone.sources.locations import Location
-from tickertone.sources.partitioned import PartitionedTable
-from tickertone.sources.tables import read_as
+from tickertone.sources.tables import no_rows, read_as
 
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _TIME_IN_PATH = r"^.*/(\d{4}-\d\d-\d\d)/[^/]*_(\d\d)(\d\d)(\d\d)\.json$"
 
 
 def read_price_responses(spark: SparkSession, path: str) -> DataFrame:
-    """All raw price responses at a location: snapshot_id, fetched_at and body."""
-    parts = _file_bodies(spark, path, "price_snapshots", ["snapshot_id", "fetched_at", "body"])
-    return _with_landed(BronzeMarket(spark, path), parts, ["snapshot_id", "fetched_at", "body"])
+    """All raw price responses at a location: snapshot_id, fetched_at, body and file_path."""
+    files = _file_bodies(spark, path, "price_snapshots", "snapshot_id", "fetched_at")
+    landed = BronzeMarket(spark, path).current().withColumn("file_path", F.input_file_name())
+    return files.union(landed.select(*files.columns))
+
+
+def read_headline_files(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed headline files at a location: file_id, landed_at, body and file_path."""
+    return _file_bodies(spark, path, "headline_files", "file_id", "landed_at")
 
 
 def read_headline_records(spark: SparkSession, path: str) -> DataFrame:
     """All raw headline records at a location: source, title and scraped_at."""
-    parts = _file_bodies(spark, path, "headline_files", ["file_id", "landed_at", "body"])
-    records = [file_records(files) for files in parts]
-    return _with_landed(BronzeNews(spark, path), records, ["source", "title", "scraped_at"])
+    fields = "source", "title", "scraped_at"
+    in_files = file_records(read_headline_files(spark, path))
+    return in_files.select(*fields).union(BronzeNews(spark, path).current().select(*fields))
+
 
+def _file_bodies(
+    spark: SparkSession, path: str, table: str, row_id: str, arrival: str
+) -> DataFrame:
+    location = Location(spark, path)
+    location.require("Bronze")
+    schema = f"{row_id} bigint, {arrival} timestamp, body string, file_path string"
+    parts = [no_rows(spark, schema)]
+    is_table = path.rstrip("/").endswith(".parquet")
+    if is_table or location.holds("*.parquet"):
+        rows = read_as(spark, path if is_table else f"{path}/*.parquet", table)
+        parts.append(rows.select(row_id, arrival, "body", "_metadata.file_path"))
+    if location.holds(_DATE_FOLDERS):
+        parts.append(_json_files(spark, path))
+    return reduce(DataFrame.union, parts)
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per JSON file in the date folders of a location: file_id, arrived_at and body.
 
-    The time of arrival is the one in the path, or else the time the file was last modified.
-    """
+def _json_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file arrived at the time in its path, or else when it was last modified."""
     reader = spark.read.option("pathGlobFilter", "*.json")
     files = reader.text(f"{path}/{_DATE_FOLDERS}", wholetext=True)
     file_path = F.col("_metadata.file_path")
     named_time = from_iso(F.regexp_replace(file_path, _TIME_IN_PATH, "$1T$2:$3:$4"))
     return files.select(
-        F.xxhash64(F.substring_index(file_path, "/", -2)).alias("file_id"),
-        F.coalesce(named_time, "_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("body"),
+        F.xxhash64(F.substring_index(file_path, "/", -2)),
+        F.coalesce(named_time, "_metadata.file_modification_time"),
+        "value",
+        file_path,
     )
-
-
-def _file_bodies(
-    spark: SparkSession, path: str, table: str, columns: list[str]
-) -> list[DataFrame]:
-    location = Location(spark, path)
-    location.require("Bronze")
-    parts = []
-    if path.rstrip("/").endswith(".parquet"):
-        parts.append(read_as(spark, path, table).select(*columns))
-    elif location.holds("*.parquet"):
-        parts.append(read_as(spark, f"{path}/*.parquet", table).select(*columns))
-    if location.holds(_DATE_FOLDERS):
-        parts.append(read_json_files(spark, path).toDF(*columns))
-    return parts
-
-
-def _with_landed(landed: PartitionedTable, parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    return reduce(DataFrame.union, [part.select(*columns) for part in (landed.current(), *parts)])

@@ -12,7 +12,7 @@ from tickertone.sources.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Lake:
-    """The locations of all layers."""
+    """The locations of all layers, and of the reports on their quality."""
 
     bronze_market: str
     bronze_news: str
@@ -21,6 +21,10 @@ class Lake:
     gold: str
     gold_csv: str
     chart_series: str
+    compacted_news: str
+    quarantine_market: str
+    quarantine_news: str
+    gold_issues: str
 
     @classmethod
     def under(cls, root: str) -> "Lake":
@@ -33,6 +37,10 @@ class Lake:
             gold=f"{root}/gold/daily_metrics",
             gold_csv=f"{root}/gold/daily_metrics_csv",
             chart_series=f"{root}/gold/chart_series",
+            compacted_news=f"{root}/bronze/news_compacted",
+            quarantine_market=f"{root}/quality/quarantine_market",
+            quarantine_news=f"{root}/quality/quarantine_news",
+            gold_issues=f"{root}/quality/gold_issues",
         )
 
     @classmethod

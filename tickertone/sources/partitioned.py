@@ -11,6 +11,7 @@ from tickertone.operators.joins import without_keys_of
 from tickertone.operators.ranking import first_per_key
 from tickertone.session import default_settings
 from tickertone.sources.locations import Location
+from tickertone.sources.tables import no_rows
 
 # Marker files: Spark's own for a finished write, and two for the progress of a rewrite.
 _SUCCESS, _STAGED, _PUBLISHED = "_SUCCESS", "_STAGED", "_PUBLISHED"
@@ -86,7 +87,7 @@ class PartitionedTable:
         """
         self._complete_interrupted_rewrite()
         if not self.holds(partitions):
-            return self._no_rows()
+            return no_rows(self.spark, self._fields)
         return self._load(f"{self.path}/{self._folders(partitions)}")
 
     def missing(self, rows: DataFrame, partitions: Collection) -> DataFrame:
@@ -163,7 +164,7 @@ class PartitionedTable:
         if (stage / "vacated").exists():
             vacated = self.spark.read.schema(self._fields).parquet((stage / "vacated").path)
             emptied = vacated.select(self.partition).subtract(rows.select(self.partition))
-            nothing = self._no_rows().drop(self.partition)
+            nothing = no_rows(self.spark, self._fields).drop(self.partition)
             for (value,) in emptied.collect():
                 folder = f"{self.path}/{self.partition}={_folder_value(value)}"
                 nothing.write.save(folder, self.format, "overwrite")
@@ -172,9 +173,6 @@ class PartitionedTable:
         placed = rows.withColumn(self.partition, self.partition_value())
         return placed.select(*self._fields.names)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self._fields).limit(0)
-
     def _folders(self, partitions: Collection | None) -> str:
         if partitions is None:
             return f"{self.partition}=*"

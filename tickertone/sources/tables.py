@@ -4,6 +4,7 @@ Delivery is at least once: rows with the same id are copies of one another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "price_quotes": (
@@ -59,6 +60,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimizer so, which drops it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stream_as(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Follow a folder that receives Parquet files with the schema of the raw table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)

@@ -1,4 +1,4 @@
-"""Keep Silver and Gold current as raw rows arrive, by the same merges that batches use."""
+"""Keep the lake current as raw rows arrive, by the same merges that batches use."""
 
 from functools import partial
 
@@ -11,6 +11,7 @@ from tickertone.operators.sentiment import Scoring
 from tickertone.operators.snapshots import snapshot_quotes
 from tickertone.plans.inputs import default_scoring
 from tickertone.plans.layers.incremental import append_news, merge_quotes, refresh_gold
+from tickertone.plans.layers.medallion import advance_chain
 from tickertone.sources.lake import Gold, Lake, SilverMarket, SilverNews
 from tickertone.sources.scratch import cached
 from tickertone.streaming.batches import for_each_batch, replay
@@ -45,6 +46,13 @@ def follow_flat_feeds(
     return for_each_batch(partial(refresh_gold, lake, scoring=scoring), quotes, headlines)
 
 
+def follow_raw_feeds(
+    lake: Lake, scoring: Scoring, responses: DataFrame, pages: DataFrame
+) -> DataStreamWriter:
+    """Land streams of price responses and front pages, and carry each batch on to Gold."""
+    return for_each_batch(partial(advance_chain, lake, scoring=scoring), responses, pages)
+
+
 def stream_silver_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a stream of raw price files into Silver market, corrections included.
 
@@ -75,3 +83,14 @@ def stream_gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     follow = partial(follow_flat_feeds, lake, default_scoring(data_dir))
     replay(spark, data_dir, ["price_quotes", "headlines"], follow)
     return Gold(spark, lake.gold).current()
+
+
+def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain on streams of price responses and front pages, with no rebuild.
+
+    Replays ``price_snapshots`` and ``news_pages`` through ``follow_raw_feeds`` and returns Gold.
+    """
+    lake = Lake.scratch(spark)
+    follow = partial(follow_raw_feeds, lake, default_scoring(data_dir))
+    replay(spark, data_dir, ["price_snapshots", "news_pages"], follow)
+    return Gold(spark, lake.gold).current()
