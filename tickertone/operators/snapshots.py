@@ -44,13 +44,14 @@ def snapshot_quotes(responses: DataFrame) -> DataFrame:
     """Every dollar quote in raw responses, typed like ``quotes.typed_quotes``."""
     entry = F.col("entry")
     quote = F.struct(
-        from_epoch(number(entry[TIME_FIELD], "bigint")).alias("timestamp"),
+        number(entry[TIME_FIELD], "bigint").alias("timestamp"),
         *[number(entry[field]).alias(column) for column, field in VALUE_FIELDS.items()],
     )
     return (
         asset_entries(responses, named_fields(TIME_FIELD, *VALUE_FIELDS.values()))
         .withColumn("quote", computed_once(quote))
         .select("coin_id", "quote.*", "fetched_at", F.col("snapshot_id").alias("fetch_id"))
+        .withColumn("timestamp", from_epoch("timestamp"))
         .where(_is_quote())
     )
 

@@ -6,6 +6,7 @@ matrix whose size the vocabulary limit fixes, and the same titles always give th
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -28,7 +29,9 @@ WORDS_PER_LABEL = 6
 _MIN_TITLES = 5
 _MIN_SHARE, _MAX_SHARE = 0.002, 0.05
 
-_THEME_WORDS = "term string, topic_id int, topic_words string, loading double"
+_THEME_WORDS = pa.schema(
+    {"term": "string", "topic_id": "int32", "topic_words": "string", "loading": "double"}
+)
 
 
 def discover_themes(
@@ -42,7 +45,7 @@ def discover_themes(
     term_sets = materialise(titles.select("terms").distinct())
     vocabulary = _telling_words(term_sets, lexicon)
     if len(vocabulary) < 2:
-        return spark.createDataFrame([], _THEME_WORDS)
+        return spark.createDataFrame(_THEME_WORDS.empty_table())
     loadings = _theme_loadings(_cooccurrences(term_sets, vocabulary), theme_count)
     strength, theme_of = loadings.max(axis=1), loadings.argmax(axis=1)
     strongest_first = np.argsort(-strength.round(9), stable=True)[: np.sum(strength > 0)]
@@ -51,8 +54,9 @@ def discover_themes(
     rows = []
     for number, members in enumerate(themes, start=1):
         label = ", ".join(vocabulary[word] for word in members[:WORDS_PER_LABEL])
-        rows += [(vocabulary[word], number, label, float(strength[word])) for word in members]
-    return spark.createDataFrame(rows, _THEME_WORDS)
+        theme = {"topic_id": number, "topic_words": label}
+        rows += [{**theme, "term": vocabulary[word], "loading": strength[word]} for word in members]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _THEME_WORDS))
 
 
 def _telling_words(term_sets: DataFrame, lexicon: DataFrame) -> list[str]:
@@ -110,21 +114,27 @@ def theme_metrics(news: DataFrame, lexicon: DataFrame, theme_count: int | None =
     themes = discover_themes(titles, lexicon, theme_count)
 
     title = ["calc_date", "title", "news_count", "sentiment_score"]
-    theme = F.struct(F.coalesce("topic_id", F.lit(0)).alias("topic_id"), "topic_words")
-    assigned = (
+    # The small term decides between equal loadings, in favour of the larger theme.
+    fit = F.sum("loading") - F.col("topic_id") * 1e-12
+    sentiment_index, news_count = counted_news_measures()
+    days = (
         titles.repartition("calc_date", "title")
         .withColumn("term", F.explode_outer("terms"))
         .join(F.broadcast(themes), "term", "left")
-        .groupBy(*title, "topic_id", "topic_words")
-        .agg(F.coalesce(F.sum("loading"), F.lit(0.0)).alias("loading"))
+        .fillna({"topic_id": 0, "loading": 0.0})
+        .groupBy(*title, "topic_id")
+        .agg(fit.alias("fit"))
         .groupBy(*title)
-        .agg(F.max_by(theme, F.struct("loading", "topic_id")).alias("theme"))
+        .agg(F.max_by("topic_id", "fit").alias("topic_id"))
+        .groupBy("topic_id", "calc_date")
+        .agg(news_count, sentiment_index)
+    )
+    labels = themes.select("topic_id", "topic_words").distinct()
+    return days.join(F.broadcast(labels), "topic_id", "left").select(
+        "topic_id", "topic_words", "calc_date", "news_count", "sentiment_index"
     )
-    sentiment_index, news_count = counted_news_measures()
-    days = assigned.groupBy("theme.topic_id", "theme.topic_words", "calc_date")
-    return days.agg(news_count, sentiment_index)
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``theme_metrics`` of ``headlines``."""
+    """Find what the news are about, and split each day's count and sentiment by those themes."""
     return theme_metrics(read_news(spark, data_dir), read_table(spark, data_dir, "lexicon"))
