@@ -112,6 +112,12 @@ def test_tone_model_is_accurate_on_later_rows_and_can_be_loaded(spark, data_dir,
     assert_same_rows(rescored.select(*tested.columns), rows)
 
 
+def test_without_earlier_verdicts_every_title_is_neutral(spark, odd_dir):
+    tested = headline_tone_classifier(spark, odd_dir, test_start=date(2000, 1, 1))
+    expected = [(row["label_id"], row["label"], 0, 0.0) for row in usable_verdicts(odd_dir)]
+    assert_same_rows(tested, expected)
+
+
 def test_tone_model_trains_on_one_wordless_verdict(spark):
     model = train_tone_model(frame(spark, "title string, label int", [("17:30", -1)]))
     titles = frame(spark, "title string", [("Never seen before",), (None,)])

@@ -28,7 +28,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = Versions(spark, str(tmp_path / "versions"))
+    table = Versions(spark, str(tmp_path / "100% of versions"))
     table.replace(rows(*STORED))
     return table
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,7 @@ from tickertone.plans.news.sql import MENTIONS, MODIFIED_SCORES
 from tickertone.plans.quality.prices import change_disagreements
 from tickertone.session import default_settings
 from tickertone.sources.scratch import materialise, scratch_path
+from tickertone.streaming.batches import for_each_batch, replay
 
 # Shrinks the sizes at which Spark splits a partition, so that small inputs behave like large ones.
 IN_MINIATURE = {
@@ -124,6 +126,16 @@ def test_the_number_of_files_follows_the_size_of_a_date(spark, hot_quotes, lake)
     assert len(data_files(f"{silver.path}/calc_date={date(2024, 2, 1)}")) <= 2
 
 
+def test_micro_batches_can_split_hot_keys_too(spark, odd_dir):
+    adaptive = []
+
+    def note_setting(batch):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    replay(spark, odd_dir, ["headlines"], partial(for_each_batch, note_setting))
+    assert adaptive == ["true"] * 3
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -6,7 +6,7 @@ the neighbours that one misses. Blocks have a fixed size however the vectors clu
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, groupby
 from operator import attrgetter
@@ -61,7 +61,7 @@ def _orders_needed(block_count: int) -> int:
     return min(math.ceil(2.5 * 1.5 ** math.log2(block_count)), _MAX_ORDERS)
 
 
-def _unit_rows(dimensions, values) -> tuple[np.ndarray, np.ndarray]:
+def _unit_rows(dimensions: Sequence, values: Sequence) -> tuple[np.ndarray, np.ndarray]:
     """The dimensions that some sparse vectors use, and the vectors as unit rows over those."""
     used, columns = np.unique(np.concatenate(dimensions), return_inverse=True)
     rows = np.repeat(np.arange(len(values)), [len(vector) for vector in values])
@@ -74,12 +74,10 @@ def _with_codes(batches: Iterator[pd.DataFrame], order_count: int) -> Iterator[p
     for batch in batches:
         used, matrix = _unit_rows(list(batch["dimensions"]), list(batch["values"]))
         # Seeding by dimension gives every task the same hyperplanes.
-        normals = [
-            np.random.default_rng(int(dimension) % 2**32).normal(size=order_count * _HYPERPLANES)
-            for dimension in used
-        ]
-        sides = (matrix @ np.array(normals) > 0).reshape(len(batch), order_count, _HYPERPLANES)
-        yield batch.assign(codes=list(sides @ (1 << np.arange(_HYPERPLANES))))
+        generators = [np.random.default_rng(int(dimension) % 2**32) for dimension in used]
+        normals = np.stack([rng.normal(size=(order_count, _HYPERPLANES)) for rng in generators], 1)
+        codes = [(matrix @ planes > 0) @ (1 << np.arange(_HYPERPLANES)) for planes in normals]
+        yield batch.assign(codes=list(np.stack(codes, 1)))
 
 
 def _search_blocks(

@@ -24,6 +24,8 @@ def register_silver(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFra
 
 def build_gold(spark: SparkSession, lake: Lake) -> Gold:
     """Replace Gold and its CSV copy. If Silver is missing, this fails before touching either."""
+    SilverMarket(spark, lake.silver_market).recover()
+    SilverNews(spark, lake.silver_news).recover()
     gold = Gold(spark, lake.gold)
     with cached(gold_rows(*register_silver(spark, lake))) as rows:
         gold.replace(rows)

@@ -87,6 +87,7 @@ def _phase(name: str) -> Iterator[None]:
         yield
     except Exception as error:
         raise PhaseFailed(name, error) from error
+    log.info("Phase '%s' is done", name)
 
 
 def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -120,7 +121,8 @@ def medallion_restart(
     """A recovery drill: stop the chain in mid-run, start it again and count what the lake holds.
 
     The first run loads what arrived before ``cutover``. The second gets all rows but no lexicon,
-    so it stops after Silver market. The third is a plain rerun.
+    so it stops after Silver market, and must leave the earlier Gold in place. The third is a plain
+    rerun.
     """
     lake, scoring = Lake.scratch(spark), default_scoring(data_dir)
     feeds = read_tables(spark, data_dir, "price_snapshots", "news_pages")
@@ -131,5 +133,6 @@ def medallion_restart(
         if failure.phase != "Silver news":
             raise
         log.warning("The drill stopped the chain: %s", failure)
+    Gold(spark, lake.gold).require()
     run_chain(lake, *feeds, scoring)
     return lake_inventory(spark, lake)

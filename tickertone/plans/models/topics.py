@@ -2,7 +2,8 @@
 
 A headline has too few words to fit a topic mixture to. The words themselves are clustered instead,
 spectrally, by how often they share a title. That takes one distributed pass for a co-occurrence
-matrix whose size the vocabulary limit fixes, and the same titles always give the same themes.
+matrix whose size the vocabulary limit fixes, and the same titles always give the same themes. The
+same limit bounds the themes' words, which are broadcast to assign every title.
 """
 
 import numpy as np

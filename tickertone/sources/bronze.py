@@ -16,7 +16,7 @@ from tickertone.functions.times import from_iso
 from tickertone.operators.headlines import file_records
 from tickertone.sources.lake import BronzeMarket, BronzeNews
 from tickertone.sources.locations import Location
-from tickertone.sources.tables import no_rows, read_as
+from tickertone.sources.tables import SCHEMAS, no_rows
 
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _TIME_IN_PATH = r"^.*/(\d{4}-\d\d-\d\d)/[^/]*_(\d\d)(\d\d)(\d\d)\.json$"
@@ -48,19 +48,17 @@ def _file_bodies(
     location.require("Bronze")
     schema = f"{row_id} bigint, {arrival} timestamp, body string, file_path string"
     parts = [no_rows(spark, schema)]
-    is_table = path.rstrip("/").endswith(".parquet")
-    if is_table or location.holds("*.parquet"):
-        rows = read_as(spark, path if is_table else f"{path}/*.parquet", table)
+    if tables := [path] if path.rstrip("/").endswith(".parquet") else location.find("*.parquet"):
+        rows = spark.read.schema(SCHEMAS[table]).parquet(*tables)
         parts.append(rows.select(row_id, arrival, "body", "_metadata.file_path"))
-    if location.holds(_DATE_FOLDERS):
-        parts.append(_json_files(spark, path))
+    if folders := location.find(_DATE_FOLDERS):
+        parts.append(_json_files(spark, folders))
     return reduce(DataFrame.union, parts)
 
 
-def _json_files(spark: SparkSession, path: str) -> DataFrame:
+def _json_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """A file arrived at the time in its path, or else when it was last modified."""
-    reader = spark.read.option("pathGlobFilter", "*.json")
-    files = reader.text(f"{path}/{_DATE_FOLDERS}", wholetext=True)
+    files = spark.read.text(folders, wholetext=True, pathGlobFilter="*.json")
     file_path = F.col("_metadata.file_path")
     named_time = from_iso(F.regexp_replace(file_path, _TIME_IN_PATH, "$1T$2:$3:$4"))
     return files.select(

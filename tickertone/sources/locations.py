@@ -1,7 +1,7 @@
 """Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -31,8 +31,11 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches a glob pattern."""
-        matches = self._files.globStatus(self._hadoop.fs.Path(f"{self.path}/{pattern}"))
-        return matches is not None and len(matches) > 0
+        return len(self._glob(pattern)) > 0
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern. Given the pattern itself, Spark logs an error."""
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
 
     def children(self) -> list["Location"]:
         """What lies directly in this folder; nothing if it doesn't exist."""
@@ -70,6 +73,9 @@ class Location:
         yield
         self._files.delete(marker._handle, False)
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._hadoop.fs.Path(f"{self.path}/{pattern}")) or []
+
     def _new_folder(self, prefix: str) -> "Location":
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()

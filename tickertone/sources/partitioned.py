@@ -77,7 +77,7 @@ class PartitionedTable:
         A table that another tool wrote without partition folders can be read too.
         """
         self.require()
-        rows = self._load(self.path)
+        rows = self._load([self.path])
         return rows if self.holds() else self._conformed(rows)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
@@ -85,10 +85,9 @@ class PartitionedTable:
 
         Only the folders of ``partitions`` are listed, so a batch doesn't pay for all of history.
         """
-        self._complete_interrupted_rewrite()
-        if not self.holds(partitions):
-            return no_rows(self.spark, self._fields)
-        return self._load(f"{self.path}/{self._folders(partitions)}")
+        self.recover()
+        folders = self._location.find(self._folders(partitions))
+        return self._load(folders) if folders else no_rows(self.spark, self._fields)
 
     def missing(self, rows: DataFrame, partitions: Collection) -> DataFrame:
         """Those of some rows, all within ``partitions``, whose keys aren't stored yet."""
@@ -152,7 +151,8 @@ class PartitionedTable:
             with stage.marked(_STAGED):
                 self._publish(stage)
 
-    def _complete_interrupted_rewrite(self) -> None:
+    def recover(self) -> None:
+        """Publish the staged rows of a rewrite whose writer died, if there is one."""
         for stage in (self._location / "_rewrites").children():
             if (stage / _STAGED).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
@@ -178,12 +178,12 @@ class PartitionedTable:
             return f"{self.partition}=*"
         return f"{self.partition}={{{','.join(sorted(map(_folder_value, partitions)))}}}"
 
-    def _load(self, path: str) -> DataFrame:
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._fields).options(basePath=self.path, **self.options)
         cores = self.spark.sparkContext.defaultParallelism
         one_wave = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, one_wave):
-            return reader.load(path, self.format).select(*self._fields.names)
+            return reader.load(folders, self.format).select(*self._fields.names)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
         # Rebalancing merges small partitions into one task and splits large ones over many, so
