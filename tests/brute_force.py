@@ -101,6 +101,20 @@ def headline_register(data_dir):
     return [(title, *min(shown), max(shown)[0]) for title, shown in showings.items()]
 
 
+def price_alerts(quotes):
+    """The alerts of ``(coin_id, time, price)`` in order of arrival."""
+    raised, latest, anchors = [], {}, {}
+    for coin_id, time, price in quotes:
+        if coin_id not in latest or time > latest[coin_id]:
+            latest[coin_id] = time
+            history = anchors.setdefault(coin_id, [price])
+            if (ratio := price / history[-1]) >= 1.1 or ratio <= 0.9:
+                direction = "up" if ratio > 1 else "down"
+                raised.append((coin_id, len(history), time, direction, price, history[-1]))
+                history.append(price)
+    return raised
+
+
 def lowest_reachable(nodes, edges):
     """Each node with the lowest node of its connected component."""
     parent = {node: node for node in nodes}

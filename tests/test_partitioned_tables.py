@@ -54,6 +54,7 @@ def test_only_the_partitions_asked_for_are_listed(table):
     chosen = table.current({TUESDAY, None, date(2030, 1, 1)})
     assert_same_rows(chosen, STORED[2:])
     assert len(chosen.inputFiles()) == 2
+    assert table.current(set()).isEmpty()
 
 
 def test_upsert_keeps_the_best_row_and_leaves_other_partitions(table, rows):

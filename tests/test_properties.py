@@ -7,9 +7,11 @@ from statistics import fmean, median
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame
+from tests.brute_force import price_alerts
+from tests.support import assert_same_rows, frame, rows_of
 from tickertone.operators.asof import with_quote_after, with_quote_before
 from tickertone.operators.headlines import file_records
+from tickertone.operators.moves import price_moves
 from tickertone.operators.snapshots import snapshot_quotes
 from tickertone.plans.quality.prices import spikes
 from tickertone.plans.signals.events import with_trailing_news
@@ -24,6 +26,7 @@ few_tables = settings(
 )
 
 QUOTES = "coin_id string, timestamp timestamp, price_usd double"
+ANCHORS = "coin_id string, alert_no int, timestamp timestamp, anchor_price double"
 EPOCH = datetime.fromtimestamp(0, UTC)
 
 # Multiples of three hours around the epoch, give or take a second, land on the edge of every span.
@@ -123,6 +126,31 @@ def test_spikes_see_neighbours_across_days(spark, quotes, reach):
     assert_same_rows(spikes(frame(spark, QUOTES, quotes), reach, min_neighbours=2), expected)
 
 
+@few_tables
+@given(st.randoms(use_true_random=True), st.sampled_from([0.002, 0.02]), st.integers(0, 3_000))
+def test_price_moves_equal_one_walk_over_all_quotes(spark, chance, swing, split):
+    quotes, price = [], 100.0
+    for number in range(3_000):
+        price = round(price * chance.uniform(1 - swing, 1 + swing), 1)
+        fetched_at = EPOCH + timedelta(minutes=number // 2 * 6)
+        delay = chance.choices([0, 3, -3, 600, -600], [500, 50, 500, 20, 1])[0]
+        spike = chance.choices([1, 1.1, 0.5], [500, 1, 1])[0]
+        time = fetched_at - timedelta(minutes=delay)
+        quotes.append(("a", time, price * spike, fetched_at, number))
+
+    alerts, anchors = [], []
+    for batch in (quotes[:split], quotes[split:]):
+        moves = price_moves(
+            frame(spark, f"{QUOTES}, fetched_at timestamp, fetch_id bigint", batch),
+            frame(spark, ANCHORS, anchors),
+            0.1,
+        )
+        rows = rows_of(moves)
+        alerts += [row for row in rows if row[3]]
+        anchors = [(*row[:3], row[5]) for row in rows if not row[3]]
+    assert_same_rows(alerts, price_alerts(quote[:3] for quote in quotes))
+
+
 @few_tables
 @given(st.dictionaries(st.integers(-9, 9) | st.integers(-2000, 2000), st.floats(1, 9), min_size=30))
 def test_trends_neither_overflow_nor_forget(spark, values):

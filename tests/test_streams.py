@@ -6,7 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import headline_register
+from tests.brute_force import headline_register, price_alerts
 from tests.support import arrow_table, assert_same_rows, crashing, records_of, rows_of, run_sql
 from tickertone.plans.layers.medallion import medallion_end_to_end
 from tickertone.plans.layers.sql import GOLD_ROWS, LANDED_RESPONSES, SILVER_HEADLINES, SILVER_QUOTES
@@ -68,15 +68,7 @@ def assert_holds(table, expected):
 def expected_alerts(data_dir):
     fetches = f"""WITH {FETCHES} SELECT coin_id, timestamp, price_usd FROM fetches
                   WHERE timestamp IS NOT NULL AND price_usd > 0 ORDER BY fetched_at, fetch_id"""
-    raised, latest, anchors = [], {}, {}
-    for coin_id, time, price in rows_of(run_sql(data_dir, fetches)):
-        if coin_id not in latest or time > latest[coin_id]:
-            latest[coin_id] = time
-            history = anchors.setdefault(coin_id, [price])
-            if (ratio := price / history[-1]) >= 1.1 or ratio <= 0.9:
-                direction = "up" if ratio > 1 else "down"
-                raised.append((coin_id, len(history), time, direction, price, history[-1]))
-                history.append(price)
+    raised = price_alerts(rows_of(run_sql(data_dir, fetches)))
     assert raised
     return raised
 

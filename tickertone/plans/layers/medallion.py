@@ -61,7 +61,7 @@ def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scori
 def advance_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scoring) -> Gold:
     """Like ``run_chain``, but revise only the dates of this batch instead of rebuilding all.
 
-    It leaves the same Silver and Gold, at a cost that doesn't grow with the lake's history.
+    It leaves the same Gold, and reads nothing of the dates that the batch doesn't touch.
     """
     _land_feeds(lake, responses, pages)
     with _phase("Silver and Gold"):

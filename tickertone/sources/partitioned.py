@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Collection, Sequence
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from tickertone.operators.joins import without_keys_of
 from tickertone.operators.ranking import first_per_key
 from tickertone.session import default_settings
 from tickertone.sources.locations import Location
+from tickertone.sources.scratch import store_table
 from tickertone.sources.tables import no_rows
 
 # Marker files: Spark's own for a finished write, and two for the progress of a rewrite.
 _SUCCESS, _STAGED, _PUBLISHED = "_SUCCESS", "_STAGED", "_PUBLISHED"
 
+# The folder of a table in which rewrites are staged. Readers skip names that start like this.
+_REWRITES = "_rewrites"
+
 # What Spark names the folder of the null partition after.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -129,31 +134,29 @@ class PartitionedTable:
         touched = self.partitions_of(self._conformed(outdated).unionByName(rows))
         if touched:
             kept = without_keys_of(self.current(touched), outdated, self.keys)
-            self.rewrite(touched, kept.unionByName(rows), vacating=outdated)
+            self.rewrite(touched, kept.unionByName(rows))
 
-    def rewrite(
-        self, partitions: Collection | None, rows: DataFrame, vacating: DataFrame | None = None
-    ) -> None:
+    def rewrite(self, partitions: Collection | None, rows: DataFrame) -> None:
         """Replace some partitions, or all, by rows that derive from this same table.
 
         Spark drops each old partition before it moves the new one in, and a crash in between would
         lose it. So the rows are staged inside the table first, where the next writer finds and
-        publishes them. Partitions of ``vacating`` that get no rows are left empty.
+        publishes them. A stored partition that gets no rows is left empty.
         """
-        if not self.holds(partitions):
+        replaced = {basename(path) for path in self._location.find(self._folders(partitions))}
+        if not replaced:
             self.replace_partitions(rows)
             return
-        with (self._location / "_rewrites").working_folder("rewrite") as stage:
-            self._conformed(rows).write.parquet((stage / "rows").path)
-            if vacating is not None:
-                vacated = self._conformed(vacating).select(self.partition).distinct()
-                vacated.write.parquet((stage / "vacated").path)
+        with (self._location / _REWRITES).working_folder("rewrite") as stage:
+            staged = store_table(self._conformed(rows), (stage / "rows").path)
+            for folder in replaced - set(map(self._folder, self.partitions_of(staged))):
+                (stage / "emptied" / folder).touch()
             with stage.marked(_STAGED):
                 self._publish(stage)
 
     def recover(self) -> None:
         """Publish the staged rows of a rewrite whose writer died, if there is one."""
-        for stage in (self._location / "_rewrites").children():
+        for stage in (self._location / _REWRITES).children():
             if (stage / _STAGED).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
                 (stage / _PUBLISHED).touch()
@@ -161,22 +164,22 @@ class PartitionedTable:
     def _publish(self, stage: Location) -> None:
         rows = self.spark.read.schema(self._fields).parquet((stage / "rows").path)
         self.replace_partitions(rows)
-        if (stage / "vacated").exists():
-            vacated = self.spark.read.schema(self._fields).parquet((stage / "vacated").path)
-            emptied = vacated.select(self.partition).subtract(rows.select(self.partition))
-            nothing = no_rows(self.spark, self._fields).drop(self.partition)
-            for (value,) in emptied.collect():
-                folder = f"{self.path}/{self.partition}={_folder_value(value)}"
-                nothing.write.save(folder, self.format, "overwrite")
+        for marker in (stage / "emptied").children():
+            nothing = rows.drop(self.partition).limit(0)
+            nothing.write.save(f"{self.path}/{basename(marker.path)}", self.format, "overwrite")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self.partition, self.partition_value())
         return placed.select(*self._fields.names)
 
+    def _folder(self, value: object) -> str:
+        return f"{self.partition}={_NULL_VALUE if value is None else value}"
+
     def _folders(self, partitions: Collection | None) -> str:
+        """The glob pattern for the folders of some partitions, or of all."""
         if partitions is None:
-            return f"{self.partition}=*"
-        return f"{self.partition}={{{','.join(sorted(map(_folder_value, partitions)))}}}"
+            return self._folder("*")
+        return "{" + ",".join(map(self._folder, partitions)) + "}"
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._fields).options(basePath=self.path, **self.options)
@@ -214,7 +217,3 @@ class PerAssetTable(PartitionedTable):
 
     def _shard_of(self, coin_id: Column) -> Column:
         return F.pmod(F.xxhash64(coin_id), F.lit(self.shard_count)).cast("int")
-
-
-def _folder_value(partition: object) -> str:
-    return _NULL_VALUE if partition is None else str(partition)

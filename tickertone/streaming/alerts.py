@@ -1,36 +1,19 @@
-"""Raise an alert whenever an asset's price has moved far enough since its last alert.
+"""Raise an alert whenever an asset's price has moved far enough since its last alert."""
 
-Each alert depends on the one before, so an asset's quotes have to be walked in order. Only the
-first arrival of each second can matter, and the batch is cut down to those before it is partitioned
-by asset. The walk then streams through Spark's external sort and keeps three numbers per asset.
-"""
-
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.functions.times import date_of
 from tickertone.operators.joins import with_keys_of
-from tickertone.operators.quotes import QUOTE_KEY
-from tickertone.operators.ranking import first_per_key
+from tickertone.operators.moves import price_moves
 from tickertone.sources.partitioned import PartitionedTable, PerAssetTable
 from tickertone.sources.scratch import cached, scratch_path
 from tickertone.streaming.batches import for_each_batch, replay
 from tickertone.streaming.quotes import usable_quotes
 
-_ARRIVAL_ORDER = ("fetched_at", "fetch_id")
-_STEPS = (
-    "coin_id string, alert_no int, timestamp bigint, direction string, price_usd double, "
-    "anchor_price double"
-)
-_STEPS_PER_BATCH = 10_000
-
 
 class Alerts(PartitionedTable):
     """Every alert that has been raised."""
@@ -65,9 +48,8 @@ def follow_price_moves(
     """
 
     def advance(batch: DataFrame) -> None:
-        arrived = first_per_key(usable_quotes(batch), QUOTE_KEY, _ARRIVAL_ORDER)
         standing = with_keys_of(anchors.current(), batch.select("coin_id").distinct(), anchors.keys)
-        with cached(_walked(standing, arrived, move)) as steps:
+        with cached(price_moves(usable_quotes(batch), standing, move)) as steps:
             raised = steps.where(F.col("direction").isNotNull())
             if dates := alerts.partitions_of(raised):
                 alerts.append(alerts.missing(raised, dates))
@@ -76,41 +58,6 @@ def follow_price_moves(
     return for_each_batch(advance, quotes)
 
 
-def _walked(standing: DataFrame, arrived: DataFrame, move: float) -> DataFrame:
-    """Each asset's new alerts, followed by one row without a direction for its new standing."""
-    # A stored anchor has no arrival, so it sorts first and acts as the first accepted quote.
-    series = arrived.withColumn("alert_no", F.lit(0)).unionByName(
-        standing.withColumnRenamed("anchor_price", "price_usd"), allowMissingColumns=True
-    )
-
-    def walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        for steps in batched(_walk(rows, move), _STEPS_PER_BATCH):
-            yield pd.DataFrame(list(steps))
-
-    return (
-        series.repartition("coin_id")
-        .sortWithinPartitions("coin_id", *_ARRIVAL_ORDER)
-        .select("coin_id", "alert_no", F.unix_seconds("timestamp").alias("second"), "price_usd")
-        .mapInPandas(walk_partition, _STEPS)
-        .withColumn("timestamp", F.timestamp_seconds("timestamp"))
-    )
-
-
-def _walk(rows: Iterable[tuple], move: float) -> Iterator[tuple]:
-    for coin_id, quotes in groupby(rows, itemgetter(0)):
-        _, alert_no, latest, anchor = next(quotes)
-        for _, _, second, price in quotes:
-            if second <= latest:
-                continue
-            latest = second
-            if not 1 - move < price / anchor < 1 + move:
-                alert_no += 1
-                yield coin_id, alert_no, second, "up" if price > anchor else "down", price, anchor
-                anchor = price
-        yield coin_id, alert_no, latest, None, None, anchor
-
-
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on a stream of quotes each time an asset is ten percent off its last alert's price.
 
