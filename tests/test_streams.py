@@ -7,10 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import headline_register, price_alerts
-from tests.support import arrow_table, assert_same_rows, crashing, records_of, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    crashing,
+    headline,
+    records_of,
+    rows_of,
+    run_sql,
+    write_files,
+)
 from tickertone.plans.layers.medallion import medallion_end_to_end
 from tickertone.plans.layers.sql import GOLD_ROWS, LANDED_RESPONSES, SILVER_HEADLINES, SILVER_QUOTES
 from tickertone.plans.sql import FETCHES, RECORDS, parsed_time
+from tickertone.sources.bronze import stream_headline_files, stream_price_files
 from tickertone.sources.lake import BronzeMarket, Gold, SilverMarket, SilverNews
 from tickertone.sources.tables import read_table, stream_as
 from tickertone.streaming import alerts, headlines, layers, quotes
@@ -145,6 +155,20 @@ def test_alerts_are_raised_once_when_the_anchors_fail_to_follow(odd_dir, new, en
     assert_same_rows(raised.read().drop("alert_date"), expected_alerts(odd_dir))
 
 
+def test_json_files_in_date_folders_can_be_followed(spark, lake, new, scoring, tmp_path):
+    market, news = new(SilverMarket), new(SilverNews)
+    for day, price, title in (("2024-01-02", 2, "good"), ("2024-01-01", 1, "bad")):
+        response = {"alpha": {"usd": price, "last_updated_at": 60}}
+        write_files(lake.bronze_market, {f"{day}/market_data_120000.json": response})
+        write_files(lake.bronze_news, {f"{day}/headlines_120000.json": [headline(title, None)]})
+        prices = layers.follow_price_files(market, stream_price_files(spark, lake.bronze_market))
+        catch_up(prices, str(tmp_path / "prices"))
+        files = stream_headline_files(spark, lake.bronze_news)
+        catch_up(layers.follow_headline_files(news, scoring, files), str(tmp_path / "headlines"))
+    assert_same_rows(market.read().select("coin_id", "price_usd"), [("alpha", 2.0)])
+    assert_same_rows(news.read().select("sentiment_score"), [(0.75,), (-0.75,)])
+
+
 def test_replayed_alerts(spark, sample_dir):
     assert_same_rows(alerts.stream_price_alerts(spark, sample_dir), expected_alerts(sample_dir))
 

@@ -1,10 +1,15 @@
 """How the feeds are delivered: repeats, conflicting versions, outages and delays."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.stats import varies
 from tickertone.functions.times import DAY, date_of
 from tickertone.operators.headlines import NEWS_KEY, with_time
+from tickertone.operators.joins import with_keys_of
 from tickertone.operators.quotes import (
     QUOTE_KEY,
     QUOTE_VALUES,
@@ -12,6 +17,7 @@ from tickertone.operators.quotes import (
     timed_quotes,
     typed_quotes,
 )
+from tickertone.sources.scratch import materialise
 from tickertone.sources.tables import read_table, read_tables
 
 # Quantile summaries err by about one part in this many of an asset's ages.
@@ -62,8 +68,16 @@ def row_accounts(feed: DataFrame, row_id: str, arrival: str, key: tuple[str, ...
 
 
 def conflicting_versions(quotes: DataFrame) -> DataFrame:
-    """The quotes whose fetches disagree, with the price that deduplication keeps."""
-    versions = quotes.groupBy(*QUOTE_KEY, *QUOTE_VALUES).agg(
+    """The quotes whose fetches disagree, with the price that deduplication keeps.
+
+    One plain aggregate finds the few such quotes, and only their fetches are counted by version.
+    """
+    differs = [
+        varies(value) | F.count(value).between(1, F.count("*") - 1) for value in QUOTE_VALUES
+    ]
+    verdicts = quotes.groupBy(*QUOTE_KEY).agg(reduce(or_, differs).alias("disputed"))
+    disputed = with_keys_of(quotes, materialise(verdicts.where("disputed")), QUOTE_KEY)
+    versions = disputed.groupBy(*QUOTE_KEY, *QUOTE_VALUES).agg(
         F.count_distinct("fetch_id").alias("fetch_count"),
         F.max(F.struct("fetched_at", "fetch_id")).alias("last_fetch"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import DAY, HOUR, date_of
 from tickertone.operators.asof import with_quote_before
 from tickertone.plans.inputs import read_priced_quotes
+from tickertone.sources.scratch import materialise
 
 
 def spikes(
@@ -62,9 +63,10 @@ def change_disagreements(
     The base is the latest quote between a day and a day plus ``slack`` seconds earlier. The two
     disagree if they differ by more than ``tolerance`` percentage points.
     """
-    probes = quotes.select("coin_id", "timestamp", "price_usd", "change_24h")
+    # The quotes are both sides of the lookup, and would otherwise be deduplicated twice.
+    quotes = materialise(quotes.select("coin_id", "timestamp", "price_usd", "change_24h"))
     computed = 100 * (F.col("price_usd") / F.col("quoted_price") - 1)
-    return with_quote_before(probes, quotes, DAY, DAY + slack).select(
+    return with_quote_before(quotes, quotes, DAY, DAY + slack).select(
         "coin_id",
         "timestamp",
         F.col("change_24h").alias("reported_change"),

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import DAY, HOUR, MICROS_PER_SECOND, at_most_after, slot_start
+from tickertone.functions.times import DAY, HOUR, MICROS_PER_SECOND, at_most_after
 from tickertone.operators.asof import with_quote_before
 from tickertone.operators.daily import NO_NEWS, counted_news_measures
 from tickertone.operators.headlines import timed_headlines, titles_per_day
 from tickertone.operators.joins import join_by_date, look_up
 from tickertone.operators.mentions import mentioned_assets
-from tickertone.operators.quotes import QUOTE_KEY, daily_prices
+from tickertone.operators.quotes import daily_prices
 from tickertone.operators.sentiment import with_sentiment
 from tickertone.plans.inputs import read_news, read_priced_quotes, read_scored_news
 from tickertone.sources.scratch import materialise
@@ -46,28 +46,31 @@ def price_reactions(
     """
     titles = headlines.groupBy("title").agg(F.min("timestamp").alias("first_seen"))
     mentions = materialise(mentioned_assets(with_sentiment(titles, lexicon), assets))
-    mentions = mentions.withColumn("timestamp", slot_start("first_seen", 1))
-    prices = mentions.select(*QUOTE_KEY).distinct()
-    for moment, delay in (("before", 0), ("after", horizon)):
-        prices = with_quote_before(prices, quotes, -delay, max_age - delay).withColumnsRenamed(
-            {"quoted_at": f"time_{moment}", "quoted_price": f"price_{moment}"}
-        )
-
-    def fresh_price(moment: str, delay: int) -> Column:
+    mentions = mentions.withColumn("second", F.unix_seconds("first_seen"))
+    # Both moments are probed on one timeline, so that the quotes are sorted only once.
+    delays = {"before": 0, "after": horizon}
+    moments = F.explode(F.map_from_arrays(F.lit(list(delays)), F.lit(list(delays.values()))))
+    probes = (
+        mentions.select("second", "coin_id")
+        .distinct()
+        .select("*", moments.alias("moment", "delay"))
+        .withColumn("timestamp", F.timestamp_seconds(F.col("second") + F.col("delay")))
+    )
+    answers = [
+        F.max(F.when(F.col("moment") == moment, F.col(answer))).alias(f"{answer}_{moment}")
+        for moment in delays
+        for answer in ("quoted_at", "quoted_price")
+    ]
+    prices = with_quote_before(probes, quotes, 0, max_age).groupBy("second", "coin_id")
+
+    def fresh_price(moment: str) -> Column:
         # The lookup went by whole seconds; the age limit holds to the microsecond.
-        is_fresh = at_most_after(f"time_{moment}", "first_seen", max_age - delay)
-        return F.when(is_fresh, F.col(f"price_{moment}")).alias(f"price_{moment}")
+        is_fresh = at_most_after(f"quoted_at_{moment}", "first_seen", max_age - delays[moment])
+        return F.when(is_fresh, F.col(f"quoted_price_{moment}")).alias(f"price_{moment}")
 
     return (
-        look_up(mentions, prices, QUOTE_KEY)
-        .select(
-            "title",
-            "coin_id",
-            "first_seen",
-            "sentiment_score",
-            fresh_price("before", 0),
-            fresh_price("after", horizon),
-        )
+        look_up(mentions, prices.agg(*answers), ["second", "coin_id"])
+        .select("title", "coin_id", "first_seen", "sentiment_score", *map(fresh_price, delays))
         .withColumn("reaction", F.col("price_after") / F.col("price_before") - 1)
     )
 

@@ -19,6 +19,7 @@ from tickertone.sources.locations import Location
 from tickertone.sources.tables import SCHEMAS, no_rows
 
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_WHOLE_JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
 _TIME_IN_PATH = r"^.*/(\d{4}-\d\d-\d\d)/[^/]*_(\d\d)(\d\d)(\d\d)\.json$"
 
 
@@ -41,6 +42,16 @@ def read_headline_records(spark: SparkSession, path: str) -> DataFrame:
     return in_files.select(*fields).union(BronzeNews(spark, path).current().select(*fields))
 
 
+def stream_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """Follow the price files that appear, complete, in the date folders of a location."""
+    return _stream_files(spark, path, "snapshot_id", "fetched_at")
+
+
+def stream_headline_files(spark: SparkSession, path: str) -> DataFrame:
+    """Follow the headline files that appear, complete, in the date folders of a location."""
+    return _stream_files(spark, path, "file_id", "landed_at")
+
+
 def _file_bodies(
     spark: SparkSession, path: str, table: str, row_id: str, arrival: str
 ) -> DataFrame:
@@ -52,13 +63,17 @@ def _file_bodies(
         rows = spark.read.schema(SCHEMAS[table]).parquet(*tables)
         parts.append(rows.select(row_id, arrival, "body", "_metadata.file_path"))
     if folders := location.find(_DATE_FOLDERS):
-        parts.append(_json_files(spark, folders))
+        parts.append(_identified(spark.read.text(folders, **_WHOLE_JSON_FILES)))
     return reduce(DataFrame.union, parts)
 
 
-def _json_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """A file arrived at the time in its path, or else when it was last modified."""
-    files = spark.read.text(folders, wholetext=True, pathGlobFilter="*.json")
+def _stream_files(spark: SparkSession, path: str, row_id: str, arrival: str) -> DataFrame:
+    files = spark.readStream.text(f"{path}/{_DATE_FOLDERS}", **_WHOLE_JSON_FILES)
+    return _identified(files).toDF(row_id, arrival, "body", "file_path")
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    """Id, arrival, text and path. The arrival is the time in the path, or else the last change."""
     file_path = F.col("_metadata.file_path")
     named_time = from_iso(F.regexp_replace(file_path, _TIME_IN_PATH, "$1T$2:$3:$4"))
     return files.select(
