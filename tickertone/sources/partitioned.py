@@ -134,23 +134,26 @@ class PartitionedTable:
         touched = self.partitions_of(self._conformed(outdated).unionByName(rows))
         if touched:
             kept = without_keys_of(self.current(touched), outdated, self.keys)
-            self.rewrite(touched, kept.unionByName(rows))
+            self.rewrite(touched, kept.unionByName(rows), may_empty=True)
 
-    def rewrite(self, partitions: Collection | None, rows: DataFrame) -> None:
+    def rewrite(
+        self, partitions: Collection | None, rows: DataFrame, may_empty: bool = False
+    ) -> None:
         """Replace some partitions, or all, by rows that derive from this same table.
 
         Spark drops each old partition before it moves the new one in, and a crash in between would
         lose it. So the rows are staged inside the table first, where the next writer finds and
-        publishes them. A stored partition that gets no rows is left empty.
+        publishes them. With ``may_empty``, a stored partition that gets no rows is left empty.
         """
-        replaced = {basename(path) for path in self._location.find(self._folders(partitions))}
-        if not replaced:
+        if not self.holds(partitions):
             self.replace_partitions(rows)
             return
         with (self._location / _REWRITES).working_folder("rewrite") as stage:
             staged = store_table(self._conformed(rows), (stage / "rows").path)
-            for folder in replaced - set(map(self._folder, self.partitions_of(staged))):
-                (stage / "emptied" / folder).touch()
+            if may_empty:
+                stored = map(basename, self._location.find(self._folders(partitions)))
+                for folder in set(stored) - set(map(self._folder, self.partitions_of(staged))):
+                    (stage / "emptied" / folder).touch()
             with stage.marked(_STAGED):
                 self._publish(stage)
 

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.session import default_settings
 from tickertone.sources.locations import Location
 
-# Otherwise a small cached result keeps every shuffle partition, and each use runs them all.
-_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A small cached result gets about one partition per core, rather than every shuffle partition.
+_SIZE_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
