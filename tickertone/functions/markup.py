@@ -31,6 +31,14 @@ _WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A decimal reference without its leading zeros. Eight digits already lie beyond all code points.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+
+
+def decode_references(text: str) -> str:
+    """Replace character references. ``html.unescape`` alone raises on one of thousands of digits."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
 
 def elements(page: ColumnOrName, tag: str) -> Column:
     """The content of each ``tag`` element outside comments, scripts and styles, in page order.
@@ -53,7 +61,8 @@ def joined_text(element: ColumnOrName) -> Column:
     markup = re.compile(f"(?ais)<{_MARKUP}")
 
     def join(source: str) -> str:
-        return "".join(html.unescape(piece).strip(_WHITE_SPACE) for piece in markup.split(source))
+        pieces = map(decode_references, markup.split(source))
+        return "".join(piece.strip(_WHITE_SPACE) for piece in pieces)
 
     return _map_text(join, element)
 
@@ -65,7 +74,7 @@ def readable_text(element: ColumnOrName) -> Column:
 
     def render(source: str) -> str:
         parts = markup.split(source)
-        parts[0::2] = map(html.unescape, parts[0::2])
+        parts[0::2] = map(decode_references, parts[0::2])
         parts[1::2] = (" " if line_break else "" for line_break in parts[1::2])
         return spaces.sub(" ", "".join(parts)).strip(" ")
 
