@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._handle)
