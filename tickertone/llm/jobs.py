@@ -4,13 +4,16 @@ The results carry counts and digests in place of texts and token ids, so that tw
 corpora can be compared cheaply. The operators themselves return the content.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.decontamination import benchmark_matches
+from tickertone.llm.html_text import extract_text
+from tickertone.llm.licences import document_licences, fit_licence_model
 from tickertone.llm.lines import dedup_lines
 from tickertone.llm.packing import pack_pieces, token_pieces
 from tickertone.llm.quality import judge_quality
+from tickertone.llm.secrets import find_secrets, fit_randomness_model, starter_samples
 from tickertone.llm.sharding import assign_shards
 from tickertone.llm.simhash import near_duplicate_groups
 from tickertone.llm.tables import read_corpus_table, texts_of
@@ -33,6 +36,13 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document declares, to decide what may be trained on."""
+    docs = _documents(spark, data_dir)
+    found = document_licences(docs, fit_licence_model(docs))
+    return found.withColumn("licences", F.array_join("licences", ","))
+
+
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to eight shards whose row counts are at most one apart.
 
@@ -64,6 +74,35 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the credentials in each document, so that a model can't learn them by heart.
+
+    The counts and ``base_sha256`` cover the fixed patterns alone, which no retraining changes.
+    """
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    docs = _documents(spark, data_dir)
+    by_pattern = F.filter("spans", lambda span: span["kind"] != "random")
+    return find_secrets(docs, fit_randomness_model(starter_samples(docs))).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each web page into its visible text, with its paragraphs, lists and tables in shape."""
+    texts = extract_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of each document how likely it is to be usable prose, and whether to keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
