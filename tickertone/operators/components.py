@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.joins import look_up
-from tickertone.sources.scratch import materialise
+from tickertone.sources.scratch import Steps
 
 # Arrow batches that a task collapses together, which bounds its memory.
 _BATCHES_PER_COLLAPSE = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, steps: Steps | None = None) -> DataFrame:
     """From two columns of bigint ids, each ``node`` with the lowest id it reaches as ``root``.
 
-    The roots themselves get no row.
+    The roots themselves get no row. A caller that iterates can pass the ``steps`` to store in.
     """
-    links = materialise(_collapsed(edges.toDF("node", "root")))
+    steps = steps or Steps()
+    links = steps.store(_collapsed(edges.toDF("node", "root")))
     while not _is_star_forest(links):
-        links = materialise(_collapsed(_small_stars(_large_stars(links))))
+        links = steps.store(_collapsed(_small_stars(_large_stars(links))))
     return links
 
 

@@ -10,7 +10,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.sources.scratch import cached, materialise
+from tickertone.sources.scratch import Steps, cached
 
 
 def cached_members(groups: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -44,8 +44,8 @@ def solve_symmetric(
     solution, residual, direction, image, diagonal = map(
         F.col, ("solution", "residual", "direction", "image", "diagonal")
     )
-    target = F.col("target")
-    state = materialise(equations).withColumns(
+    target, steps = F.col("target"), Steps()
+    state = steps.store(equations).withColumns(
         {"solution": F.lit(0.0), "residual": target, "direction": target / diagonal}
     )
     totals = [
@@ -61,7 +61,7 @@ def solve_symmetric(
             .groupBy("member")
             .agg(F.sum(F.col("weight") * F.col("group_sum")).alias("image"))
         )
-        state = materialise(
+        state = steps.store(
             state.join(through_groups, "member").withColumn(
                 "image", image + F.col("own_weight") * direction
             )

@@ -10,7 +10,7 @@ from tickertone.functions.text import words
 from tickertone.operators.memberships import cached_members, solve_symmetric, with_group_sum
 from tickertone.operators.sizing import broadcast_if_small
 from tickertone.plans.inputs import read_verdicts
-from tickertone.sources.scratch import materialise, scratch_path, store_table
+from tickertone.sources.scratch import Steps, scratch_path, store_table
 from tickertone.sources.tables import read_tables
 
 
@@ -71,10 +71,11 @@ def propagated_polarities(
         .where(F.size("members") > 0)
     )
     title_value = (F.col("known_sum") + F.col("group_sum")) / F.col("word_count")
+    steps = Steps()
 
     def word_means(summed: DataFrame) -> DataFrame:
         measures = F.count("*").alias("titles"), F.avg(title_value).alias("value")
-        return materialise(summed.groupBy("member").agg(*measures))
+        return steps.store(summed.groupBy("member").agg(*measures))
 
     with cached_members(titles) as members:
         values = word_means(members.withColumn("group_sum", F.lit(0.0)))
@@ -85,10 +86,13 @@ def propagated_polarities(
     )
 
 
-def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a weight per word to readers' verdicts and store them, as a draft for a lexicon."""
+def learned_lexicon(spark: SparkSession, data_dir: str, store_at: str | None = None) -> DataFrame:
+    """Fit a weight per word to readers' verdicts and store them, as a draft for a lexicon.
+
+    The table replaces the one at ``store_at``. Without that it lasts as long as the application.
+    """
     weights = ridge_weights(read_verdicts(spark, data_dir))
-    return store_table(weights, scratch_path(spark, "learned-lexicon"))
+    return store_table(weights, store_at or scratch_path(spark, "learned-lexicon"))
 
 
 def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import DAY, HOUR, date_of
 from tickertone.operators.asof import with_quote_before
 from tickertone.plans.inputs import read_priced_quotes
-from tickertone.sources.scratch import materialise
+from tickertone.sources.scratch import Steps
 
 
 def spikes(
@@ -64,9 +64,10 @@ def change_disagreements(
     disagree if they differ by more than ``tolerance`` percentage points.
     """
     # The quotes are both sides of the lookup, and would otherwise be deduplicated twice.
-    quotes = materialise(quotes.select("coin_id", "timestamp", "price_usd", "change_24h"))
+    steps = Steps()
+    quotes = steps.store(quotes.select("coin_id", "timestamp", "price_usd", "change_24h"))
     computed = 100 * (F.col("price_usd") / F.col("quoted_price") - 1)
-    return with_quote_before(quotes, quotes, DAY, DAY + slack).select(
+    checked = with_quote_before(quotes, quotes, DAY, DAY + slack).select(
         "coin_id",
         "timestamp",
         F.col("change_24h").alias("reported_change"),
@@ -74,6 +75,7 @@ def change_disagreements(
         computed.alias("computed_change"),
         (F.abs(computed - F.col("change_24h")) > tolerance).alias("disagrees"),
     )
+    return steps.store(checked)
 
 
 def price_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Every job takes its session from the caller and gives the same rows under any ti
 setting, so this builder is a convenience and never a requirement.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many open blocks rely on each default setting, by session and key.
+_borrowers = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,15 +46,28 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """For the length of a block, apply those of some settings that the caller has left unset."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, str(settings[key]))
+    """For the length of a block, apply those of some settings that the caller has left unset.
+
+    Threads share a session's settings, so one is unset only when the last block that needs it ends.
+    """
+    borrowed = []
+    with _borrowers_lock:
+        for key, value in settings.items():
+            if not _borrowers[spark, key]:
+                if spark.conf.get(key, None) is not None:
+                    continue
+                spark.conf.set(key, str(value))
+            _borrowers[spark, key] += 1
+            borrowed.append(key)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _borrowers_lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

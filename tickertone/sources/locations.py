@@ -56,18 +56,22 @@ class Location:
         """Create an empty marker file unless it exists."""
         self._files.createNewFile(self._handle)
 
-    def session_folder(self, prefix: str) -> "Location":
+    def size(self) -> int:
+        """The bytes of all files at or below this path; 0 if it doesn't exist."""
+        return self._files.getContentSummary(self._handle).getLength() if self.exists() else 0
+
+    def session_folder(self, prefix: str) -> "OwnFolder":
         """Create a new folder below this one, which is removed when the application ends."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self, prefix)
         self._files.deleteOnExit(folder._handle)
         return folder
 
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator["Location"]:
         """Create a new folder below this one, and remove it if the block ends without an error."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self, prefix)
         yield folder
-        self._files.delete(folder._handle, True)
+        folder.remove()
 
     @contextmanager
     def marked(self, name: str) -> Iterator[None]:
@@ -81,7 +85,15 @@ class Location:
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._hadoop.fs.Path(f"{self.path}/{pattern}")) or []
 
-    def _new_folder(self, prefix: str) -> "Location":
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        return folder
+
+class OwnFolder(Location):
+    """A folder that this run has just created under a new name, and so may remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.session import default_settings
-from tickertone.sources.locations import Location
+from tickertone.sources.locations import Location, OwnFolder
 
 # A small cached result gets about one partition per core, rather than every shuffle partition.
 _SIZE_CACHED_PARTITIONS = {
@@ -19,7 +19,7 @@ _SIZE_CACHED_PARTITIONS = {
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_root(spark)).session_folder(f"tickertone-{purpose}").path
+    return _scratch_folder(spark, purpose).path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage and shows the planner the true size, by which it chooses between a
     broadcast and a shuffle in later joins.
     """
-    return store_table(rows, f"{scratch_path(rows.sparkSession, 'step')}/rows")
+    return Steps().store(rows)
+
+
+class Steps:
+    """A chain of scratch tables, such as the states of an iteration, that keeps only its last."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialise`` rows, then free the step before. Nothing may read that one any more."""
+        folder = _scratch_folder(rows.sparkSession, "step")
+        stored = store_table(rows, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -48,6 +64,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return Location(spark, _shared_root(spark)).session_folder(f"tickertone-{purpose}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
