@@ -10,7 +10,7 @@ from tickertone.catalog import JOBS
 from tickertone.cli import main
 from tickertone.plans.layers.sql import GOLD_ROWS, SILVER_QUOTES
 from tickertone.plans.market.sql import CANDLES
-from tickertone.sources.lake import read_gold_csv
+from tickertone.sources.lake import BronzeNews, read_gold_csv
 from tickertone.sources.tables import table_path
 
 
@@ -108,3 +108,18 @@ def test_bronze_files_are_compacted_and_their_faults_traced(spark, lake, tickert
         faults.select(F.substring_index("file_path", "/", -1), "reason"),
         [("a.json", "short_title"), ("b.json", "malformed"), ("c.json", "not_a_quote")],
     )
+
+
+def test_bronze_that_a_run_landed_is_compacted_and_checked(spark, lake, tickertone):
+    feeds = "--responses {data}/price_snapshots.parquet --pages {data}/news_pages.parquet"
+    assert tickertone(f"run {feeds} --lake {{tmp}}/lake --scoring english") == 0
+    untitled = json.dumps({"page_id": -1, "heading_no": 1})
+    write_files(lake.bronze_news, {"ingest_date=2024-01-01/part-extra.json": untitled})
+    assert tickertone("compact --lake {tmp}/lake") == 0
+    assert tickertone("quarantine --lake {tmp}/lake") == 0
+
+    columns = "ingest_date", "source", "title", "scraped_at"
+    compacted = spark.read.parquet(f"{lake.compacted_news}/records").select("file_id", *columns)
+    assert_same_rows(compacted, BronzeNews(spark, lake.bronze_news).read().select("page_id", *columns))
+    faults = spark.read.parquet(lake.quarantine_news).select("file_id", "reason")
+    assert_same_rows(faults, [(-1, "no_title")])

@@ -33,6 +33,7 @@ from tickertone.plans.layers.gold import build_gold, lake_of_flat_feeds, load_fl
 from tickertone.plans.layers.silver import build_silver_market, build_silver_news, store_news
 from tickertone.plans.layers.sql import CHART_POINTS, GOLD_ROWS
 from tickertone.plans.quality.gold import check_gold
+from tickertone.plans.quality.quarantine import headline_faults
 from tickertone.sources.bronze import read_price_responses
 from tickertone.sources.lake import Gold, Lake, SilverMarket, read_gold_csv
 from tickertone.sources.tables import read_table, read_tables
@@ -259,3 +260,18 @@ def test_a_restarted_chain_holds_what_one_run_does(spark, odd_dir, lake, feeds,
     uninterrupted = rows_of(medallion.lake_inventory(spark, lake))
     assert len({layer for layer, *_ in uninterrupted}) == 6
     assert_same_rows(medallion.medallion_restart(spark, odd_dir), uninterrupted)
+
+
+def test_a_page_with_an_endless_character_reference_is_landed(spark, lake):
+    # The references are overlong on purpose.
+    html = f"<h3>Long enough to land &#{'9' * 5_000}; &#{'0' * 5_000}65;</h3>"
+    page = {"page_id": 1, "fetched_at": NOON, "http_status": 200, "html": html}
+    bronze = land_headlines(raw(spark, "news_pages", [page]), lake.bronze_news)
+    assert_same_rows(bronze.read().select("title"), [("Long enough to land \ufffd A",)])
+
+
+def test_a_time_may_have_any_fraction_without_being_a_fault(spark):
+    times = [f"2024-01-01T12:00:00{end}" for end in (".123456789", ".5", "", ".", ".1.2")]
+    body = json.dumps([headline("Long enough for a headline", time) for time in times])
+    faults = headline_faults(raw(spark, "headline_files", [{"file_id": 1, "body": body}]))
+    assert_same_rows(faults.select("record_no", "reason"), [(4, "bad_time"), (5, "bad_time")])

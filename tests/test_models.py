@@ -223,7 +223,7 @@ def test_distinct_title_estimates(result, data_dir):
 def test_quote_age_quantiles(result, data_dir):
     ages = defaultdict(list)
     for row in unique_records(data_dir, "price_quotes"):
-        if row["last_updated_at"] is not None and row["last_updated_at"] < 10**11:
+        if row["last_updated_at"] is not None:
             ages[row["coin_id"]].append(int(row["fetched_at"].timestamp()) - row["last_updated_at"])
     for coin_id, count, *estimates, oldest in rows_of(result):
         own = np.array(ages.pop(coin_id))

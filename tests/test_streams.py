@@ -17,12 +17,12 @@ from tests.support import (
     run_sql,
     write_files,
 )
-from tickertone.plans.layers.medallion import medallion_end_to_end
+from tickertone.plans.layers.medallion import medallion_end_to_end, run_chain
 from tickertone.plans.layers.sql import GOLD_ROWS, LANDED_RESPONSES, SILVER_HEADLINES, SILVER_QUOTES
 from tickertone.plans.sql import FETCHES, RECORDS, parsed_time
 from tickertone.sources.bronze import stream_headline_files, stream_price_files
 from tickertone.sources.lake import BronzeMarket, Gold, SilverMarket, SilverNews
-from tickertone.sources.tables import read_table, stream_as
+from tickertone.sources.tables import read_table, read_tables, stream_as
 from tickertone.streaming import alerts, headlines, layers, quotes
 from tickertone.streaming.batches import catch_up
 from tickertone.streaming.sql import NEXT_QUOTES, QUOTE_BOARD, SLIDING_SENTIMENT, STAYS
@@ -183,3 +183,15 @@ def test_replayed_news_keep_a_source_that_ran_them(spark, sample_dir):
     assert_same_rows(news.drop("source"), run_sql(sample_dir, SILVER_HEADLINES).drop("source"))
     ran = f"WITH {RECORDS} SELECT title, {parsed_time('scraped_at')}, source FROM records"
     assert set(rows_of(news.drop("sentiment_score"))) <= set(rows_of(run_sql(sample_dir, ran)))
+
+
+def test_bronze_that_the_chain_landed_can_be_followed(spark, odd_dir, lake, new, scoring, tmp_path):
+    run_chain(lake, *read_tables(spark, odd_dir, "price_snapshots", "news_pages"), scoring)
+    market, news = new(SilverMarket), new(SilverNews)
+    prices = layers.follow_price_files(market, stream_price_files(spark, lake.bronze_market))
+    catch_up(prices, str(tmp_path / "prices"))
+    files = stream_headline_files(spark, lake.bronze_news)
+    catch_up(layers.follow_headline_files(news, scoring, files), str(tmp_path / "headlines"))
+    built = SilverMarket(spark, lake.silver_market), SilverNews(spark, lake.silver_news)
+    for streamed, expected in zip((market, news), built, strict=True):
+        assert_same_rows(streamed.read().drop("processed_at"), expected.read().drop("processed_at"))

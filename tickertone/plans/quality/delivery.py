@@ -17,6 +17,7 @@ from tickertone.operators.quotes import (
     timed_quotes,
     typed_quotes,
 )
+from tickertone.operators.snapshots import TIME_FIELD
 from tickertone.sources.scratch import materialise
 from tickertone.sources.tables import read_table, read_tables
 
@@ -124,10 +125,13 @@ def outages(quotes: DataFrame) -> DataFrame:
     ).where(F.col("gap_seconds") > DAY)
 
 
-def age_quantiles(quotes: DataFrame) -> DataFrame:
-    """How many seconds old each asset's quotes are on arrival, from mergeable summaries."""
-    age = F.unix_seconds("fetched_at") - F.unix_seconds("timestamp")
-    fetches = quotes.select("fetch_id", "coin_id", age.alias("age")).distinct()
+def age_quantiles(raw: DataFrame) -> DataFrame:
+    """How many seconds old each asset's quotes are on arrival, from mergeable summaries.
+
+    Ages come from the raw numbers, so a time that was sent in milliseconds shows too.
+    """
+    age = (F.unix_seconds("fetched_at") - F.col(TIME_FIELD)).alias("age")
+    fetches = raw.dropna(subset=TIME_FIELD).select("quote_id", "coin_id", age).distinct()
     percents = (50, 90, 99)
     estimates = F.percentile_approx("age", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return fetches.groupBy("coin_id").agg(

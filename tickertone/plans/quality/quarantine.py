@@ -67,11 +67,13 @@ def headline_faults(files: DataFrame) -> DataFrame:
         .withColumn("body_fault", body_fault)
         .select("*", F.posexplode_outer("records").alias("index", "record"))
     )
+    # A fraction finer than microseconds is no fault of the scraper's.
+    in_seconds = F.regexp_replace("record.scraped_at", r"(?<=:\d\d)\.\d+\z", "")
     record_fault = (
         F.when(F.col("record.title").isNull(), "no_title")
         .when(~is_headline_length("record.title"), "short_title")
         .when(F.col("record.scraped_at").isNull(), "no_time")
-        .when(from_iso("record.scraped_at").isNull(), "bad_time")
+        .when(from_iso(in_seconds).isNull(), "bad_time")
         .when(F.col("record.source").isNull(), "no_source")
     )
     findings = judged.select(

@@ -41,7 +41,7 @@ findings AS (
            CASE WHEN title IS NULL THEN 'no_title'
                 WHEN length(title) <= 15 THEN 'short_title'
                 WHEN scraped_at IS NULL THEN 'no_time'
-                WHEN {parsed_time("scraped_at")} IS NULL THEN 'bad_time'
+                WHEN {parsed_time("scraped_at", "+")} IS NULL THEN 'bad_time'
                 WHEN source IS NULL THEN 'no_source' END AS reason,
            title, scraped_at
     FROM records

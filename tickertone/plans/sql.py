@@ -21,9 +21,9 @@ def words(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), '\p{{L}}+')"
 
 
-def parsed_time(text: str) -> str:
+def parsed_time(text: str, fraction_digits: str = "{1,6}") -> str:
     """The timestamp of ISO text, else null."""
-    form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+    form = rf"\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{fraction_digits})?"
     return f"if(regexp_full_match({text}, '{form}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 

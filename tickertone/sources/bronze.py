@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import from_iso
+from tickertone.functions.times import from_iso, midnight
 from tickertone.operators.headlines import file_records
 from tickertone.sources.lake import BronzeMarket, BronzeNews
 from tickertone.sources.locations import Location
 from tickertone.sources.tables import SCHEMAS, no_rows
 
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_LANDED_FOLDERS = "ingest_date=*"
+_RECORD_FIELDS = "source", "title", "scraped_at"
 _WHOLE_JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
 _TIME_IN_PATH = r"^.*/(\d{4}-\d\d-\d\d)/[^/]*_(\d\d)(\d\d)(\d\d)\.json$"
 
@@ -31,25 +33,45 @@ def read_price_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_headline_files(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed headline files at a location: file_id, landed_at, body and file_path."""
-    return _file_bodies(spark, path, "headline_files", "file_id", "landed_at")
+    """The unparsed headline files at a location: file_id, landed_at, body and file_path.
+
+    The landed records of one page count as one file, which has the page's id.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("heading_no", *_RECORD_FIELDS)))
+    pages = (
+        BronzeNews(spark, path)
+        .current()
+        .withColumn("file_path", F.input_file_name())
+        .groupBy("page_id", midnight("ingest_date"))
+        .agg(F.to_json(in_order), F.min("file_path"))
+    )
+    return _headline_bodies(spark, path).union(pages)
 
 
 def read_headline_records(spark: SparkSession, path: str) -> DataFrame:
     """All raw headline records at a location: source, title and scraped_at."""
-    fields = "source", "title", "scraped_at"
-    in_files = file_records(read_headline_files(spark, path))
-    return in_files.select(*fields).union(BronzeNews(spark, path).current().select(*fields))
+    in_files = file_records(_headline_bodies(spark, path)).select(*_RECORD_FIELDS)
+    return in_files.union(BronzeNews(spark, path).current().select(*_RECORD_FIELDS))
 
 
 def stream_price_files(spark: SparkSession, path: str) -> DataFrame:
-    """Follow the price files that appear, complete, in the date folders of a location."""
-    return _stream_files(spark, path, "snapshot_id", "fetched_at")
+    """Follow the responses that are landed at a location or appear, complete, as files there."""
+    reader = spark.readStream.schema("snapshot_id bigint, fetched_at timestamp, body string")
+    landed = reader.options(**BronzeMarket.options).json(f"{path}/{_LANDED_FOLDERS}")
+    return _stream_files(spark, path, "snapshot_id", "fetched_at").union(
+        landed.select("snapshot_id", "fetched_at", "body", "_metadata.file_path")
+    )
 
 
 def stream_headline_files(spark: SparkSession, path: str) -> DataFrame:
-    """Follow the headline files that appear, complete, in the date folders of a location."""
-    return _stream_files(spark, path, "file_id", "landed_at")
+    """Follow a location's headline files likewise. Each landed record comes as a file of one."""
+    lines = _identified(spark.readStream.text(f"{path}/{_LANDED_FOLDERS}"))
+    landed = lines.withColumn("value", F.concat(F.lit("["), "value", F.lit("]")))
+    return _stream_files(spark, path, "file_id", "landed_at").union(landed)
+
+
+def _headline_bodies(spark: SparkSession, path: str) -> DataFrame:
+    return _file_bodies(spark, path, "headline_files", "file_id", "landed_at")
 
 
 def _file_bodies(
