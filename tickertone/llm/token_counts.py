@@ -8,6 +8,7 @@ it and where its first one began.
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def document_lengths(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
-                store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", block["file"]))
+                store, path = _locate(block["file"])
                 first, size = block["first"], block["stop"] - block["first"]
                 with store.open_input_file(path) as file:
                     content = file.read_at(size * id_type.itemsize, first * id_type.itemsize)
@@ -72,6 +73,11 @@ def document_lengths(
     )
 
 
+def _locate(file: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Spark lists it. Spark itself reads only whole files."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe=":/@"))
+
+
 def _blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
     """Each file's stretches from id ``first`` to id ``stop``, dealt out to tasks."""
     tokens, first = F.col("tokens"), F.col("first")
