@@ -26,7 +26,11 @@ _HEX = "[0-9a-f]{16,}"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _STATES = len(_ALPHABET) + 1
-_SMOOTHING = 0.5
+
+# Every step counts as seen half a time, and lends a share of its count to the other characters of
+# its class. A letter pair that the samples happen to lack then isn't taken for randomness.
+_SMOOTHING, _BACK_OFF = 0.5, 0.15
+_CLASSES = np.array([0] + [1 + c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in _ALPHABET])
 
 # Words that names in programs and addresses are commonly made of.
 _CODE_WORDS = """
@@ -49,10 +53,16 @@ class RandomnessModel:
 
     log_ratios: np.ndarray
 
-    def score(self, token: Column) -> Column:
-        """The log-likelihood ratio of a string: positive if it looks random, 0 if it is empty."""
-        ratios = constant_array(self.log_ratios.ravel())
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + ratios[step])
+    def scores(self, tokens: Column) -> Column:
+        """The log-likelihood ratio of each string of an array: positive if it looks random."""
+
+        def score(token: Column, ratios: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, n: sum_ + ratios[n])
+
+        return let(
+            constant_array(self.log_ratios.ravel()),
+            lambda ratios: F.transform(tokens, lambda token: score(token, ratios)),
+        )
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -64,6 +74,8 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     for label, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[label, step] += count
     counts = counts.reshape(2, _STATES, _STATES)
+    alike = _CLASSES[:, None] == _CLASSES
+    counts += _BACK_OFF * counts @ (alike / alike.sum(axis=1))
     ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
     return RandomnessModel(random - ordinary)
 
@@ -105,6 +117,13 @@ def find_secrets(
     Spans are ordered by start, then by kind as listed, and those of different kinds may overlap.
     Null and empty texts have none. Every row gets a result, repeated or without an id.
     """
+
+    def looking_random(tokens: Column) -> Column:
+        return let(
+            model.scores(tokens["content"]),
+            lambda scores: F.filter(tokens, lambda _, at: scores[at] >= min_score),
+        )
+
     text = F.col("text")
     token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}"
     # An assignment of a short value is matched as well, since nothing may start inside it.
@@ -116,9 +135,7 @@ def find_secrets(
         ),
         _matches(text, _ACCESS_KEY, "access"),
         _matches(text, _HEX, "hex"),
-        F.filter(
-            _matches(text, token, "random"), lambda span: model.score(span["content"]) >= min_score
-        ),
+        let(_matches(text, token, "random"), looking_random),
     )
     spans = F.transform(
         let(F.sort_array(found), _without_covered_guesses),
