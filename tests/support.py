@@ -146,6 +146,12 @@ def data_files(folder):
     }
 
 
+def rows_written(folder, earlier_files):
+    """The rows in those Parquet files below a folder that are new since ``data_files`` ran."""
+    written = data_files(folder).items() - earlier_files.items()
+    return sum(pq.read_metadata(Path(folder, name)).num_rows for name, _ in written)
+
+
 def quote(quote_id, time, usd, fetched_at=None, coin_id="alpha"):
     """A row of ``price_quotes``, by default fetched at its own time."""
     return {

@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crashing, data_files, frame
-from tickertone.sources.partitioned import PartitionedTable
+from tests.support import assert_same_rows, crashing, data_files, frame, rows_written
+from tickertone.sources.locations import Location
+from tickertone.sources.segmented import SegmentedTable
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 STORED = [("a", 1, MONDAY), ("b", 1, MONDAY), ("c", 1, TUESDAY), (None, 1, None)]
 
 
-class Versions(PartitionedTable):
+class Versions(SegmentedTable):
     title = "The versions"
     schema = "name string, version int, day date"
     keys = ("name",)
@@ -68,10 +69,34 @@ def test_upsert_keeps_the_best_row_and_leaves_other_partitions(table, rows):
 
 def test_swap_moves_rows_and_empties_the_partitions_they_leave(table, rows):
     moved = [("c", 2, MONDAY), (None, 2, MONDAY)]
-    table.swap(rows(*STORED[2:]), rows(*moved))
+    table.swap(table.located({TUESDAY, None}), rows(*moved))
     assert_same_rows(table.read(), STORED[:2] + moved)
 
 
+def test_a_swap_that_died_half_way_is_completed_by_repeating_it(table, rows):
+    wanted = [STORED[0], ("b", 2, MONDAY)]
+    with crashing(Location, "marked"):
+        table.swap(table.located({MONDAY}), rows(*wanted))
+    table.swap(table.located({MONDAY}), rows(*wanted))
+    assert_same_rows(table.read(), wanted + STORED[2:])
+
+
+def test_a_key_that_keeps_changing_stops_rewriting_its_neighbours(table, rows):
+    table.upsert(rows(("a", 2, MONDAY)), [F.desc("version")])
+    before = data_files(table.path)
+    table.upsert(rows(("a", 3, MONDAY), ("b", 1, MONDAY)), [F.desc("version")])
+    assert rows_written(table.path, before) == 1
+    assert_same_rows(table.read(), [("a", 3, MONDAY), *STORED[1:]])
+
+
+def test_a_table_without_segments_is_read_but_not_merged_into(spark, tmp_path, rows):
+    table = Versions(spark, str(tmp_path / "plain"))
+    rows(*STORED).write.parquet(table.path, partitionBy="day")
+    assert_same_rows(table.read(), STORED)
+    with pytest.raises(ValueError, match="rebuild it first"):
+        table.upsert(rows(("a", 2, MONDAY)), [F.desc("version")])
+
+
 def test_a_partition_lost_in_mid_rewrite_comes_back_exactly_once(table, rows):
     with crashing(Versions, "replace_partitions"):
         table.upsert(rows(("a", 2, MONDAY)), [F.desc("version")])

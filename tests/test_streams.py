@@ -22,6 +22,7 @@ from tickertone.plans.layers.sql import GOLD_ROWS, LANDED_RESPONSES, SILVER_HEAD
 from tickertone.plans.sql import FETCHES, RECORDS, parsed_time
 from tickertone.sources.bronze import stream_headline_files, stream_price_files
 from tickertone.sources.lake import BronzeMarket, Gold, SilverMarket, SilverNews
+from tickertone.sources.locations import Location
 from tickertone.sources.tables import read_table, read_tables, stream_as
 from tickertone.streaming import alerts, headlines, layers, quotes
 from tickertone.streaming.batches import catch_up
@@ -112,9 +113,10 @@ def test_whole_chain(spark, odd_dir, lake, endure, scoring):
 
 def test_headline_register(odd_dir, new, endure):
     register = new(headlines.HeadlineRegister)
+    register.min_fold_bytes = 0
     follow = partial(headlines.follow_front_pages, register)
     endure(follow, ["news_pages"], (register, "replace_partitions"))
-    assert_same_rows(register.read().drop("last_date"), headline_register(odd_dir))
+    assert_same_rows(register.read().drop("state"), headline_register(odd_dir))
 
 
 def test_sentiment_gauge(odd_dir, new, endure, scoring):
@@ -124,10 +126,15 @@ def test_sentiment_gauge(odd_dir, new, endure, scoring):
     assert_holds(gauge, run_sql(odd_dir, SLIDING_SENTIMENT))
 
 
-def test_stays(odd_dir, new, endure):
+@pytest.mark.parametrize(
+    "crash_at",
+    [(Location, "marked"), (headlines.Stays, "replace_partitions"), (headlines.Sightings, "append")],
+    ids=["old and new stays stored", "old stays staged for removal", "sightings not yet stored"],
+)
+def test_stays(odd_dir, new, endure, crash_at):
     stays = new(headlines.Stays)
     follow = partial(headlines.follow_stays, stays, new(headlines.Sightings))
-    endure(follow, ["headlines"], (stays, "replace_partitions"))
+    endure(follow, ["headlines"], crash_at)
     assert_holds(stays, run_sql(odd_dir, STAYS))
 
 
@@ -141,7 +148,7 @@ def test_quote_board(spark, odd_dir, new, endure):
 def test_next_quotes(spark, odd_dir, new, endure):
     matches, assets = new(quotes.MentionQuotes), read_table(spark, odd_dir, "assets")
     follow = partial(quotes.follow_mentions, matches, new(SilverMarket), assets)
-    endure(follow, ["headlines", "price_quotes"], (matches, "rewrite"))
+    endure(follow, ["headlines", "price_quotes"], (matches, "replace_partitions"))
     assert_holds(matches, run_sql(odd_dir, NEXT_QUOTES))
 
 

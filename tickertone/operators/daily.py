@@ -46,12 +46,14 @@ def daily_metrics(quotes: DataFrame, scored_news: DataFrame) -> DataFrame:
 
 def gold_rows(quotes: DataFrame, scored_news: DataFrame) -> DataFrame:
     """``daily_metrics`` as Gold publishes them: prices in cents, sentiment to four places."""
-    return daily_metrics(quotes, scored_news).withColumns(
-        {
-            "price_usd": round_mean("price_usd", 2),
-            "sentiment_index": round_mean("sentiment_index", 4),
-        }
-    )
+    market = market_by_day(quotes).withColumn("price_usd", round_mean("price_usd", 2))
+    return with_gold_news(market, scored_news)
+
+
+def with_gold_news(gold: DataFrame, scored_news: DataFrame) -> DataFrame:
+    """Give daily rows the rounded news measures of their date, in place of any that they have."""
+    metrics = join_by_date(gold.drop(*NO_NEWS), news_by_day(scored_news)).fillna(NO_NEWS)
+    return metrics.withColumn("sentiment_index", round_mean("sentiment_index", 4))
 
 
 def in_gold_order(gold: DataFrame) -> DataFrame:

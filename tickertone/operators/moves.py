@@ -1,33 +1,26 @@
 """Find the quotes at which an asset's price has moved a given share since its last such quote.
 
-Each move is measured from the one before, its anchor, so the moves have to be found in order. To
-keep a hot asset out of a single task, each of its days is first searched on its own, for all the
-anchors that it could start with at once. Only the quotes that are a move for one of them, on a busy
-day about one in a hundred, go on to the asset's walk. No other could change its course.
+Each move is measured from the one before, its anchor, so the moves form a chain. To keep a hot
+asset out of a single task, each of its days is first searched on its own, for all the anchors that
+it could start with at once. Only the quotes that are a move for one of them, on a busy day about
+one in a hundred, go on to the asset's walk. No other could change its course.
 """
 
-import math
-from bisect import insort
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickertone.functions.times import DAY, slot_number
-from tickertone.operators.quotes import QUOTE_KEY
-from tickertone.operators.ranking import first_per_key
 
 _MOVES = (
-    "coin_id string, alert_no int, timestamp bigint, direction string, price_usd double, "
+    "coin_id string, alert_no int, second bigint, direction string, price_usd double, "
     "anchor_price double"
 )
 _BEFORE_ALL_ARRIVALS = -(2**63)
-_ROWS_PER_BATCH = 10_000
 
 
 def price_moves(quotes: DataFrame, anchors: DataFrame, share: float) -> DataFrame:
@@ -37,9 +30,8 @@ def price_moves(quotes: DataFrame, anchors: DataFrame, share: float) -> DataFram
     newer than all before. ``anchors`` are such rows from earlier quotes; an asset without one
     starts from its first price.
     """
-    first_arrivals = first_per_key(quotes, QUOTE_KEY, ["fetched_at", "fetch_id"])
     # An anchor acts as the first quote of its asset.
-    series = first_arrivals.withColumn("alert_no", F.lit(0)).unionByName(
+    series = quotes.withColumn("alert_no", F.lit(0)).unionByName(
         anchors.withColumn("price_usd", F.col("anchor_price")), allowMissingColumns=True
     )
     plain = series.select(
@@ -51,66 +43,100 @@ def price_moves(quotes: DataFrame, anchors: DataFrame, share: float) -> DataFram
         F.coalesce(F.unix_micros("fetched_at"), F.lit(_BEFORE_ALL_ARRIVALS)).alias("arrival"),
         F.coalesce("fetch_id", F.lit(0)).alias("fetch_id"),
     )
-    few = _scan(plain, ["coin_id", "day"], partial(_possible_moves, share=share), plain.schema)
-    moves = _scan(few, ["coin_id"], partial(_walk, share=share), _MOVES)
-    return moves.withColumn("timestamp", F.timestamp_seconds("timestamp"))
-
-
-def _scan(
-    quotes: DataFrame, keys: list[str], step: Callable, schema: StructType | str
-) -> DataFrame:
-    """Stream each group's quotes that count through ``step``, straight from Spark's sort."""
-
-    def scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        groups = (_newer_than_all_before(group) for _, group in groupby(rows, attrgetter(*keys)))
-        for results in batched((row for group in groups for row in step(group)), _ROWS_PER_BATCH):
-            yield pd.DataFrame(list(results))
-
-    in_order = quotes.repartition(*keys).sortWithinPartitions(*keys, "arrival", "fetch_id")
-    return in_order.mapInPandas(scan_partition, schema)
-
-
-def _newer_than_all_before(quotes: Iterable[tuple]) -> Iterator[tuple]:
-    latest = -math.inf
-    for quote in quotes:
-        if quote.second > latest:
-            latest = quote.second
-            yield quote
-
-
-def _has_moved(price: float, anchor: float, share: float) -> bool:
-    return not 1 - share < price / anchor < 1 + share
+    days = _newer_than_all_before(plain, "coin_id", "day")
+    few = days.mapInPandas(partial(_possible_moves, share=share), plain.schema)
+    moves = _newer_than_all_before(few, "coin_id").mapInPandas(partial(_walk, share=share), _MOVES)
+    timed = moves.withColumn("second", F.timestamp_seconds("second"))
+    return timed.withColumnRenamed("second", "timestamp")
+
+
+def _newer_than_all_before(quotes: DataFrame, *keys: str) -> DataFrame:
+    """The quotes that count within each group, in order of arrival. Repeats never do."""
+    in_order = Window.partitionBy(*keys).orderBy("arrival", "fetch_id")
+    latest = F.max("second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        quotes.withColumn("counts", F.coalesce(F.col("second") > latest, F.lit(True)))
+        .where("counts")
+        .drop("counts")
+        .sortWithinPartitions(*keys, "arrival", "fetch_id")
+    )
 
 
-def _possible_moves(quotes: Iterator[tuple], share: float) -> Iterator[tuple]:
-    """A day's first move is a new high or low, and each later one a move from a possible move.
+def _possible_moves(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
+    """A stretch's first move is a new high or low, and each later one a move from a possible move.
 
-    The day's last quote is passed on as well, for its time.
+    That holds for any stretch of quotes, so a day may be cut between batches. A stretch's last
+    quote is passed on as well, for its time.
+    """
+    for quotes in batches:
+        stretch, stops = _stretches(quotes[["coin_id", "day"]])
+        prices = quotes["price_usd"].groupby(stretch)
+        extremes = pd.DataFrame({"n": stretch, "high": prices.cummax(), "low": prices.cummin()})
+        possible = _chains(quotes["price_usd"].to_numpy(), stops, _differs(extremes), share)
+        possible[stops - 1] = True
+        yield quotes[possible]
+
+
+def _walk(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
+    """Follow each asset's chain. A batch hands its last asset's anchor on as the next one's first."""
+    standing = None
+    for batch in batches:
+        columns = batch[["coin_id", "alert_no", "second", "price_usd"]]
+        quotes = pd.concat([standing, columns], ignore_index=True)
+        _, stops = _stretches(quotes[["coin_id"]])
+        is_first = _differs(quotes[["coin_id"]])
+        chain = quotes[_chains(quotes["price_usd"].to_numpy(), stops, is_first, share)]
+        assets = chain.groupby("coin_id", sort=False)
+        chain = chain.assign(alert_no=assets["alert_no"].transform("first") + assets.cumcount())
+        moves = chain.assign(anchor_price=assets["price_usd"].shift()).dropna(subset="anchor_price")
+        has_risen = moves["price_usd"] > moves["anchor_price"]
+        yield moves.assign(direction=np.where(has_risen, "up", "down"))
+
+        latest = quotes["second"].to_numpy()[stops[is_first] - 1]
+        anchors = chain.drop_duplicates("coin_id", keep="last").assign(second=latest)
+        yield _as_anchors(anchors[:-1])
+        standing = anchors[-1:]
+    if standing is not None:
+        yield _as_anchors(standing)
+
+
+def _as_anchors(quotes: pd.DataFrame) -> pd.DataFrame:
+    return quotes.assign(direction=None, anchor_price=quotes["price_usd"], price_usd=None)
+
+
+def _differs(rows: pd.DataFrame) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    return (rows != rows.shift()).any(axis=1).to_numpy()
+
+
+def _stretches(keys: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the number of its stretch of equal keys, and the row at which that stops."""
+    stretch = _differs(keys).cumsum()
+    return stretch, np.searchsorted(stretch, stretch, side="right")
+
+
+def _chains(prices: np.ndarray, stops: np.ndarray, starts: np.ndarray, share: float) -> np.ndarray:
+    """Mark the quotes that are reached from any of ``starts``, move by move, within a stretch.
+
+    Each quote finds its next move by skipping calm spans of halving width, whose highs and lows are
+    tabulated. Those links are then followed in doubling strides.
     """
-    low, high, anchors = math.inf, -math.inf, []
-    for quote in quotes:
-        price = quote.price_usd
-        is_possible = not low <= price <= high
-        for end in (0, -1):
-            while anchors and _has_moved(price, anchors[end], share):
-                del anchors[end]
-                is_possible = True
-        if is_possible:
-            low, high = min(low, price), max(high, price)
-            insort(anchors, price)
-            yield quote
-    if not is_possible:
-        yield quote
-
-
-def _walk(quotes: Iterator[tuple], share: float) -> Iterator[tuple]:
-    quote = next(quotes)
-    alert_no, anchor = quote.alert_no, quote.price_usd
-    for quote in quotes:
-        if _has_moved(quote.price_usd, anchor, share):
-            alert_no += 1
-            direction = "up" if quote.price_usd > anchor else "down"
-            yield quote.coin_id, alert_no, quote.second, direction, quote.price_usd, anchor
-            anchor = quote.price_usd
-    yield quote.coin_id, alert_no, quote.second, None, None, anchor
+    count = len(prices)
+    widths = [1 << level for level in range(count.bit_length())]
+    spans = [(prices, prices)]
+    for width in widths[:-1]:
+        low, high = spans[-1]
+        spans.append((np.minimum(low[:-width], low[width:]), np.maximum(high[:-width], high[width:])))
+    following = np.arange(1, count + 1)
+    for width, (low, high) in zip(widths[::-1], spans[::-1], strict=False):
+        stays_above = low.take(following, mode="clip") / prices > 1 - share
+        stays_below = high.take(following, mode="clip") / prices < 1 + share
+        following += width * (stays_above & stays_below & (following + width <= stops))
+
+    # One place past the end takes the links that lead nowhere.
+    links = np.append(np.where(following < stops, following, count), count)
+    reached = np.append(starts, False)
+    for _ in widths:
+        reached[links[reached]] = True
+        links = links[links]
+    return reached[:-1]

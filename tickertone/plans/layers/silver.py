@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickertone.operators.headlines import unique_headlines, with_time
 from tickertone.operators.quotes import QUOTE_VALUES, latest_versions
 from tickertone.operators.sentiment import Scoring
+from tickertone.operators.sizing import broadcast_if_small
 from tickertone.operators.snapshots import snapshot_quotes
 from tickertone.plans.inputs import default_scoring
 from tickertone.sources.bronze import read_headline_records, read_price_responses
-from tickertone.sources.lake import Lake, SilverMarket, SilverNews
+from tickertone.sources.lake import Lake, SilverMarket, SilverNews, WithdrawnTitles
 from tickertone.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,18 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed_at", F.current_timestamp())
 
 
+def unless_withdrawn(lake: Lake, scoring: Scoring) -> Scoring:
+    """The way into a lake's Silver news: drop the titles withdrawn from it, and score the rest."""
+
+    def admit(rows: DataFrame) -> DataFrame:
+        withdrawn = WithdrawnTitles(rows.sparkSession, lake.withdrawn_titles)
+        if withdrawn.holds():
+            rows = rows.join(broadcast_if_small(withdrawn.read()), "title", "left_anti")
+        return scoring(rows)
+
+    return admit
+
+
 def store_quotes(quotes: DataFrame, silver_path: str) -> SilverMarket:
     """Replace Silver market by the last fetched version of each typed quote."""
     silver = SilverMarket(quotes.sparkSession, silver_path)

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.functions.times import date_of
 from tickertone.sources.locations import Location
 from tickertone.sources.partitioned import PartitionedTable
 from tickertone.sources.scratch import scratch_path
+from tickertone.sources.segmented import SegmentedTable
 
 
 @dataclass(frozen=True)
@@ -18,9 +20,13 @@ class Lake:
     bronze_news: str
     silver_market: str
     silver_news: str
+    withdrawn_titles: str
+    retracted_news: str
     gold: str
     gold_csv: str
+    gold_history: str
     chart_series: str
+    dashboards: str
     compacted_news: str
     quarantine_market: str
     quarantine_news: str
@@ -34,9 +40,13 @@ class Lake:
             bronze_news=f"{root}/bronze/news",
             silver_market=f"{root}/silver/market",
             silver_news=f"{root}/silver/news",
+            withdrawn_titles=f"{root}/silver/withdrawn_titles",
+            retracted_news=f"{root}/silver/retracted_news",
             gold=f"{root}/gold/daily_metrics",
             gold_csv=f"{root}/gold/daily_metrics_csv",
+            gold_history=f"{root}/gold/history",
             chart_series=f"{root}/gold/chart_series",
+            dashboards=f"{root}/gold/dashboards",
             compacted_news=f"{root}/bronze/news_compacted",
             quarantine_market=f"{root}/quality/quarantine_market",
             quarantine_news=f"{root}/quality/quarantine_news",
@@ -78,7 +88,7 @@ class BronzeNews(PartitionedTable):
     format = "json"
 
 
-class SilverMarket(PartitionedTable):
+class SilverMarket(SegmentedTable):
     """One typed quote per asset and time. It remembers its fetch, so merges can rank versions."""
 
     title = "Silver market"
@@ -109,6 +119,18 @@ class SilverNews(PartitionedTable):
         return date_of("timestamp")
 
 
+class WithdrawnTitles(PartitionedTable):
+    """The titles that are kept out of Silver news, with the day on which each was withdrawn."""
+
+    title = "The withdrawn titles"
+    schema = "title string, withdrawn_on date"
+    keys = ("title",)
+    partition = "withdrawn_on"
+
+    def partition_value(self) -> Column:
+        return date_of(F.current_timestamp())
+
+
 class Gold(PartitionedTable):
     """Each asset's daily price and volume beside that day's news sentiment."""
 

@@ -1,7 +1,8 @@
 """Partitioned tables that a job can replace, extend or revise, and safely run again on."""
 
 import random
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.operators.joins import without_keys_of
-from tickertone.operators.ranking import first_per_key
 from tickertone.session import default_settings
 from tickertone.sources.locations import Location
 from tickertone.sources.scratch import store_table
@@ -47,7 +47,7 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self._location = Location(spark, path)
-        self._fields = StructType.fromDDL(self.schema)
+        self._fields = self._stored_fields = StructType.fromDDL(self.schema)
 
     def partition_value(self) -> Column:
         """The partition of a row, from its other columns."""
@@ -66,6 +66,10 @@ class PartitionedTable:
         """Whether any of some partitions is stored, or by default any at all."""
         return self._location.holds(self._folders(partitions))
 
+    def size_of(self, partition: object) -> int:
+        """The bytes of one partition's files."""
+        return (self._location / self._folder(partition)).size()
+
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that some rows belong to."""
         return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
@@ -82,7 +86,7 @@ class PartitionedTable:
         A table that another tool wrote without partition folders can be read too.
         """
         self.require()
-        rows = self._load([self.path])
+        rows = self._load([self.path]).select(*self._fields.names)
         return rows if self.holds() else self._conformed(rows)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
@@ -92,9 +96,9 @@ class PartitionedTable:
         """
         self.recover()
         folders = self._location.find(self._folders(partitions))
-        return self._load(folders) if folders else no_rows(self.spark, self._fields)
+        return self._load(folders).select(*self._fields.names)
 
-    def missing(self, rows: DataFrame, partitions: Collection) -> DataFrame:
+    def missing(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Those of some rows, all within ``partitions``, whose keys aren't stored yet."""
         return without_keys_of(rows, self.current(partitions), self.keys)
 
@@ -116,26 +120,6 @@ class PartitionedTable:
         }
         self._save(rows, "append", committer)
 
-    def upsert(self, rows: DataFrame, best_first: Sequence[Column]) -> set:
-        """Keep the best row of each key among the stored and the given rows.
-
-        The key must determine the partition. Returns the partitions that were touched.
-        """
-        rows = self._conformed(rows)
-        touched = self.partitions_of(rows)
-        if touched:
-            candidates = self.current(touched).unionByName(rows)
-            self.rewrite(touched, first_per_key(candidates, self.keys, best_first))
-        return touched
-
-    def swap(self, outdated: DataFrame, rows: DataFrame) -> None:
-        """Replace some stored rows by others, which may belong to different partitions."""
-        rows = self._conformed(rows)
-        touched = self.partitions_of(self._conformed(outdated).unionByName(rows))
-        if touched:
-            kept = without_keys_of(self.current(touched), outdated, self.keys)
-            self.rewrite(touched, kept.unionByName(rows), may_empty=True)
-
     def rewrite(
         self, partitions: Collection | None, rows: DataFrame, may_empty: bool = False
     ) -> None:
@@ -148,14 +132,9 @@ class PartitionedTable:
         if not self.holds(partitions):
             self.replace_partitions(rows)
             return
-        with (self._location / _REWRITES).working_folder("rewrite") as stage:
-            staged = store_table(self._conformed(rows), (stage / "rows").path)
-            if may_empty:
-                stored = map(basename, self._location.find(self._folders(partitions)))
-                for folder in set(stored) - set(map(self._folder, self.partitions_of(staged))):
-                    (stage / "emptied" / folder).touch()
-            with stage.marked(_STAGED):
-                self._publish(stage)
+        stored = map(basename, self._location.find(self._folders(partitions))) if may_empty else ()
+        with self._staging(self._conformed(rows), replacing=set(stored)):
+            pass
 
     def recover(self) -> None:
         """Publish the staged rows of a rewrite whose writer died, if there is one."""
@@ -164,12 +143,37 @@ class PartitionedTable:
                 self._publish(stage)
                 (stage / _PUBLISHED).touch()
 
+    @property
+    def _levels(self) -> list[str]:
+        """The columns that name the folders of a file, from the outermost on."""
+        return [self.partition]
+
+    @contextmanager
+    def _staging(self, rows: DataFrame, replacing: set[str]) -> Iterator[None]:
+        """Stage rows before a block and publish them after it, in place of some folders."""
+        with (self._location / _REWRITES).working_folder("rewrite") as stage:
+            staged = store_table(rows, (stage / "rows").path)
+            for folder in replacing and replacing - self._folders_of(staged):
+                (stage / "emptied" / folder).touch()
+            yield
+            with stage.marked(_STAGED):
+                self._publish(stage)
+
     def _publish(self, stage: Location) -> None:
-        rows = self.spark.read.schema(self._fields).parquet((stage / "rows").path)
+        rows = self.spark.read.schema(self._stored_fields).parquet((stage / "rows").path)
         self.replace_partitions(rows)
-        for marker in (stage / "emptied").children():
-            nothing = rows.drop(self.partition).limit(0)
-            nothing.write.save(f"{self.path}/{basename(marker.path)}", self.format, "overwrite")
+        depth = len(self._levels)
+        for marker in stage.find("emptied" + "/*" * depth):
+            folder = "/".join([self.path, *marker.split("/")[-depth:]])
+            rows.drop(*self._levels).limit(0).write.save(folder, self.format, "overwrite")
+
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        """The innermost folders that some rows belong to, relative to the table."""
+        names = [
+            F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), F.lit(_NULL_VALUE)))
+            for level in self._levels
+        ]
+        return {folder for (folder,) in rows.select(F.concat_ws("/", *names)).distinct().collect()}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self.partition, self.partition_value())
@@ -185,20 +189,24 @@ class PartitionedTable:
         return "{" + ",".join(map(self._folder, partitions)) + "}"
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._fields).options(basePath=self.path, **self.options)
+        if not folders:
+            return no_rows(self.spark, self._stored_fields)
+        reader = self.spark.read.options(basePath=self.path, **self.options)
         cores = self.spark.sparkContext.defaultParallelism
         one_wave = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, one_wave):
-            return reader.load(folders, self.format).select(*self._fields.names)
+            return reader.load(folders, self.format, self._stored_fields)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
+        writer = self._arranged(rows).write.options(**self.options, **options)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.save(self.path, self.format, mode, self._levels)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small partitions into one task and splits large ones over many, so
         # the number of files follows the size of the data.
         rows = self._conformed(rows).hint("rebalance", self.partition)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.partition, *self.sort_by)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.save(self.path, self.format, mode, self.partition, **self.options, **options)
+        return rows.sortWithinPartitions(self.partition, *self.sort_by) if self.sort_by else rows
 
 
 class PerAssetTable(PartitionedTable):

@@ -11,6 +11,7 @@ from tickertone.operators.joins import with_keys_of
 from tickertone.operators.moves import price_moves
 from tickertone.sources.partitioned import PartitionedTable, PerAssetTable
 from tickertone.sources.scratch import cached, scratch_path
+from tickertone.sources.segmented import SegmentedTable
 from tickertone.streaming.batches import for_each_batch, replay
 from tickertone.streaming.quotes import usable_quotes
 
@@ -30,7 +31,7 @@ class Alerts(PartitionedTable):
         return date_of("timestamp")
 
 
-class Anchors(PerAssetTable):
+class Anchors(PerAssetTable, SegmentedTable):
     """Where each asset's walk stands: its anchor, its last alert and its last accepted time."""
 
     title = "The anchors"
