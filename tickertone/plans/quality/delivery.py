@@ -173,4 +173,4 @@ def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quote_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of each asset's delay from a quote to its arrival."""
-    return age_quantiles(timed_quotes(read_table(spark, data_dir, "price_quotes")))
+    return age_quantiles(read_table(spark, data_dir, "price_quotes"))
