@@ -18,19 +18,18 @@ from tickertone.operators.sentiment import (
 from tickertone.plans.inputs import read_titles, read_verdicts
 from tickertone.sources.tables import read_table
 
-MAX_SCORER_WORDS = 500_000
 
-
-def balance_scorer(lexicon: DataFrame) -> Scorer:
+def balance_scorer(lexicon: DataFrame, max_words: int = 500_000) -> Scorer:
     """A scorer in plain Python: positive minus negative words, as a share of both.
 
     It raises for a title without such words. A Python function has to hold its word list in
-    memory, so a lexicon too large to broadcast is refused; ``with_sentiment`` takes any size.
+    memory, which is broadcast, so a lexicon of more than ``max_words`` polar words is refused.
+    ``with_sentiment`` takes any size.
     """
     signed = lexicon.where(F.col("polarity") != 0).select("word", F.signum("polarity"))
-    entries = signed.take(MAX_SCORER_WORDS + 1)
-    if len(entries) > MAX_SCORER_WORDS:
-        raise ValueError(f"a Python scorer holds at most {MAX_SCORER_WORDS} lexicon words")
+    entries = signed.take(max_words + 1)
+    if len(entries) > max_words:
+        raise ValueError(f"a Python scorer holds at most {max_words} lexicon words")
     shared = lexicon.sparkSession.sparkContext.broadcast(dict(entries))
 
     def score(title: str) -> float:
