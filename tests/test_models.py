@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import permutations, product
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.ml import PipelineModel
 from tests.brute_force import polarities, time_of, unique_records, words_of
 from tests.support import assert_same_rows, at, frame, raw, records_of, result_of, rows_of, run_sql
 from tickertone.operators.neighbours import nearest_neighbours
+from tickertone.plans.layers.rescore import silver_news_model_scoring
 from tickertone.plans.models.assets import approx_asset_peers, asset_behaviour_clusters
 from tickertone.plans.models.classifiers import (
     headline_tone_classifier,
@@ -112,6 +114,28 @@ def test_tone_model_is_accurate_on_later_rows_and_can_be_loaded(spark, data_dir,
     assert_same_rows(rescored.select(*tested.columns), rows)
 
 
+def test_five_thousand_verdicts_make_the_tone_model_right_four_times_in_five(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    rows = rows_of(headline_tone_classifier(spark, data_dir))
+    assert len(usable_verdicts(data_dir)) - len(rows) >= 5_000
+    assert fmean(label == predicted for _, label, predicted, _ in rows) >= 0.8
+
+
+def test_even_a_word_seen_once_among_more_words_than_weights_counts(spark):
+    rare = ["".join(letters) for letters in product("bcdfghjklm", repeat=3)]
+    verdicts = frame(spark, "title string, label int", zip(rare, [-1, 1] * 500, strict=True))
+    scored = rows_of(with_predicted_tone(verdicts, train_tone_model(verdicts, max_weights=900)))
+    assert fmean(label == predicted for _, label, predicted, _ in scored) > 0.7
+
+
+@result_of(silver_news_model_scoring)
+def test_the_saved_model_rescores_all_news_much_like_the_lexicon(result, data_dir):
+    rows = rows_of(result)
+    assert_same_rows([row[:3] for row in rows], daily_rows(data_dir, "FROM news"))
+    assert all(-1 <= new <= 1 and (title is not None or new == 0) for title, _, _, new in rows)
+    assert fmean(old * new > 0 for _, _, old, new in rows if old) >= 0.7
+
+
 def test_without_earlier_verdicts_every_title_is_neutral(spark, odd_dir):
     tested = headline_tone_classifier(spark, odd_dir, test_start=date(2000, 1, 1))
     expected = [(row["label_id"], row["label"], 0, 0.0) for row in usable_verdicts(odd_dir)]
@@ -186,6 +210,15 @@ def assert_close_to_best_peers(found, ids, vectors):
 
 @result_of(approx_asset_peers)
 def test_asset_peers(result, data_dir):
+    assert_close_to_best_peers(result, *return_series(data_dir))
+
+
+def test_asset_peers_among_two_hundred(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    assert_close_to_best_peers(approx_asset_peers(spark, data_dir), *return_series(data_dir))
+
+
+def return_series(data_dir):
     moves = daily_rows(
         data_dir,
         """SELECT coin_id, calc_date, daily_return FROM returns WHERE daily_return <> 0
@@ -193,8 +226,7 @@ def test_asset_peers(result, data_dir):
     )
     returns = {(coin_id, day): value for coin_id, day, value in moves}
     ids, days = (sorted(set(part)) for part in zip(*returns, strict=True))
-    vectors = np.array([[returns.get((coin_id, day), 0) for day in days] for coin_id in ids])
-    assert_close_to_best_peers(result, ids, vectors)
+    return ids, np.array([[returns.get((coin_id, day), 0) for day in days] for coin_id in ids])
 
 
 def test_neighbours_over_many_blocks_with_a_third_of_the_vectors_alike(spark):
@@ -258,3 +290,29 @@ def test_planted_themes_are_found(spark):
     main = {day.day: label.split(", ") for _, label, day, count, _ in found if count > 290}
     assert len(main) == len(themes) == len({topic_id for topic_id, *_ in found})
     assert all(set(label) <= set(themes[day - 1]) for day, label in main.items())
+
+
+def test_forty_themes_of_thousands_of_words_and_a_tiny_one_are_all_found(spark):
+    # The words are made up. The last theme has one title in 600.
+    chance = random.Random(4)
+    stems = ["".join(letters) for letters in product("qvwxzkj", repeat=2)][:41]
+    themes = [[stem + "".join(end) for end in product("abcdefgh", repeat=2)] for stem in stems]
+    strays, themes[-1] = sum(themes[:-1], []), themes[-1][:10]
+    news = [
+        (at("2024-01-01T12:00:00") + timedelta(day), " ".join([*chance.sample(theme, 4), "news", stray]))
+        for day, theme in enumerate(themes)
+        for stray in chance.choices(strays, k=600 if day < 40 else 40)
+    ]
+    table = frame(spark, "timestamp timestamp, title string", set(news))
+    found = sorted(rows_of(theme_metrics(table, raw(spark, "lexicon", []))), key=lambda row: row[3])
+    assert len(strays) > 2_048 and len({topic_id for topic_id, *_ in found} - {0}) == len(themes)
+    main = {day: (label, count) for _, label, day, count, _ in found}
+    for (_, (label, count)), theme in zip(sorted(main.items()), themes, strict=True):
+        assert set(label.split(", ")) <= set(theme) and count > (570 if len(theme) > 10 else 35)
+
+
+def test_the_sample_has_eight_themes_that_leave_few_news_out(spark, sample_dir):
+    counts = Counter()
+    for topic_id, _, _, count, _ in rows_of(headline_topics(spark, sample_dir)):
+        counts[topic_id] += count
+    assert len(counts.keys() - {0}) == 8 and counts[0] < 0.06 * counts.total()

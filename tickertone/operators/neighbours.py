@@ -2,14 +2,12 @@
 
 Vectors are sorted by the sides of the hyperplanes that they lie on, which brings similar ones
 together, and are compared only within blocks of that order. Several independent orders make up for
-the neighbours that one misses. Blocks have a fixed size however the vectors cluster.
+the neighbours that one misses. Blocks are cut by count, so clustered vectors can't swell one.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -17,23 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.ranking import top_per_key
-from tickertone.sources.scratch import materialise
+from tickertone.sources.scratch import Steps
 
 _HYPERPLANES = 40
-_MAX_ORDERS = 128
 _BLOCKS_PER_TASK = 4
 
+# A block's similarities are computed for so many of its vectors at a time.
+_ROWS_AT_ONCE = 512
 
-def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2_048) -> DataFrame:
+
+def nearest_neighbours(vectors: DataFrame, count: int, block_size: int | None = None) -> DataFrame:
     """For each vector ``count`` similar others: ``id``, ``place``, ``neighbour``, ``similarity``.
 
     Vectors are sparse and not zero: a string ``id``, and ``values`` at integer ``dimensions``, of
     which there are a few thousand at most. Similarities are exact, the choice approximate.
+
+    Larger blocks take more comparisons and fewer orders, each of which is a shuffle of all vectors.
+    By default they grow with the square root of the number of vectors, which balances the two.
     """
-    vectors = materialise(vectors.select("id", "dimensions", "values"))
-    block_count = max(math.ceil(vectors.count() / block_size), 1)
+    steps = Steps()
+    vectors = steps.store(vectors.select("id", "dimensions", "values"))
+    total = vectors.count()
+    block_size = block_size or count + 1 + 4 * math.isqrt(total)
+    block_count = max(math.ceil(total / block_size), 1)
     order_count = _orders_needed(block_count)
-    coded = materialise(
+    coded = steps.store(
         vectors.mapInPandas(
             partial(_with_codes, order_count=order_count),
             "id string, dimensions array<int>, values array<double>, codes array<bigint>",
@@ -56,9 +62,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2_048)
 
 def _orders_needed(block_count: int) -> int:
     """Each halving into blocks parts a vector from about a third of its weakest neighbours."""
-    if block_count == 1:
-        return 1
-    return min(math.ceil(2.5 * 1.5 ** math.log2(block_count)), _MAX_ORDERS)
+    return math.ceil(2.5 * 1.5 ** math.log2(block_count))
 
 
 def _unit_rows(dimensions: Sequence, values: Sequence) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +84,35 @@ def _with_codes(batches: Iterator[pd.DataFrame], order_count: int) -> Iterator[p
         yield batch.assign(codes=list(np.stack(codes, 1)))
 
 
+def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Cut each order's stretch into blocks. A rest of under half a block joins the last one."""
+    waiting = None
+    for batch in batches:
+        for order_no, rows in batch.groupby("order_no"):
+            if waiting is not None and waiting["order_no"].iat[0] != order_no:
+                yield waiting
+                waiting = None
+            waiting = pd.concat([waiting, rows])
+            while len(waiting) >= 1.5 * size:
+                yield waiting[:size]
+                waiting = waiting[size:]
+    if waiting is not None:
+        yield waiting
+
+
 def _search_blocks(
     batches: Iterator[pd.DataFrame], count: int, block_size: int
 ) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for _, ordered in groupby(rows, attrgetter("order_no")):
-        for block in batched(ordered, block_size):
-            ids, dimensions, values, *_ = zip(*block, strict=True)
-            kept = min(count, len(block) - 1)
-            _, matrix = _unit_rows(dimensions, values)
-            similarity = matrix @ matrix.T
-            np.fill_diagonal(similarity, -np.inf)
+    for block in _blocks(batches, block_size):
+        ids, kept = block["id"].to_numpy(), min(count, len(block) - 1)
+        _, matrix = _unit_rows(list(block["dimensions"]), list(block["values"]))
+        for first in range(0, len(block), _ROWS_AT_ONCE):
+            similarity = matrix[first : first + _ROWS_AT_ONCE] @ matrix.T
+            np.fill_diagonal(similarity[:, first:], -np.inf)
             best = np.argpartition(-similarity, kept, axis=1)[:, :kept]
-            ids = np.array(ids, dtype=object)
             yield pd.DataFrame(
                 {
-                    "id": np.repeat(ids, kept),
+                    "id": np.repeat(ids[first : first + _ROWS_AT_ONCE], kept),
                     "neighbour": ids[best].ravel(),
                     "similarity": np.take_along_axis(similarity, best, 1).ravel().clip(-1, 1),
                 }

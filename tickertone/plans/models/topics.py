@@ -1,139 +1,170 @@
 """Discover the themes of the news without labels, and follow each one's volume and sentiment.
 
-A headline has too few words to fit a topic mixture to. The words themselves are clustered instead,
-spectrally, by how often they share a title. That takes one distributed pass for a co-occurrence
-matrix whose size the vocabulary limit fixes, and the same titles always give the same themes. The
-same limit bounds the themes' words, which are broadcast to assign every title.
+A headline has too few words to fit a topic mixture to, so the words are grouped instead. Every
+word starts as a group of its own. In each pass every group joins the one that it stands near most
+in excess of chance, until none has a significant partner left. The data thus decide how many
+themes there are, and a theme shows once it has a few dozen titles, whatever their share.
+
+Only meetings that happen in both orders count. That tells the words of a subject from names and
+set phrases, whose order is fixed. Words, meetings and groups are all tables; none is collected.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import words
+from tickertone.operators.components import connected_components
 from tickertone.operators.daily import counted_news_measures
 from tickertone.operators.headlines import titles_per_day
+from tickertone.operators.joins import look_up
+from tickertone.operators.ranking import first_per_key, top_per_key
 from tickertone.operators.sentiment import with_sentiment
+from tickertone.operators.sizing import broadcast_if_small
 from tickertone.plans.inputs import read_news
-from tickertone.sources.scratch import materialise
+from tickertone.sources.scratch import Steps, cached, materialise
 from tickertone.sources.tables import read_table
 
-MAX_VOCABULARY = 2_048
-MAX_THEMES = 30
 WORDS_PER_LABEL = 6
 
-# A theme's word is in at least so many titles, and in a share of all titles between these two.
-_MIN_TITLES = 5
-_MIN_SHARE, _MAX_SHARE = 0.002, 0.05
+# Two words meet if they stand at most this far apart, which keeps the work linear in a title.
+_REACH = 2
+
+# Groups join if they meet this many times as often as by chance, with a margin in standard errors.
+_MIN_LIFT, _MARGIN = 2.0, 1.5
 
-_THEME_WORDS = pa.schema(
-    {"term": "string", "topic_id": "int32", "topic_words": "string", "loading": "double"}
-)
+# A group is filler, and no theme, if it prevails in less than this share of the titles it is in.
+_MIN_PREVALENCE = 0.25
 
 
-def discover_themes(
-    titles: DataFrame, lexicon: DataFrame, theme_count: int | None = None
-) -> DataFrame:
-    """Assign the telling words among the titles' ``terms`` to themes, numbered from 1 by size.
+def word_groups(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``word`` of the titles' ``terms`` that joins a group, with that group's id as ``theme``.
 
-    Without ``theme_count`` the widest gap in the spectrum decides how many themes there are.
+    ``inside`` counts its meetings within the group, and ``loading`` is their share of all that it
+    has. The lexicon's words carry tone rather than subject, and take no part.
     """
-    spark = titles.sparkSession
-    term_sets = materialise(titles.select("terms").distinct())
-    vocabulary = _telling_words(term_sets, lexicon)
-    if len(vocabulary) < 2:
-        return spark.createDataFrame(_THEME_WORDS.empty_table())
-    loadings = _theme_loadings(_cooccurrences(term_sets, vocabulary), theme_count)
-    strength, theme_of = loadings.max(axis=1), loadings.argmax(axis=1)
-    strongest_first = np.argsort(-strength.round(9), stable=True)[: np.sum(strength > 0)]
-    themes = [strongest_first[theme_of[strongest_first] == theme] for theme in np.unique(theme_of)]
-    themes.sort(key=lambda members: -strength[members].sum())
-    rows = []
-    for number, members in enumerate(themes, start=1):
-        label = ", ".join(vocabulary[word] for word in members[:WORDS_PER_LABEL])
-        theme = {"topic_id": number, "topic_words": label}
-        rows += [{**theme, "term": vocabulary[word], "loading": strength[word]} for word in members]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _THEME_WORDS))
-
-
-def _telling_words(term_sets: DataFrame, lexicon: DataFrame) -> list[str]:
-    """Words neither rare nor ubiquitous. The lexicon's carry tone rather than subject."""
-    total = term_sets.count()
-    usable = F.col("count").between(max(_MIN_TITLES, _MIN_SHARE * total), _MAX_SHARE * total)
-    commonest = (
-        term_sets.select(F.explode("terms").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(usable & (F.length("word") > 2))
-        .join(lexicon, "word", "left_anti")
-        .orderBy(F.desc("count"), "word")
+    states, components = Steps(), Steps()
+    with cached(_meetings(titles, lexicon)) as meetings:
+        both_orders = F.col("before") + F.col("after")
+        members = states.store(
+            meetings.groupBy("word")
+            .agg(F.sum(both_orders).alias("degree"))
+            .withColumn("theme", F.xxhash64("word"))
+        )
+        (total,) = members.agg(F.sum("degree")).first()
+        while True:
+            joins = connected_components(_best_partners(meetings, members, total), components)
+            if joins.isEmpty():
+                break
+            joined = members.join(joins.toDF("theme", "root"), "theme", "left")
+            theme = F.coalesce("root", "theme").alias("theme")
+            members = states.store(joined.select("word", "degree", theme))
+        return states.store(
+            _with_themes(meetings, members)
+            .where(F.col("theme") == F.col("other_theme"))
+            .groupBy("word", "theme")
+            .agg(F.sum(both_orders).alias("inside"), F.first("degree").alias("degree"))
+            .select("word", "theme", "inside", (F.col("inside") / F.col("degree")).alias("loading"))
+        )
+
+
+def _meetings(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """In how many distinct titles each ``word`` stands just ``before`` and ``after`` an ``other``."""
+    steps = [step for step in range(-_REACH, _REACH + 1) if step]
+    toned = broadcast_if_small(lexicon.select("word"))
+    return (
+        titles.select("terms")
+        .distinct()
+        .select("terms", F.posexplode("terms").alias("place", "word"))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .select("word", "step", F.get("terms", F.col("place") + F.col("step")).alias("other"))
+        .dropna(subset="other")
+        .groupBy("word", "other")
+        .agg(F.count_if(F.col("step") > 0).alias("before"), F.count_if(F.col("step") < 0).alias("after"))
+        .join(toned, "word", "left_anti")
+        .join(toned.toDF("other"), "other", "left_anti")
+    )
+
+
+def _with_themes(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    others = members.select(F.col("word").alias("other"), F.col("theme").alias("other_theme"))
+    return meetings.join(broadcast_if_small(members), "word").join(broadcast_if_small(others), "other")
+
+
+def _best_partners(meetings: DataFrame, members: DataFrame, total: int | None) -> DataFrame:
+    """Each group that has a significant partner, with the best of them."""
+    volumes = members.groupBy("theme").agg(F.sum("degree").cast("double").alias("volume"))
+    between = (
+        _with_themes(meetings, members)
+        .where(F.col("theme") != F.col("other_theme"))
+        .groupBy("theme", "other_theme")
+        .agg((2 * F.least(F.sum("before"), F.sum("after"))).alias("mutual"))
+        .withColumn("assured", F.col("mutual") - _MARGIN * F.sqrt("mutual"))
+        .where(F.col("assured") > 0)
     )
-    return [row.word for row in commonest.take(MAX_VOCABULARY)]
-
-
-def _cooccurrences(term_sets: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much weight each two words share, every title having a weight of one to spread."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    unit = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(term_sets))
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(unit.select("unit")), 0, len(vocabulary))
-    return rows.computeGramianMatrix().toArray() * (1 - np.eye(len(vocabulary)))
-
-
-def _theme_loadings(shared: np.ndarray, theme_count: int | None) -> np.ndarray:
-    """Regularised spectral clustering, with the pivoted rotation of Damle et al. (2019)."""
-    degree = shared.sum(axis=1)
-    scale = np.sqrt(degree + max(degree.mean(), 1.0))
-    values, vectors = np.linalg.eigh(shared / np.outer(scale, scale))
-    if theme_count is None:
-        # The first eigenvalue reflects only how common words are, so the gap after it is skipped.
-        gaps = -np.diff(values[::-1][1 : MAX_THEMES + 1])
-        theme_count = 2 + int(gaps.argmax()) if len(gaps) else 1
-    basis = vectors[:, -theme_count:]
-    remainder, anchors = basis, []
-    for _ in range(basis.shape[1]):
-        anchors.append((remainder**2).sum(axis=1).argmax())
-        axis = remainder[anchors[-1]] / np.linalg.norm(remainder[anchors[-1]])
-        remainder = remainder - np.outer(remainder @ axis, axis)
-    left, _, right = np.linalg.svd(basis[anchors].T)
-    return basis @ left @ right
-
-
-def theme_metrics(news: DataFrame, lexicon: DataFrame, theme_count: int | None = None) -> DataFrame:
+    between = look_up(between, volumes, ["theme"])
+    between = look_up(between, volumes.toDF("other_theme", "other_volume"), ["other_theme"])
+    by_chance = F.col("volume") * F.col("other_volume") / total
+    gains = between.withColumn("gain", F.col("assured") - _MIN_LIFT * by_chance)
+    best = first_per_key(gains.where(F.col("gain") > 0), ["theme"], [F.desc("gain"), "other_theme"])
+    return best.select("theme", "other_theme")
+
+
+def theme_metrics(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The number and mean score of each theme's news per date.
 
-    A title belongs to the theme on which its words load most. Theme 0, which has no words, takes
-    the titles that hold none of any theme's, so a date's counts add up to all its news.
+    A title belongs to the group on which its words load most. A group is a theme if it has words
+    enough for a label, ``topic_words``, and isn't mere filler. Its ``topic_id`` is a hash of its
+    leading word, and so lasts from run to run. Theme 0, which has no words, takes all other
+    titles, so a date's counts add up to all its news.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    all_words = F.sort_array(F.array_distinct(words(F.coalesce("title", F.lit("")))))
-    terms = F.filter(all_words, lambda word: ~word.isin(stop_words))
-    titles = materialise(with_sentiment(titles_per_day(news), lexicon).withColumn("terms", terms))
-    themes = discover_themes(titles, lexicon, theme_count)
+    titles = materialise(with_sentiment(titles_per_day(news), lexicon).withColumn("terms", _terms()))
+    grouped = word_groups(titles, lexicon)
+    leading = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = (
+        top_per_key(grouped, ["theme"], [F.desc("inside"), "word"], WORDS_PER_LABEL)
+        .groupBy("theme")
+        .agg(leading.alias("leading"))
+        .where(F.size("leading") == WORDS_PER_LABEL)
+    )
+    loadings = materialise(grouped.join(labels, "theme", "left_semi"))
 
     title = ["calc_date", "title", "news_count", "sentiment_score"]
-    # The small term decides between equal loadings, in favour of the larger theme.
-    fit = F.sum("loading") - F.col("topic_id") * 1e-12
-    sentiment_index, news_count = counted_news_measures()
-    days = (
+    fits = materialise(
         titles.repartition("calc_date", "title")
-        .withColumn("term", F.explode_outer("terms"))
-        .join(F.broadcast(themes), "term", "left")
-        .fillna({"topic_id": 0, "loading": 0.0})
-        .groupBy(*title, "topic_id")
-        .agg(fit.alias("fit"))
+        .withColumn("word", F.explode_outer("terms"))
+        .join(broadcast_if_small(loadings), "word", "left")
+        .groupBy(*title, "theme")
+        .agg(F.round(F.sum("loading"), 9).alias("fit"))
         .groupBy(*title)
-        .agg(F.max_by("topic_id", "fit").alias("topic_id"))
-        .groupBy("topic_id", "calc_date")
-        .agg(news_count, sentiment_index)
+        .agg(F.max(F.struct("fit", "theme"))["theme"].alias("theme"), F.collect_list("theme").alias("rivals"))
+        .drop("title")
     )
-    labels = themes.select("topic_id", "topic_words").distinct()
-    return days.join(F.broadcast(labels), "topic_id", "left").select(
-        "topic_id", "topic_words", "calc_date", "news_count", "sentiment_index"
+    themes = (
+        fits.select(F.col("theme").alias("winner"), F.explode("rivals").alias("theme"))
+        .groupBy("theme")
+        .agg(F.avg((F.col("winner") == F.col("theme")).cast("int")).alias("prevalence"))
+        .where(F.col("prevalence") >= _MIN_PREVALENCE)
+        .join(labels, "theme")
+        .select(
+            "theme",
+            F.shiftrightunsigned(F.xxhash64(F.col("leading")[0]), 1).alias("topic_id"),
+            F.array_join("leading", ", ").alias("topic_words"),
+        )
     )
+    sentiment_index, news_count = counted_news_measures()
+    return (
+        look_up(fits, themes, ["theme"])
+        .groupBy(F.coalesce("topic_id", F.lit(0)).alias("topic_id"), "topic_words", "calc_date")
+        .agg(news_count, sentiment_index)
+    )
+
+
+def _terms() -> Column:
+    """A title's distinct words in order, without function words."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    all_words = F.array_distinct(words(F.coalesce("title", F.lit(""))))
+    return F.filter(all_words, lambda word: ~word.isin(stop_words))
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
