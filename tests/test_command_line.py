@@ -1,16 +1,28 @@
 import json
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, headline, run_sql, write_files
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    headline,
+    records_of,
+    run_sql,
+    write_files,
+)
 from tickertone.catalog import JOBS
 from tickertone.cli import main
 from tickertone.plans.layers.sql import GOLD_ROWS, SILVER_QUOTES
 from tickertone.plans.market.sql import CANDLES
-from tickertone.sources.lake import BronzeNews, read_gold_csv
+from tickertone.plans.models.classifiers import model_scoring
+from tickertone.sources.lake import BronzeNews, SilverNews, read_gold_csv
 from tickertone.sources.tables import table_path
 
 
@@ -123,3 +135,40 @@ def test_bronze_that_a_run_landed_is_compacted_and_checked(spark, lake, tickerto
     assert_same_rows(compacted, BronzeNews(spark, lake.bronze_news).read().select("page_id", *columns))
     faults = spark.read.parquet(lake.quarantine_news).select("file_id", "reason")
     assert_same_rows(faults, [(-1, "no_title")])
+
+
+def test_a_later_application_scores_with_the_model_and_reads_the_pictures(
+    spark, odd_dir, tmp_path, lake, tickertone
+):
+    feeds = "--quotes {data}/price_quotes.parquet --headlines {data}/headlines.parquet"
+    assert tickertone(f"refresh {feeds} --lake {{tmp}}/lake --scoring english") == 0
+    assert tickertone("charts --lake {tmp}/lake") == 0
+    stored = data_files(lake.silver_news)
+    rescore = f"rescore-news --lake {tmp_path}/lake --scoring model={tmp_path}/tone"
+    assert tickertone(rescore) == 1 and data_files(lake.silver_news) == stored
+    assert tickertone("train-tone --data {data} --model {tmp}/tone") == 0
+    assert tickertone("train-tone --data {data} --model {tmp}/tone") == 1
+
+    script = "import sys, tickertone.cli as c; sys.exit(max(c.main(a.split()) for a in sys.argv[1:]))"
+    command = [sys.executable, "-c", script, rescore, f"draw --lake {tmp_path}/lake --asset alpha"]
+    later = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert b"</svg>" in later.stdout
+    news = SilverNews(spark, lake.silver_news).read().select("title", "sentiment_score")
+    assert_same_rows(news, model_scoring(f"{tmp_path}/tone")(news.select("title")))
+
+
+def test_drafts_and_history_are_stored_where_they_are_asked_for(spark, odd_dir, tmp_path, tickertone):
+    feeds = "--quotes {data}/price_quotes.parquet --headlines {data}/headlines.parquet"
+    for step in [
+        "learn-lexicon --data {data} --table {tmp}/weights",
+        "sketch-titles --data {data} --table {tmp}/sketches",
+        f"history {feeds} --lake {{tmp}}/lake --scoring lexicon={{data}}/lexicon.parquet",
+        "as-of --lake {tmp}/lake --day 2024-02-28 --out {tmp}/then",
+    ]:
+        assert tickertone(step) == 0
+    assert data_files(tmp_path / "weights") and data_files(tmp_path / "sketches")
+    known = {
+        feed: [row for row in records_of(odd_dir, feed) if row[arrival] < at("2024-02-29T00:00:00")]
+        for feed, arrival in (("price_quotes", "fetched_at"), ("headlines", "landed_at"))
+    }
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/then"), run_sql(odd_dir, GOLD_ROWS, **known))

@@ -8,6 +8,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -22,16 +23,18 @@ from tests.support import (
     run_sql,
     write_files,
 )
+from tickertone.operators.daily import in_gold_order
 from tickertone.operators.sentiment import with_custom_sentiment
 from tickertone.operators.snapshots import snapshot_quotes, unpivot_assets
 from tickertone.plans.inputs import lexicon_scoring
 from tickertone.plans.layers import compaction, medallion
+from tickertone.plans.layers.analyst import DAILY_METRICS_QUERY, query_silver
 from tickertone.plans.layers.bronze import land_headlines, land_prices
-from tickertone.plans.layers.charts import dashboard_charts
-from tickertone.plans.layers.dashboard import build_chart_series
+from tickertone.plans.layers.charts import dashboard_charts, publish_dashboards
+from tickertone.plans.layers.dashboard import asset_series, build_chart_series
 from tickertone.plans.layers.gold import build_gold, lake_of_flat_feeds, load_flat_feeds
 from tickertone.plans.layers.silver import build_silver_market, build_silver_news, store_news
-from tickertone.plans.layers.sql import CHART_POINTS, GOLD_ROWS
+from tickertone.plans.layers.sql import CHART_POINTS, GOLD_ROWS, ONE_ASSETS_POINTS
 from tickertone.plans.quality.gold import check_gold
 from tickertone.plans.quality.quarantine import headline_faults
 from tickertone.sources.bronze import read_price_responses
@@ -147,16 +150,18 @@ def test_the_csv_copy_has_a_header_and_golds_rows_in_order(spark, odd_dir, full_
     assert keys == [(str(day or ""), coin_id) for day, coin_id, *_ in rows_of(expected)]
 
 
-def test_sql_over_the_silver_views_agrees_with_gold(spark, full_lake):
-    gold = build_gold(spark, full_lake).read()
-    stated = spark.sql(
-        """SELECT calc_date, coin_id, max(volume_24h), max(news_count)
-           FROM (SELECT *, (SELECT count(*) FROM silver_news n WHERE n.calc_date = m.calc_date)
-                               AS news_count
-                 FROM silver_market m)
-           GROUP BY ALL"""
-    )
-    assert_same_rows(stated, gold.drop("price_usd", "sentiment_index"))
+def test_sql_over_the_silver_views_gives_gold_in_its_order(spark, full_lake):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    gold = in_gold_order(build_gold(spark, full_lake).read())
+    stated = query_silver(spark, full_lake, f"{DAILY_METRICS_QUERY};")
+    assert stated.dtypes == gold.dtypes and rows_of(stated) == rows_of(gold)
+
+
+def test_sql_can_neither_change_silver_nor_run_without_it(spark, full_lake, lake):
+    with pytest.raises(ParseException):
+        query_silver(spark, full_lake, "INSERT INTO silver_news SELECT * FROM silver_news")
+    with pytest.raises(FileNotFoundError, match="Silver market"):
+        query_silver(spark, lake, "SELECT 1")
 
 
 def test_gold_builds_from_silver_without_date_folders(spark, odd_dir, full_lake, lake):
@@ -188,16 +193,45 @@ def test_gold_of_undated_quotes_alone_can_be_checked(spark, lake, scoring, tmp_p
     assert_same_rows(issues, [(None, "alpha", "no_date"), (None, "alpha", "no_volume")])
 
 
-def test_one_assets_series_is_read_in_date_order(spark, odd_dir, full_lake, lake):
-    series = build_chart_series(spark, full_lake.gold_csv, lake.chart_series).series("ALPHA")
+def test_one_assets_series_is_read_in_date_order_from_one_shard(spark, odd_dir, full_lake, lake):
+    stored = build_chart_series(spark, full_lake.gold_csv, lake.chart_series)
+    assert stored.series("ALPH%").isEmpty()
+    own_shard = f"shard={stored.read().where("coin_id = 'ALPHA'").first().shard}/"
+    others = [name for name in data_files(stored.path) if not name.startswith(own_shard)]
+    for name in others:
+        Path(stored.path, name).write_text("Spoilt on purpose, so that reading it would fail.")
     expected = run_sql(odd_dir, f"FROM ({CHART_POINTS}) WHERE coin_id = 'ALPHA' ORDER BY calc_date")
-    assert rows_of(series) == rows_of(expected)
+    assert others and rows_of(stored.series("ALPHA")) == rows_of(expected)
+
+
+def test_the_series_of_the_busiest_sample_asset(spark, sample_dir):
+    series, expected = asset_series(spark, sample_dir), run_sql(sample_dir, ONE_ASSETS_POINTS)
+    assert series.columns == expected.column_names and rows_of(series) == rows_of(expected) != []
 
 
-def test_no_series_is_written_without_the_csv_copy(spark, lake):
+def test_no_series_and_no_picture_is_written_without_the_csv_copy(spark, lake):
     with pytest.raises(FileNotFoundError, match="CSV copy"):
         build_chart_series(spark, lake.gold_csv, lake.chart_series)
-    assert not Path(lake.chart_series).exists()
+    with pytest.raises(FileNotFoundError, match="CSV copy"):
+        publish_dashboards(spark, lake)
+    assert not Path(lake.chart_series).exists() and not Path(lake.dashboards).exists()
+
+
+def test_publishing_leaves_each_asset_one_picture_that_labels_every_price(spark, odd_dir, full_lake):
+    publish_dashboards(spark, full_lake)
+    pictures = rows_of(publish_dashboards(spark, full_lake).read())
+    assets = {coin_id for _, coin_id, *_ in rows_of(run_sql(odd_dir, GOLD_ROWS))}
+    assert sorted(row[0] for row in pictures) == sorted(assets)
+    points = run_sql(odd_dir, f"FROM ({CHART_POINTS}) ORDER BY calc_date").to_pylist()
+    for coin_id, _, file, point_count, label_count, svg, _ in pictures:
+        own = [point for point in points if point["coin_id"] == coin_id]
+        texts = [text.text for text in ElementTree.fromstring(svg).findall("{*}text")]
+        labels = [point["price_label"] for point in own if point["price_usd"] is not None]
+        assert [text for text in texts if text.startswith("$")] == labels
+        assert {"Price (USD)", *(point["date_label"] for point in own)} <= set(texts)
+        assert (point_count, label_count) == (len(own), len(labels))
+        assert file == f"{coin_id}_trend_dashboard.svg"
+    assert min(row[3] for row in pictures) == 0 and max(row[4] for row in pictures) > 16
 
 
 def test_each_picture_draws_every_point_to_scale(spark, odd_dir):

@@ -1,6 +1,7 @@
 """The properties of the plans that keep the jobs fast on a cluster."""
 
 import re
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
@@ -11,15 +12,18 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, data_files, epoch, run_sql
 from tickertone.operators import sizing
 from tickertone.operators.joins import look_up
+from tickertone.operators.moves import price_moves
 from tickertone.operators.quotes import typed_quotes
 from tickertone.plans.layers import previews
 from tickertone.plans.layers.silver import store_quotes
 from tickertone.plans.market.daily import daily_candles
+from tickertone.plans.models.lexicons import propagated_polarities
 from tickertone.plans.news import headings, mentions, scores
 from tickertone.plans.news.sql import MENTIONS, MODIFIED_SCORES
 from tickertone.plans.quality.prices import change_disagreements
 from tickertone.session import default_settings
 from tickertone.sources.scratch import materialise, scratch_path
+from tickertone.sources.tables import no_rows, read_tables
 from tickertone.streaming.batches import for_each_batch, replay
 
 # Shrinks the sizes at which Spark splits a partition, so that small inputs behave like large ones.
@@ -136,14 +140,40 @@ def test_micro_batches_can_split_hot_keys_too(spark, odd_dir):
     assert adaptive == ["true"] * 3
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark, tmp_path):
+def sharing(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    files = materialise(session.range(3)).inputFiles()
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    return session
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark, tmp_path):
+    files = materialise(sharing(spark, tmp_path).range(3)).inputFiles()
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_an_iteration_leaves_only_its_last_step(spark, odd_dir, tmp_path):
+    headlines, lexicon = read_tables(sharing(spark, tmp_path), odd_dir, "headlines", "lexicon")
+    assert not propagated_polarities(headlines, lexicon, passes=4).isEmpty()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with ExitStack() as later:
+        with default_settings(spark, {key: "1m"}):
+            later.enter_context(default_settings(spark, {key: "1m"}))
+        assert spark.conf.get(key, None) == "1m"
+    assert spark.conf.get(key, None) is None
+
+
+def test_alerts_shuffle_all_quotes_only_once(spark, hot_quotes, plan_of):
+    anchors = no_rows(spark, "coin_id string, alert_no int, timestamp timestamp, anchor_price double")
+    plan = plan_of(price_moves(typed_quotes(hot_quotes), anchors, 0.1))
+    in_order = re.findall(r"^\(\d+\) (Exchange|MapInPandas)", plan, re.MULTILINE)
+    assert in_order == ["Exchange", "MapInPandas"] * 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,15 +1,18 @@
 """Every job that runs over a folder of raw tables, as a function of ``(spark, data_dir)``."""
 
 from tickertone.plans.layers import (
+    analyst,
     bronze,
     charts,
     compaction,
     dashboard,
     gold,
+    history,
     incremental,
     medallion,
     previews,
     rescore,
+    retraction,
     silver,
 )
 from tickertone.plans.market import assets, breadth, daily, feeds
@@ -32,7 +35,11 @@ _ALL = (
     silver.silver_market_build,
     silver.silver_news_build,
     gold.gold_daily_metrics,
+    analyst.gold_from_sql,
+    history.gold_version_history,
     dashboard.dashboard_series,
+    dashboard.asset_series,
+    charts.dashboard_publish,
     charts.dashboard_charts,
     medallion.medallion_end_to_end,
     medallion.medallion_restart,
@@ -40,6 +47,10 @@ _ALL = (
     incremental.silver_news_append,
     incremental.gold_incremental_refresh,
     rescore.sentiment_rescore_backfill,
+    rescore.silver_news_model_scoring,
+    retraction.news_retraction,
+    previews.snapshot_json_scan,
+    previews.news_json_scan,
     previews.flatten_map,
     previews.dedup_quotes,
     previews.dedup_news,

@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import PySparkException
@@ -13,11 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.catalog import JOBS
 from tickertone.operators.english import with_english_sentiment
 from tickertone.operators.sentiment import Scoring, with_custom_sentiment, with_modified_sentiment
-from tickertone.plans.inputs import lexicon_scoring
+from tickertone.plans.inputs import lexicon_scoring, read_verdicts
 from tickertone.plans.layers import bronze, compaction, dashboard, incremental, medallion, rescore
-from tickertone.plans.layers.charts import chart_pictures
-from tickertone.plans.layers.gold import build_gold, register_silver
-from tickertone.plans.layers.silver import build_silver_market, build_silver_news
+from tickertone.plans.layers.analyst import query_silver
+from tickertone.plans.layers.charts import Dashboards, publish_dashboards
+from tickertone.plans.layers.gold import build_gold
+from tickertone.plans.layers.history import GoldVersions, build_gold_history
+from tickertone.plans.layers.retraction import retract_news
+from tickertone.plans.layers.silver import build_silver_market, build_silver_news, unless_withdrawn
+from tickertone.plans.models.classifiers import model_scoring, save_tone_model
+from tickertone.plans.models.lexicons import learned_lexicon
+from tickertone.plans.news.sightings import approx_distinct_headlines
 from tickertone.plans.quality.gold import check_gold
 from tickertone.plans.quality.quarantine import quarantine_headlines, quarantine_prices
 from tickertone.session import build_session
@@ -36,7 +43,12 @@ OPTION_HELP = {
     "quotes": "Parquet data with the schema of price_quotes",
     "headlines": "Parquet data with the schema of headlines",
     "scoring": "how to score headlines: lexicon=PATH, modifiers=PATH (a lexicon with its negations "
-    "and intensifiers), english (built in) or python=MODULE:FUNCTION",
+    "and intensifiers), english (built in), model=PATH (a saved tone model) or "
+    "python=MODULE:FUNCTION",
+    "titles": "Parquet data with a column named title",
+    "model": "new folder for the model",
+    "table": "folder of the Parquet table to replace",
+    "day": "a UTC date, as YYYY-MM-DD",
     "checkpoint": "folder in which the stream keeps its progress",
     "asset": "an asset's id",
     "query": "Spark SQL over the views silver_market and silver_news",
@@ -72,7 +84,7 @@ def land_headlines(spark: SparkSession, lake: Lake, pages: str) -> None:
 def silver(spark: SparkSession, lake: Lake, scoring: Scoring) -> None:
     """Rebuild both Silver tables from Bronze."""
     build_silver_market(spark, lake.bronze_market, lake.silver_market)
-    build_silver_news(spark, lake.bronze_news, scoring, lake.silver_news)
+    build_silver_news(spark, lake.bronze_news, unless_withdrawn(lake, scoring), lake.silver_news)
 
 
 def gold(spark: SparkSession, lake: Lake) -> None:
@@ -101,6 +113,37 @@ def rescore_news(spark: SparkSession, lake: Lake, scoring: Scoring, out: str | N
     _deliver(rescore.rescore_news(SilverNews(spark, lake.silver_news), scoring), out)
 
 
+def retract(spark: SparkSession, lake: Lake, titles: str) -> None:
+    """Withdraw headlines from Silver for good, and correct Gold."""
+    retract_news(lake, spark.read.parquet(titles))
+
+
+def history(spark: SparkSession, lake: Lake, quotes: str, headlines: str, scoring: Scoring) -> None:
+    """Store every version that Gold's rows have had as the flat feeds arrived."""
+    feeds = read_as(spark, quotes, "price_quotes"), read_as(spark, headlines, "headlines")
+    build_gold_history(*feeds, scoring, lake.gold_history)
+
+
+def as_of(spark: SparkSession, lake: Lake, day: date, out: str | None = None) -> None:
+    """Show Gold as it stood at the end of a day, from the stored history."""
+    _deliver(GoldVersions(spark, lake.gold_history).as_of(day), out)
+
+
+def train_tone(spark: SparkSession, data: str, model: str) -> None:
+    """Train the tone model on all of headline_labels and save it, for --scoring model=PATH."""
+    save_tone_model(read_verdicts(spark, data), model)
+
+
+def learn_lexicon(spark: SparkSession, data: str, table: str) -> None:
+    """Fit word weights to headline_labels and store them."""
+    learned_lexicon(spark, data, store_at=table)
+
+
+def sketch_titles(spark: SparkSession, data: str, table: str, out: str | None = None) -> None:
+    """Store a mergeable summary of the titles of each outlet and week, and show their counts."""
+    _deliver(approx_distinct_headlines(spark, data, store_at=table), out)
+
+
 def compact(spark: SparkSession, lake: Lake) -> None:
     """Copy the records of Bronze's small headline files into a few large ones per date."""
     compaction.compact_news(read_headline_files(spark, lake.bronze_news), lake.compacted_news)
@@ -120,23 +163,27 @@ def check(spark: SparkSession, lake: Lake) -> None:
 
 
 def charts(spark: SparkSession, lake: Lake) -> None:
-    """Rebuild every asset's chart series from the CSV copy of Gold."""
+    """Rebuild every asset's chart series and picture from the CSV copy of Gold."""
     dashboard.build_chart_series(spark, lake.gold_csv, lake.chart_series)
+    publish_dashboards(spark, lake)
+
+
+def series(spark: SparkSession, lake: Lake, asset: str, out: str | None = None) -> None:
+    """Show one asset's stored chart series in date order."""
+    _deliver(dashboard.ChartSeries(spark, lake.chart_series).series(asset), out)
 
 
 def draw(spark: SparkSession, lake: Lake, asset: str) -> None:
-    """Print one asset's dashboard as an SVG picture, from its stored chart series."""
-    points = dashboard.ChartSeries(spark, lake.chart_series).read_asset(asset)
-    picture = chart_pictures(points).first()
-    if picture is None:
-        raise FileNotFoundError(f"no chart series for {asset!r} at {lake.chart_series}")
-    print(picture.svg, end="")
+    """Print one asset's stored dashboard as an SVG picture."""
+    stored = Dashboards(spark, lake.dashboards).read_asset(asset).first()
+    if stored is None:
+        raise FileNotFoundError(f"no picture of {asset!r} at {lake.dashboards}")
+    print(stored.picture, end="")
 
 
 def sql(spark: SparkSession, lake: Lake, query: str, out: str | None = None) -> None:
     """Run a SQL query over Silver."""
-    register_silver(spark, lake)
-    _deliver(spark.sql(query), out)
+    _deliver(query_silver(spark, lake, query), out)
 
 
 def report(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
@@ -154,10 +201,17 @@ COMMANDS = (
     refresh,
     follow,
     rescore_news,
+    retract,
+    history,
+    as_of,
+    train_tone,
+    learn_lexicon,
+    sketch_titles,
     compact,
     quarantine,
     check,
     charts,
+    series,
     draw,
     sql,
     report,
@@ -176,7 +230,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **options)
-    except (medallion.PhaseFailed, FileNotFoundError, PySparkException) as failure:
+    except (medallion.PhaseFailed, FileExistsError, FileNotFoundError, PySparkException) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -186,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the reports.").set_defaults(command=None)
+    types = {"lake": Lake.under, "scoring": _scoring, "day": date.fromisoformat}
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -195,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(
                 f"--{parameter.name}",
                 metavar=parameter.name.upper(),
-                type={"lake": Lake.under, "scoring": _scoring}.get(parameter.name, str),
+                type=types.get(parameter.name, str),
                 choices=JOBS if parameter.name == "name" else None,
                 required=parameter.default is parameter.empty,
                 help=OPTION_HELP[parameter.name],
@@ -211,6 +266,8 @@ def _scoring(choice: str) -> Scoring:
             return lexicon_scoring(path, with_modified_sentiment)
         case ["english"]:
             return with_english_sentiment
+        case ["model", path]:
+            return model_scoring(path)
         case ["python", function]:
             return partial(with_custom_sentiment, scorer=pkgutil.resolve_name(function))
     raise argparse.ArgumentTypeError(f"unknown scoring method: {choice}")

@@ -10,31 +10,38 @@ from pyspark.sql import functions as F
 from tickertone.functions.labels import BLUE
 from tickertone.functions.markup import escaped
 from tickertone.functions.stats import clamp_unit
-from tickertone.plans.layers.dashboard import chart_points
+from tickertone.plans.layers.dashboard import with_chart_labels
+from tickertone.plans.layers.gold import lake_of_flat_feeds
 from tickertone.plans.layers.previews import gold_preview
+from tickertone.sources.lake import Lake, read_gold_csv
+from tickertone.sources.partitioned import PerAssetTable
 
-# Pixels on a canvas of 1200 by 800: the span of the dates, that of the prices, and the bars' axis
-# with the height of a sentiment of 1.
-_LEFT, _RIGHT = 110, 1150
+# What follows the asset's id in the name of its picture.
+PICTURE_SUFFIX = "_trend_dashboard.svg"
+
+# Pixels. The dates span a width that grows with them, so that every point has room for its labels.
+_LEFT, _MIN_SPAN, _DAY_WIDTH = 120, 1020, 70
+# The span of the prices, and the bars' axis with the height of a sentiment of 1.
 _LOWEST_PRICE, _HIGHEST_PRICE = 370, 90
 _BAR_AXIS, _FULL_BAR = 570, 150
 
 _BAR_SHARE_OF_DAY, _MAX_BAR_WIDTH = 0.4, 40.0
 
-# Every point is drawn, but only as many get a price and a date written on them as stay legible.
-_MAX_LABELS = 16
+# A stray date far from all others widens a picture only to so many days for each of its points.
+_DAYS_PER_POINT = 4
 
+# Its arguments: the widths of the canvas and of a panel, the title, the line and all other shapes.
 _PICTURE = f"""\
-<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1200 800" font-family="sans-serif" \
-font-size="12" text-anchor="middle">
-<path d="M0 0h1200v800H0z" fill="white"/>
-<path d="M80 60h1100v330H80zM80 420h1100v300H80zM80 {_BAR_AXIS}h1100" fill="none" stroke="black"/>
-<text transform="translate(30 225) rotate(-90)" font-weight="bold">Price in USD</text>
+<svg xmlns="http://www.w3.org/2000/svg" width="%1$d" height="800" viewBox="0 0 %1$d 800" \
+font-family="sans-serif" font-size="12" text-anchor="middle">
+<path d="M0 0h%1$dv800H0z" fill="white"/>
+<path d="M80 60h%2$dv330H80zM80 420h%2$dv300H80zM80 {_BAR_AXIS}h%2$d" fill="none" stroke="black"/>
+<text transform="translate(30 225) rotate(-90)" font-weight="bold">Price (USD)</text>
 <text transform="translate(30 {_BAR_AXIS}) rotate(-90)" font-weight="bold">News sentiment</text>
 <text x="66" y="424">1</text><text x="66" y="574">0</text><text x="66" y="724">-1</text>
-<text x="630" y="36" font-size="20" font-weight="bold">%s</text>
-<polyline points="%s" fill="none" stroke="{BLUE}" stroke-width="2"/>
-%s
+<text x="80" y="36" font-size="20" font-weight="bold" text-anchor="start">%3$s</text>
+<polyline points="%4$s" fill="none" stroke="{BLUE}" stroke-width="2"/>
+%5$s
 </svg>
 """
 _VERTEX = "%.1f,%.1f"
@@ -44,32 +51,51 @@ _PRICE_TEXT = '<text x="%.1f" y="%.1f" dy="-10">%s</text>'
 _DATE_TEXT = '<text transform="translate(%.1f 738) rotate(-30)" text-anchor="end">%s</text>'
 
 
-def chart_pictures(points: DataFrame) -> DataFrame:
-    """One row per asset of some ``chart_points``, with its ``point_count`` and ``svg`` text."""
+class Dashboards(PerAssetTable):
+    """Every asset's published picture."""
+
+    title = "The dashboards"
+    schema = (
+        "coin_id string, chart_title string, chart_file string, point_count bigint, "
+        "label_count bigint, picture string, shard int"
+    )
+    keys = ("coin_id",)
+    sort_by = keys
+
+
+def chart_pictures(gold: DataFrame) -> DataFrame:
+    """The ``Dashboards`` row of each asset in some Gold rows, even if none of its rows is dated."""
     x, y, width = F.col("x"), F.col("y"), F.col("bar_width")
     rise = clamp_unit(F.col("sentiment_index")) * _FULL_BAR
     bar_top = _BAR_AXIS - F.greatest(rise, F.lit(0.0))
-    priced, labelled = F.col("price_usd").isNotNull(), F.col("labelled")
+    dated = F.col("calc_date").isNotNull()
+    priced = dated & F.col("price_usd").isNotNull()
     shapes = F.concat_ws(
         "",
         F.format_string(_BAR, x - width / 2, bar_top, width, F.abs(rise), "bar_color"),
-        F.when(priced, F.format_string(_DOT, x, y)),
-        F.when(priced & labelled, F.format_string(_PRICE_TEXT, x, y, "price_label")),
-        F.when(labelled, F.format_string(_DATE_TEXT, x, "date_label")),
+        F.when(priced, F.format_string(_DOT + _PRICE_TEXT, x, y, x, y, "price_label")),
+        F.format_string(_DATE_TEXT, x, "date_label"),
     )
     vertex = F.when(priced, F.format_string(_VERTEX, x, y))
-    drawn = F.struct("point_no", vertex.alias("vertex"), shapes.alias("shapes"))
-    in_order = F.sort_array(F.collect_list(drawn))
-    svg = F.format_string(
+    drawn = F.struct("calc_date", vertex.alias("vertex"), shapes.alias("shapes"))
+    in_order = F.sort_array(F.collect_list(F.when(dated, drawn)))
+    picture = F.format_string(
         _PICTURE,
+        F.max("span") + 180,
+        F.max("span") + 80,
         escaped("chart_title"),
         F.array_join(in_order["vertex"], " "),
         F.array_join(in_order["shapes"], "\n"),
     )
     return (
-        _placed(points)
+        _placed(with_chart_labels(gold))
         .groupBy("coin_id", "chart_title")
-        .agg(F.count("*").alias("point_count"), svg.alias("svg"))
+        .agg(
+            F.concat("coin_id", F.lit(PICTURE_SUFFIX)).alias("chart_file"),
+            F.count_if(dated).alias("point_count"),
+            F.count_if(priced).alias("label_count"),
+            picture.alias("picture"),
+        )
     )
 
 
@@ -80,23 +106,40 @@ def _placed(points: DataFrame) -> DataFrame:
     def extent(value: Column) -> Column:
         return F.max(value).over(asset) - F.min(value).over(asset)
 
-    def scaled(value: Column, start: int, end: int) -> Column:
+    def scaled(value: Column, start: int, length: Column | int) -> Column:
         share = F.try_divide(value - F.min(value).over(asset), extent(value))
-        return start + (end - start) * F.coalesce(share, F.lit(0.5))
+        return start + length * F.coalesce(share, F.lit(0.5))
 
     day = F.unix_date("calc_date")
-    bar_width = _BAR_SHARE_OF_DAY * (_RIGHT - _LEFT) / (extent(day) + 1)
-    label_step = F.ceil(F.count("*").over(asset) / _MAX_LABELS)
+    price = F.when(day.isNotNull(), F.col("price_usd"))
+    days_wide = F.least(extent(day), _DAYS_PER_POINT * F.count(day).over(asset))
+    span = F.greatest(_DAY_WIDTH * days_wide, F.lit(_MIN_SPAN))
     return points.withColumns(
         {
-            "x": scaled(day, _LEFT, _RIGHT),
-            "y": scaled(F.col("price_usd"), _LOWEST_PRICE, _HIGHEST_PRICE),
-            "bar_width": F.least(bar_width, F.lit(_MAX_BAR_WIDTH)),
-            "labelled": (F.col("point_no") - 1) % label_step == 0,
+            "span": span,
+            "x": scaled(day, _LEFT, span),
+            "y": scaled(price, _LOWEST_PRICE, _HIGHEST_PRICE - _LOWEST_PRICE),
+            "bar_width": F.least(_BAR_SHARE_OF_DAY * span / (extent(day) + 1), F.lit(_MAX_BAR_WIDTH)),
         }
     )
 
 
+def publish_dashboards(spark: SparkSession, lake: Lake) -> Dashboards:
+    """Replace a lake's pictures. If Gold's CSV copy is missing, this fails and writes nothing."""
+    dashboards = Dashboards(spark, lake.dashboards)
+    dashboards.replace(chart_pictures(read_gold_csv(spark, lake.gold_csv)))
+    return dashboards
+
+
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw every asset's chart from stored Gold and keep the pictures in the lake.
+
+    Builds Gold from the flat feeds, and returns the pictures as stored.
+    """
+    return publish_dashboards(spark, lake_of_flat_feeds(spark, data_dir)).read().drop("shard")
+
+
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each asset's price and the news sentiment as an SVG picture that any browser shows."""
-    return chart_pictures(chart_points(gold_preview(spark, data_dir)))
+    """Draw each asset's price and the news sentiment as an SVG picture, without storing a lake."""
+    pictures = chart_pictures(gold_preview(spark, data_dir).dropna(subset="calc_date"))
+    return pictures.select("coin_id", "chart_title", "point_count", F.col("picture").alias("svg"))

@@ -31,19 +31,25 @@ class ChartSeries(PerAssetTable):
         return self.read_asset(coin_id).orderBy("calc_date")
 
 
+def with_chart_labels(gold: DataFrame) -> DataFrame:
+    """Add to Gold's rows the texts and the colour that a chart shows for them."""
+    return gold.withColumns(
+        {
+            "chart_title": F.concat(capitalised("coin_id"), F.lit(TITLE_SUFFIX)),
+            "date_label": F.col("calc_date").cast("string"),
+            "price_label": price_label("price_usd"),
+            "bar_color": bar_colour("sentiment_index"),
+        }
+    )
+
+
 def chart_points(gold: DataFrame) -> DataFrame:
     """Number and label the dated rows of Gold, for all assets at once."""
-    return gold.where(F.col("calc_date").isNotNull()).select(
-        "coin_id",
-        "calc_date",
-        F.row_number().over(asset_days()).alias("point_no"),
-        "price_usd",
-        "sentiment_index",
-        F.concat(capitalised("coin_id"), F.lit(TITLE_SUFFIX)).alias("chart_title"),
-        F.concat("coin_id", F.lit(FILE_SUFFIX)).alias("chart_file"),
-        F.col("calc_date").cast("string").alias("date_label"),
-        price_label("price_usd").alias("price_label"),
-        bar_colour("sentiment_index").alias("bar_color"),
+    return with_chart_labels(gold.dropna(subset="calc_date")).withColumns(
+        {
+            "point_no": F.row_number().over(asset_days()),
+            "chart_file": F.concat("coin_id", F.lit(FILE_SUFFIX)),
+        }
     )
 
 
@@ -61,3 +67,13 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = lake_of_flat_feeds(spark, data_dir)
     return build_chart_series(spark, lake.gold_csv, lake.chart_series).read().drop("shard")
+
+
+def asset_series(spark: SparkSession, data_dir: str, coin_id: str = "zorvanth") -> DataFrame:
+    """Look up one asset's daily prices and sentiment in the stored series, reading one shard.
+
+    Stores the series of all assets first. An unknown id gives no rows.
+    """
+    lake = lake_of_flat_feeds(spark, data_dir)
+    points = build_chart_series(spark, lake.gold_csv, lake.chart_series).series(coin_id)
+    return points.drop("chart_title", "chart_file", "date_label")

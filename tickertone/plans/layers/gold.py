@@ -6,7 +6,7 @@ from tickertone.operators.daily import gold_rows, in_gold_order
 from tickertone.operators.quotes import typed_quotes
 from tickertone.operators.sentiment import Scoring
 from tickertone.plans.inputs import default_scoring
-from tickertone.plans.layers.silver import store_news, store_quotes
+from tickertone.plans.layers.silver import store_news, store_quotes, unless_withdrawn
 from tickertone.session import side_by_side
 from tickertone.sources.lake import Gold, Lake, SilverMarket, SilverNews, write_gold_csv
 from tickertone.sources.scratch import cached
@@ -33,15 +33,19 @@ def build_gold(spark: SparkSession, lake: Lake) -> Gold:
     return gold
 
 
-def load_flat_feeds(lake: Lake, quotes: DataFrame, headlines: DataFrame, scoring: Scoring) -> Gold:
-    """Build Silver and Gold from feeds that arrive one quote or headline per row."""
-    spark = quotes.sparkSession
+def store_flat_feeds(lake: Lake, quotes: DataFrame, headlines: DataFrame, scoring: Scoring) -> None:
+    """Replace Silver by feeds that arrive one quote or headline per row."""
     side_by_side(
-        spark,
+        quotes.sparkSession,
         lambda: store_quotes(typed_quotes(quotes), lake.silver_market),
-        lambda: store_news(headlines, scoring, lake.silver_news),
+        lambda: store_news(headlines, unless_withdrawn(lake, scoring), lake.silver_news),
     )
-    return build_gold(spark, lake)
+
+
+def load_flat_feeds(lake: Lake, quotes: DataFrame, headlines: DataFrame, scoring: Scoring) -> Gold:
+    """Build Silver from the flat feeds, and Gold from that."""
+    store_flat_feeds(lake, quotes, headlines, scoring)
+    return build_gold(quotes.sparkSession, lake)
 
 
 def lake_of_flat_feeds(spark: SparkSession, data_dir: str) -> Lake:

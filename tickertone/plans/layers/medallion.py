@@ -21,7 +21,7 @@ from tickertone.plans.inputs import default_scoring
 from tickertone.plans.layers.bronze import land_headlines, land_prices, landed_headlines
 from tickertone.plans.layers.gold import build_gold
 from tickertone.plans.layers.incremental import DEFAULT_CUTOVER, merge_batch
-from tickertone.plans.layers.silver import build_silver_market, build_silver_news
+from tickertone.plans.layers.silver import build_silver_market, build_silver_news, unless_withdrawn
 from tickertone.sources.lake import (
     BronzeMarket,
     BronzeNews,
@@ -53,7 +53,8 @@ def run_chain(lake: Lake, responses: DataFrame, pages: DataFrame, scoring: Scori
     with _phase("Silver market"):
         build_silver_market(spark, lake.bronze_market, lake.silver_market)
     with _phase("Silver news"):
-        build_silver_news(spark, lake.bronze_news, scoring, lake.silver_news)
+        admit = unless_withdrawn(lake, scoring)
+        build_silver_news(spark, lake.bronze_news, admit, lake.silver_news)
     with _phase("Gold"):
         return build_gold(spark, lake)
 

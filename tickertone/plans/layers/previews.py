@@ -5,13 +5,14 @@ They show what a load would hold, or at which step a surprising figure in Gold c
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.functions.times import date_of
+from tickertone.functions.times import date_of, slot_start
 from tickertone.operators.daily import gold_rows, in_gold_order, market_by_day, news_by_day
-from tickertone.operators.headlines import unique_headlines, with_time
+from tickertone.operators.headlines import file_records, unique_headlines, with_time
 from tickertone.operators.quotes import QUOTE_VALUES, latest_versions, typed_quotes
 from tickertone.operators.sentiment import with_sentiment
 from tickertone.operators.snapshots import snapshot_quotes
-from tickertone.sources.tables import read_table
+from tickertone.sources.bronze import read_headline_files, read_price_responses
+from tickertone.sources.tables import read_table, table_path
 
 
 def flatten_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,21 @@ def _scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("calc_date", date_of("timestamp"))
+
+
+def snapshot_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote that the Bronze reader finds in the JSON of ``price_snapshots``.
+
+    Arrivals are given to the second, as the names of a collector's files give them.
+    """
+    responses = read_price_responses(spark, table_path(data_dir, "price_snapshots"))
+    arrival = slot_start("fetched_at", 1).alias("fetched_at")
+    fetches = snapshot_quotes(responses).distinct()
+    return fetches.select("coin_id", "timestamp", *QUOTE_VALUES, arrival)
+
+
+def news_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that the Bronze reader finds in the JSON of ``headline_files``, verbatim."""
+    files = read_headline_files(spark, table_path(data_dir, "headline_files"))
+    records = file_records(files.select("file_id", "body")).distinct()
+    return records.select("source", "title", "scraped_at")

@@ -137,3 +137,54 @@ WITH {GOLD}
 SELECT timestamp::DATE AS calc_date, avg(sentiment_score) AS sentiment_index, count(*) AS news_count
 FROM silver_news GROUP BY ALL
 """
+
+QUOTES_IN_FILES = f"""
+WITH {RESPONSES}
+SELECT coin_id, timestamp, price_usd, market_cap, volume_24h,
+       date_trunc('second', fetched_at) AS fetched_at
+FROM wide_fetches
+"""
+
+RECORDS_IN_FILES = f"WITH {RECORDS} SELECT source, title, scraped_at FROM records"
+
+ONE_ASSETS_POINTS = f"""
+SELECT * EXCLUDE (chart_title, chart_file, date_label) FROM ({CHART_POINTS})
+WHERE coin_id = 'zorvanth' ORDER BY calc_date
+"""
+
+# Each day's edition of a row is built anew, and kept if its quotes or its count of news differ.
+GOLD_VERSIONS = f"""
+WITH {FETCHES}, {SIGHTINGS},
+dated AS (SELECT *, timestamp::DATE AS calc_date, fetched_at::DATE AS arrived FROM fetches),
+first_arrivals AS (SELECT title, timestamp, min(landed_at)::DATE AS arrived FROM sightings GROUP BY ALL),
+news AS (SELECT *, timestamp::DATE AS calc_date FROM ({scored("first_arrivals")})),
+days AS (SELECT calc_date, arrived AS valid_from FROM dated UNION SELECT calc_date, arrived FROM news),
+winners AS (
+    SELECT dated.*, valid_from FROM dated
+    JOIN days ON days.calc_date IS NOT DISTINCT FROM dated.calc_date AND arrived <= valid_from
+    QUALIFY row_number() OVER (
+        PARTITION BY valid_from, coin_id, timestamp ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+editions AS (
+    SELECT calc_date, coin_id, valid_from, content,
+           round(mean_price::DECIMAL(38, 9), 2)::DOUBLE AS price_usd, peak_volume,
+           coalesce(round(mean_score::DECIMAL(38, 9), 4), 0)::DOUBLE AS sentiment_index,
+           coalesce(news_count, 0) AS news_count
+    FROM (SELECT calc_date, coin_id, valid_from, avg(price_usd) AS mean_price,
+                 max(volume_24h) AS peak_volume,
+                 bit_xor(hash([timestamp::TEXT, price_usd::TEXT, volume_24h::TEXT]::TEXT)) AS content
+          FROM winners GROUP BY ALL)
+    LEFT JOIN (SELECT calc_date, valid_from, avg(sentiment_score) AS mean_score,
+                      count(*) AS news_count
+               FROM days JOIN news USING (calc_date) WHERE arrived <= valid_from GROUP BY ALL)
+    USING (calc_date, valid_from)
+),
+changed AS (
+    FROM editions QUALIFY (content, news_count) IS DISTINCT FROM
+        lag((content, news_count)) OVER (PARTITION BY calc_date, coin_id ORDER BY valid_from)
+)
+SELECT calc_date, coin_id, valid_from, lead(valid_from) OVER by_day AS valid_to,
+       (row_number() OVER by_day)::INT AS version_no,
+       price_usd, peak_volume, sentiment_index, news_count
+FROM changed WINDOW by_day AS (PARTITION BY calc_date, coin_id ORDER BY valid_from)
+"""
