@@ -132,7 +132,8 @@ def test_bronze_that_a_run_landed_is_compacted_and_checked(spark, lake, tickerto
 
     columns = "ingest_date", "source", "title", "scraped_at"
     compacted = spark.read.parquet(f"{lake.compacted_news}/records").select("file_id", *columns)
-    assert_same_rows(compacted, BronzeNews(spark, lake.bronze_news).read().select("page_id", *columns))
+    landed = BronzeNews(spark, lake.bronze_news).read().select("page_id", *columns)
+    assert_same_rows(compacted, landed)
     faults = spark.read.parquet(lake.quarantine_news).select("file_id", "reason")
     assert_same_rows(faults, [(-1, "no_title")])
 
@@ -149,7 +150,7 @@ def test_a_later_application_scores_with_the_model_and_reads_the_pictures(
     assert tickertone("train-tone --data {data} --model {tmp}/tone") == 0
     assert tickertone("train-tone --data {data} --model {tmp}/tone") == 1
 
-    script = "import sys, tickertone.cli as c; sys.exit(max(c.main(a.split()) for a in sys.argv[1:]))"
+    script = "import sys, tickertone.cli as c; exit(max(c.main(a.split()) for a in sys.argv[1:]))"
     command = [sys.executable, "-c", script, rescore, f"draw --lake {tmp_path}/lake --asset alpha"]
     later = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True)
     assert b"</svg>" in later.stdout
@@ -157,7 +158,7 @@ def test_a_later_application_scores_with_the_model_and_reads_the_pictures(
     assert_same_rows(news, model_scoring(f"{tmp_path}/tone")(news.select("title")))
 
 
-def test_drafts_and_history_are_stored_where_they_are_asked_for(spark, odd_dir, tmp_path, tickertone):
+def test_drafts_and_history_are_stored_where_asked(spark, odd_dir, tmp_path, tickertone):
     feeds = "--quotes {data}/price_quotes.parquet --headlines {data}/headlines.parquet"
     for step in [
         "learn-lexicon --data {data} --table {tmp}/weights",

@@ -217,7 +217,7 @@ def test_no_series_and_no_picture_is_written_without_the_csv_copy(spark, lake):
     assert not Path(lake.chart_series).exists() and not Path(lake.dashboards).exists()
 
 
-def test_publishing_leaves_each_asset_one_picture_that_labels_every_price(spark, odd_dir, full_lake):
+def test_each_asset_keeps_one_picture_that_labels_every_price(spark, odd_dir, full_lake):
     publish_dashboards(spark, full_lake)
     pictures = rows_of(publish_dashboards(spark, full_lake).read())
     assets = {coin_id for _, coin_id, *_ in rows_of(run_sql(odd_dir, GOLD_ROWS))}

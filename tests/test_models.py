@@ -298,8 +298,9 @@ def test_forty_themes_of_thousands_of_words_and_a_tiny_one_are_all_found(spark):
     stems = ["".join(letters) for letters in product("qvwxzkj", repeat=2)][:41]
     themes = [[stem + "".join(end) for end in product("abcdefgh", repeat=2)] for stem in stems]
     strays, themes[-1] = sum(themes[:-1], []), themes[-1][:10]
+    noon = at("2024-01-01T12:00:00")
     news = [
-        (at("2024-01-01T12:00:00") + timedelta(day), " ".join([*chance.sample(theme, 4), "news", stray]))
+        (noon + timedelta(day), " ".join([*chance.sample(theme, 4), "news", stray]))
         for day, theme in enumerate(themes)
         for stray in chance.choices(strays, k=600 if day < 40 else 40)
     ]

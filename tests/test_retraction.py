@@ -75,7 +75,8 @@ def test_a_retraction_that_dies_at_every_step_in_turn_still_ends_right(spark, la
 def test_the_job_takes_the_adverts_out_of_the_sample(spark, sample_dir):
     adverts = set(run_sql(sample_dir, RECURRING_HEADINGS)["title"].to_pylist())
     news, polarity = defaultdict(list), polarities(sample_dir)
-    for time, title in {(page["fetched_at"], title) for page, _, title in page_headlines(sample_dir)}:
+    shown = {(page["fetched_at"], title) for page, _, title in page_headlines(sample_dir)}
+    for time, title in shown:
         news[time.date()].append(title)
     rows = rows_of(retraction.news_retraction(spark, sample_dir))
     for day, *_, sentiment, count, retracted in rows:

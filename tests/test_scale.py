@@ -24,6 +24,7 @@ from tickertone.plans.quality.prices import change_disagreements
 from tickertone.session import default_settings
 from tickertone.sources.scratch import materialise, scratch_path
 from tickertone.sources.tables import no_rows, read_tables
+from tickertone.streaming.alerts import Anchors
 from tickertone.streaming.batches import for_each_batch, replay
 
 # Shrinks the sizes at which Spark splits a partition, so that small inputs behave like large ones.
@@ -168,8 +169,7 @@ def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark
 
 
 def test_alerts_shuffle_all_quotes_only_once(spark, hot_quotes, plan_of):
-    anchors = no_rows(spark, "coin_id string, alert_no int, timestamp timestamp, anchor_price double")
-    plan = plan_of(price_moves(typed_quotes(hot_quotes), anchors, 0.1))
+    plan = plan_of(price_moves(typed_quotes(hot_quotes), no_rows(spark, Anchors.schema), 0.1))
     in_order = re.findall(r"^\(\d+\) (Exchange|MapInPandas)", plan, re.MULTILINE)
     assert in_order == ["Exchange", "MapInPandas"] * 2
 

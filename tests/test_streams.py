@@ -128,7 +128,11 @@ def test_sentiment_gauge(odd_dir, new, endure, scoring):
 
 @pytest.mark.parametrize(
     "crash_at",
-    [(Location, "marked"), (headlines.Stays, "replace_partitions"), (headlines.Sightings, "append")],
+    [
+        (Location, "marked"),
+        (headlines.Stays, "replace_partitions"),
+        (headlines.Sightings, "append"),
+    ],
     ids=["old and new stays stored", "old stays staged for removal", "sightings not yet stored"],
 )
 def test_stays(odd_dir, new, endure, crash_at):

@@ -36,7 +36,7 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
 def decode_references(text: str) -> str:
-    """Replace character references. ``html.unescape`` alone raises on one of thousands of digits."""
+    """Replace character references. ``html.unescape`` alone raises on very long ones."""
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 

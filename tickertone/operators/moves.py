@@ -78,7 +78,7 @@ def _possible_moves(batches: Iterator[pd.DataFrame], share: float) -> Iterator[p
 
 
 def _walk(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
-    """Follow each asset's chain. A batch hands its last asset's anchor on as the next one's first."""
+    """Follow each asset's chain. A batch's last anchor becomes the next batch's first quote."""
     standing = None
     for batch in batches:
         columns = batch[["coin_id", "alert_no", "second", "price_usd"]]
@@ -126,7 +126,8 @@ def _chains(prices: np.ndarray, stops: np.ndarray, starts: np.ndarray, share: fl
     spans = [(prices, prices)]
     for width in widths[:-1]:
         low, high = spans[-1]
-        spans.append((np.minimum(low[:-width], low[width:]), np.maximum(high[:-width], high[width:])))
+        low, high = np.minimum(low[:-width], low[width:]), np.maximum(high[:-width], high[width:])
+        spans.append((low, high))
     following = np.arange(1, count + 1)
     for width, (low, high) in zip(widths[::-1], spans[::-1], strict=False):
         stays_above = low.take(following, mode="clip") / prices > 1 - share

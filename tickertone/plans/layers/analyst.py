@@ -42,7 +42,9 @@ def query_silver(spark: SparkSession, lake: Lake, query: str) -> DataFrame:
     return spark.sql(f"({query.rstrip().removesuffix(';')}\n)")
 
 
-def gold_from_sql(spark: SparkSession, data_dir: str, query: str = DAILY_METRICS_QUERY) -> DataFrame:
+def gold_from_sql(
+    spark: SparkSession, data_dir: str, query: str = DAILY_METRICS_QUERY
+) -> DataFrame:
     """Store the flat feeds as Silver and answer a SQL query over it, by default that for Gold."""
     lake = Lake.scratch(spark)
     feeds = read_tables(spark, data_dir, "price_quotes", "headlines")

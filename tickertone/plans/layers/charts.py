@@ -114,12 +114,13 @@ def _placed(points: DataFrame) -> DataFrame:
     price = F.when(day.isNotNull(), F.col("price_usd"))
     days_wide = F.least(extent(day), _DAYS_PER_POINT * F.count(day).over(asset))
     span = F.greatest(_DAY_WIDTH * days_wide, F.lit(_MIN_SPAN))
+    bar_width = _BAR_SHARE_OF_DAY * span / (extent(day) + 1)
     return points.withColumns(
         {
             "span": span,
             "x": scaled(day, _LEFT, span),
             "y": scaled(price, _LOWEST_PRICE, _HIGHEST_PRICE - _LOWEST_PRICE),
-            "bar_width": F.least(_BAR_SHARE_OF_DAY * span / (extent(day) + 1), F.lit(_MAX_BAR_WIDTH)),
+            "bar_width": F.least(bar_width, F.lit(_MAX_BAR_WIDTH)),
         }
     )
 

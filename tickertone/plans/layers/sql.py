@@ -156,9 +156,13 @@ WHERE coin_id = 'zorvanth' ORDER BY calc_date
 GOLD_VERSIONS = f"""
 WITH {FETCHES}, {SIGHTINGS},
 dated AS (SELECT *, timestamp::DATE AS calc_date, fetched_at::DATE AS arrived FROM fetches),
-first_arrivals AS (SELECT title, timestamp, min(landed_at)::DATE AS arrived FROM sightings GROUP BY ALL),
+first_arrivals AS (
+    SELECT title, timestamp, min(landed_at)::DATE AS arrived FROM sightings GROUP BY ALL
+),
 news AS (SELECT *, timestamp::DATE AS calc_date FROM ({scored("first_arrivals")})),
-days AS (SELECT calc_date, arrived AS valid_from FROM dated UNION SELECT calc_date, arrived FROM news),
+days AS (
+    SELECT calc_date, arrived AS valid_from FROM dated UNION SELECT calc_date, arrived FROM news
+),
 winners AS (
     SELECT dated.*, valid_from FROM dated
     JOIN days ON days.calc_date IS NOT DISTINCT FROM dated.calc_date AND arrived <= valid_from
@@ -172,7 +176,8 @@ editions AS (
            coalesce(news_count, 0) AS news_count
     FROM (SELECT calc_date, coin_id, valid_from, avg(price_usd) AS mean_price,
                  max(volume_24h) AS peak_volume,
-                 bit_xor(hash([timestamp::TEXT, price_usd::TEXT, volume_24h::TEXT]::TEXT)) AS content
+                 bit_xor(hash([timestamp::TEXT, price_usd::TEXT, volume_24h::TEXT]::TEXT))
+                     AS content
           FROM winners GROUP BY ALL)
     LEFT JOIN (SELECT calc_date, valid_from, avg(sentiment_score) AS mean_score,
                       count(*) AS news_count

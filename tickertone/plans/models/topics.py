@@ -69,18 +69,19 @@ def word_groups(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _meetings(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """In how many distinct titles each ``word`` stands just ``before`` and ``after`` an ``other``."""
+    """In how many titles each ``word`` stands just ``before`` and ``after`` an ``other``."""
     steps = [step for step in range(-_REACH, _REACH + 1) if step]
+    step = F.col("step")
     toned = broadcast_if_small(lexicon.select("word"))
     return (
         titles.select("terms")
         .distinct()
         .select("terms", F.posexplode("terms").alias("place", "word"))
         .withColumn("step", F.explode(F.lit(steps)))
-        .select("word", "step", F.get("terms", F.col("place") + F.col("step")).alias("other"))
+        .select("word", "step", F.get("terms", F.col("place") + step).alias("other"))
         .dropna(subset="other")
         .groupBy("word", "other")
-        .agg(F.count_if(F.col("step") > 0).alias("before"), F.count_if(F.col("step") < 0).alias("after"))
+        .agg(F.count_if(step > 0).alias("before"), F.count_if(step < 0).alias("after"))
         .join(toned, "word", "left_anti")
         .join(toned.toDF("other"), "other", "left_anti")
     )
@@ -88,7 +89,8 @@ def _meetings(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _with_themes(meetings: DataFrame, members: DataFrame) -> DataFrame:
     others = members.select(F.col("word").alias("other"), F.col("theme").alias("other_theme"))
-    return meetings.join(broadcast_if_small(members), "word").join(broadcast_if_small(others), "other")
+    themed = meetings.join(broadcast_if_small(members), "word")
+    return themed.join(broadcast_if_small(others), "other")
 
 
 def _best_partners(meetings: DataFrame, members: DataFrame, total: int | None) -> DataFrame:
@@ -118,7 +120,9 @@ def theme_metrics(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     leading word, and so lasts from run to run. Theme 0, which has no words, takes all other
     titles, so a date's counts add up to all its news.
     """
-    titles = materialise(with_sentiment(titles_per_day(news), lexicon).withColumn("terms", _terms()))
+    steps = Steps()
+    scored = with_sentiment(titles_per_day(news), lexicon)
+    titles = steps.store(scored.withColumn("terms", _terms()))
     grouped = word_groups(titles, lexicon)
     leading = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = (
@@ -130,14 +134,15 @@ def theme_metrics(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     loadings = materialise(grouped.join(labels, "theme", "left_semi"))
 
     title = ["calc_date", "title", "news_count", "sentiment_score"]
-    fits = materialise(
+    best = F.max(F.struct("fit", "theme"))["theme"]
+    fits = steps.store(
         titles.repartition("calc_date", "title")
         .withColumn("word", F.explode_outer("terms"))
         .join(broadcast_if_small(loadings), "word", "left")
         .groupBy(*title, "theme")
         .agg(F.round(F.sum("loading"), 9).alias("fit"))
         .groupBy(*title)
-        .agg(F.max(F.struct("fit", "theme"))["theme"].alias("theme"), F.collect_list("theme").alias("rivals"))
+        .agg(best.alias("theme"), F.collect_list("theme").alias("rivals"))
         .drop("title")
     )
     themes = (

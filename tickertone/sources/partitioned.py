@@ -169,11 +169,10 @@ class PartitionedTable:
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         """The innermost folders that some rows belong to, relative to the table."""
-        names = [
-            F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), F.lit(_NULL_VALUE)))
-            for level in self._levels
-        ]
-        return {folder for (folder,) in rows.select(F.concat_ws("/", *names)).distinct().collect()}
+        pattern = "/".join(f"{level}=%s" for level in self._levels)
+        values = [F.ifnull(F.col(name).cast("string"), F.lit(_NULL_VALUE)) for name in self._levels]
+        folders = rows.select(*self._levels).distinct().select(F.format_string(pattern, *values))
+        return {folder for (folder,) in folders.collect()}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self.partition, self.partition_value())
