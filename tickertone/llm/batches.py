@@ -6,6 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+# By default Spark hands Python ten thousand texts at once, and both sides hold them twice over.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with at most ``max_bytes`` of ``text``, plus their last row."""

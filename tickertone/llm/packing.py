@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.batches import byte_strings, expand
 from tickertone.llm.ranks import Run, group_counts, take_planned_places
-from tickertone.llm.tables import texts_of
+from tickertone.llm.tables import stored, texts_of
 from tickertone.llm.tokens import Encoder, share_tokenizer
-from tickertone.sources.scratch import materialise
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -58,14 +57,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     replaced. Every row gets a slot of its own, repeated or not. Ties in length are settled by a
     hash of the id, so the result doesn't depend on how the input is partitioned.
     """
-    stored = materialise(
+    rows = stored(
         pieces.select(
             F.col("length").alias("group"),
             F.struct("doc_id", "piece").alias("identity"),
             F.struct("*").alias("payload"),
         )
     )
-    placed = take_planned_places(stored, plan_best_fit(group_counts(stored, "group"), capacity))
+    placed = take_planned_places(rows, plan_best_fit(group_counts(rows, "group"), capacity))
     offset = F.col("load") + F.col("turn") * F.col("payload.length")
     packed = F.col("payload").withField("sequence_id", F.col("bin")).withField("offset", offset)
     return placed.select(packed.alias("packed")).select("packed.*")

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from tickertone.llm.batches import expand, flat_bytes, text_slices
 from tickertone.llm.pigeonhole import hamming_links
-from tickertone.llm.tables import as_lookup, same_document, texts_of
+from tickertone.llm.tables import as_lookup, same_document, stored, texts_of
 from tickertone.operators.components import connected_components
 from tickertone.operators.joins import look_up
 from tickertone.sources.scratch import materialise
@@ -82,7 +82,7 @@ def without_near_duplicates(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The fingerprints with their ``group``, named by its lowest fingerprint, and its lowest id."""
-    prints = materialise(fingerprints(docs, shingle_words))
+    prints = stored(fingerprints(docs, shingle_words))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     classes = distinct.join(roots, "fingerprint", "left").select(

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tickertone.llm.batches import SMALL_BATCHES
 from tickertone.operators.sizing import broadcast_if_small, spread_if_small
+from tickertone.session import default_settings
 from tickertone.sources.scratch import materialise
 from tickertone.sources.tables import table_path
 
@@ -56,9 +58,15 @@ def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``materialise`` the result of a pass over texts, which reach Python a few at a time."""
+    with default_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialise(rows)
+
+
 def as_lookup(findings: DataFrame) -> DataFrame:
     """Store findings for a join. While they are small enough to broadcast, no text is shuffled."""
-    return broadcast_if_small(materialise(findings))
+    return broadcast_if_small(stored(findings))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from tickertone.llm.batches import byte_strings, flat_bytes, text_slices
 
 _MAX_FILE_BYTES = 64 * 2**20
 
-# Larger slices repeat more of their words, and take some ten times their size in memory.
-_SLICE_BYTES = 16 * 2**20
+# Larger slices repeat more of their words, and take some twenty times their size in memory.
+_SLICE_BYTES = 3 * 2**20
 
 # How a byte-level BPE splits text before it merges.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
