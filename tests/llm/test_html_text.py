@@ -18,9 +18,15 @@ CASES = {
     "references": ("&lt;b&gt; &amp;amp; &copy &#x1F600;&nbsp;&nbsp;.", "<b> &amp; © 😀  ."),
     "endless reference": ("a&#" + "9" * 5_000 + ";", "a\ufffd"),
     "lists": ("<ul><li>a<li>b<br>c<ol><li>d<li>e</ol></ul>f", "* a\n* b\n  c\n  1. d\n  2. e\n\nf"),
-    "numbering": ("<ol start=9><li>a<li hidden>x<li>b<li value=2>c<li>d", "9. a\n10. b\n2. c\n3. d"),
+    "numbering": (
+        "<ol start=9><li>a<li hidden>x<li>b<li value=2>c<li>d",
+        "9. a\n10. b\n2. c\n3. d",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e", "a\n  b\nc\n  d\n\n  e"),
-    "preformatted": ("<pre>\nif a:\n\tb  <b>c</b>\n\nd</pre>e  f", "if a:\n        b  c\n\nd\n\ne f"),
+    "preformatted": (
+        "<pre>\nif a:\n\tb  <b>c</b>\n\nd</pre>e  f",
+        "if a:\n        b  c\n\nd\n\ne f",
+    ),
     "table": (
         "<table><caption>T<tr><th>Name<th>N<tbody><tr><td>日本<td>1<tr><td>a<br>b<td>22</table>",
         "T\nName | N\n日本 | 1\na    | 22\nb",

@@ -103,7 +103,8 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in records_of(sample_dir, "labels")}
-    voted = rows_of(quality_rules(spark, sample_dir).where("NOT base_failed").select("doc_id", "kept"))
+    judged = quality_rules(spark, sample_dir)
+    voted = rows_of(judged.where("NOT base_failed").select("doc_id", "kept"))
     assert np.mean([labels[doc_id] == kept for doc_id, kept in voted if doc_id in labels]) > 0.98
 
 

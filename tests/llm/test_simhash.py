@@ -79,11 +79,13 @@ def test_no_link_is_missed_among_skewed_fingerprints(
 
     def flipped(values, most):
         for _ in range(most):
-            values = values ^ chance.integers(0, 2, len(values)) << chance.integers(0, 64, len(values))
+            flips = chance.integers(0, 2, len(values)) << chance.integers(0, 64, len(values))
+            values = values ^ flips
         return values
 
     crowd, alike = flipped(spread[:1].repeat(1_500), 6), spread & (2**34 - 1)
-    values = np.unique(np.concatenate([spread, flipped(spread, 4), crowd, alike, flipped(alike, 4)]))
+    kinds = [spread, flipped(spread, 4), crowd, alike, flipped(alike, 4)]
+    values = np.unique(np.concatenate(kinds))
     links = pigeonhole.hamming_links(frame(spark, "fingerprint bigint", zip(values)), max_distance)
     assert set(rows_of(links)) == all_links(values, max_distance)
 

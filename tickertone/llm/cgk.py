@@ -56,8 +56,9 @@ class Walks:
         count = 2
         while count <= _MAX_WALKS:
             walks = cls.draw(count, seed)
-            keys = [walks.keys(s.ravel(), starts, starts + sizes, sizes) for s in (originals, copies)]
-            found = (keys[0] == keys[1]).any(axis=1)
+            before = walks.keys(originals.ravel(), starts, starts + sizes, sizes)
+            after = walks.keys(copies.ravel(), starts, starts + sizes, sizes)
+            found = (before == after).any(axis=1)
             if found.reshape(2, -1).mean(axis=1).min() >= recall:
                 return walks
             count += max(2, count // 3)
@@ -111,6 +112,7 @@ def _edited(symbols: np.ndarray, size: int, edits: int, random: np.random.Genera
     """A copy with random substitutions, insertions and deletions among its first symbols."""
     copy = symbols.tolist()
     places = np.sort(random.choice(size, edits, replace=False))[::-1]
-    for at, kind, new in zip(places, random.integers(0, 3, edits), _odd(random, (edits,)), strict=True):
+    kinds, newcomers = random.integers(0, 3, edits), _odd(random, (edits,))
+    for at, kind, new in zip(places, kinds, newcomers, strict=True):
         copy[at : at + 1] = ([new], [new, copy[at]], [])[kind]
     return np.resize(copy, len(symbols))

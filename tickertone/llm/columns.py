@@ -45,4 +45,5 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def constant_array(numbers: Iterable[float]) -> Column:
     """Model weights as one constant, sent to the JVM in one call rather than one per element."""
-    return F.split(F.lit(",".join(f"{number:.5g}" for number in numbers)), ",").cast("array<double>")
+    listed = ",".join(f"{number:.5g}" for number in numbers)
+    return F.split(F.lit(listed), ",").cast("array<double>")

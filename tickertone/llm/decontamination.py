@@ -95,7 +95,8 @@ def closest_stretch(pattern: Sequence, text: Sequence) -> tuple[int, int]:
         level = (((equal & up) + up) ^ up) | equal
         rises, falls = down | ~(level | up), up & level
         distance += (rises >> last & 1) - (falls >> last & 1)
-        up, down = (falls << 1 | ~(level | rises << 1)) & everything, level & rises << 1 & everything
+        up = (falls << 1 | ~(level | rises << 1)) & everything
+        down = level & rises << 1 & everything
         best = min(best, (distance, end))
     return best
 
@@ -103,7 +104,8 @@ def closest_stretch(pattern: Sequence, text: Sequence) -> tuple[int, int]:
 def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
     """Every item and its long lines. Equal texts share a ``passage_id`` and are sought once."""
     items = benchmark.select("item_id", "text", F.lit(True).alias("whole_item"))
-    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"), F.lit(False))
+    line = F.explode(F.split("text", "\n"))
+    lines = benchmark.select("item_id", line.alias("text"), F.lit(False))
     is_long = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_line_words
     passages = items.union(lines.where(is_long)).where(F.col("text").isNotNull())
     return passages.withColumn("passage_id", F.xxhash64("text"))
@@ -155,8 +157,8 @@ class _Words:
 
     def spelled(self, first: int, stop: int) -> list[bytes]:
         """Some consecutive words in full."""
-        spans = zip(self._starts[first:stop].tolist(), self._stops[first:stop].tolist(), strict=True)
-        return [self._data[start:end].tobytes() for start, end in spans]
+        starts, ends = self._starts[first:stop].tolist(), self._stops[first:stop].tolist()
+        return [self._data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
 
 
 class _Index(NamedTuple):
@@ -244,7 +246,8 @@ def _collisions(
     for first in range(0, len(starts), walks.windows_at_once):
         start, size = (column[first : first + walks.windows_at_once] for column in (starts, sizes))
         text = words.text_of(start)
-        keys = walks.keys(words.symbols, start, np.minimum(start + size, words.firsts[text + 1]), size)
+        stop = np.minimum(start + size, words.firsts[text + 1])
+        keys = walks.keys(words.symbols, start, stop, size)
         low = np.searchsorted(index.keys, keys)
         window, column = np.nonzero(index.keys.take(low, mode="clip") == keys)
         low, high = low[window, column], np.searchsorted(index.keys, keys[window, column], "right")

@@ -158,7 +158,8 @@ def _aligned(rows: list[list[Element]]) -> list[str]:
         for cell in cells:
             while taken_until.get(len(row), 0) > number:
                 row.append([])
-            across, down = (min(_number(cell, name, 1), _MAX_SPAN) for name in ("colspan", "rowspan"))
+            across = min(_number(cell, "colspan", 1), _MAX_SPAN)
+            down = min(_number(cell, "rowspan", 1), _MAX_SPAN)
             for lines in [_lines_of(cell)] + [[]] * (across - 1):
                 column = len(row)
                 fitting = (width for width in map(_width, lines) if width <= _MAX_COLUMN_WIDTH)

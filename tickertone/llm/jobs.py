@@ -69,8 +69,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of at most two bits."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_duplicate_groups(_documents(spark, data_dir)).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", digits.alias("fingerprint"), "component_id"
     )
 
 

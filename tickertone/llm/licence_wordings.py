@@ -3,7 +3,12 @@
 # The names by which notices call the licences of each family.
 NAMES = {
     "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
-    "apache": ["Apache License", "Apache Software License", "Apache License, Version 2.0", "Apache-2.0"],
+    "apache": [
+        "Apache License",
+        "Apache Software License",
+        "Apache License, Version 2.0",
+        "Apache-2.0",
+    ],
     "bsd": ["BSD License", "BSD-style license", "BSD 3-Clause", "BSD 2-Clause"],
     "cc-by": ["CC BY", "CC BY 4.0", "Creative Commons Attribution"],
     "cc-by-nc": [

@@ -26,7 +26,7 @@ NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *sorted(wordings.NAMES | wordings.SENTENCES)]
 
 # An n-gram of only these words and numbers is no feature.
-_FUNCTION_WORDS = set("a and are be by in is it los may not of or that the this to with you".split())
+_FUNCTION_WORDS = "a and are be by in is it los may not of or that the this to with you".split()
 
 # One in so many examples is held out of training, to calibrate on.
 _HOLD_OUT_EVERY = 4
@@ -89,7 +89,8 @@ def fit_licence_model(
     Held-out examples set the temperature of the probabilities. Held-out licences of no family set
     the probability that a family needs, so that ``unknown_recall`` of them stay below it.
     """
-    examples = constant_table(docs.sparkSession, _examples(), "text string, label int, held boolean")
+    spark = docs.sparkSession
+    examples = constant_table(spark, _examples(), "text string, label int, held boolean")
     sampled = training_sample(docs, max_documents).select(
         F.explode(F.split("text", "\n")).alias("text"), F.lit(0), F.lit(None).cast("boolean")
     )
@@ -98,7 +99,7 @@ def fit_licence_model(
     # A sampled paragraph counts as prose unless it is much like some notice.
     is_usable = F.col("held").isNotNull() | (_similarity(F.col("features")) < 0.5)
     featured = materialise(_with_features(keyed, ["example", "label", "held"]).where(is_usable))
-    blank = docs.sparkSession.range(1).select(F.lit(0), F.array().cast("array<int>"))
+    blank = spark.range(1).select(F.lit(0), F.array().cast("array<int>"))
     training = featured.where(~F.col("held").eqNullSafe(True)).select("label", "features")
     model = _trained(training.union(blank))
 
@@ -136,6 +137,7 @@ def licence_notices(
         F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text"),
     )
     logits, best, predicted = F.col("logits"), F.array_max("logits"), F.col("predicted")
+    odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - best))
     is_confirmed = (F.col("probability") > model.min_probability) & (
         F.col("similarity") >= min_similarity
     )
@@ -144,7 +146,7 @@ def licence_notices(
         .withColumn("logits", model.logits(F.col("features")))
         .withColumn("predicted", F.lit(CLASSES)[F.array_position(logits, best) - 1])
         .where(predicted != NONE)
-        .withColumn("probability", 1 / F.aggregate(logits, F.lit(0.0), lambda s, x: s + F.exp(x - best)))
+        .withColumn("probability", 1 / odds)
         .withColumn("similarity", _similarity(F.col("features"), predicted))
         .withColumn("licence", F.when(is_confirmed, predicted).otherwise(UNKNOWN))
         .drop("features", "logits")
@@ -197,15 +199,16 @@ def _examples() -> Iterator[tuple[str, int, bool]]:
 
 def _with_features(paragraphs: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of each ``text`` that has any feature, with the numbers of its ``features``."""
-    words = F.col("words")
+    spark, words = paragraphs.sparkSession, F.col("words")
     # Every feature holds a telling word, so the many texts without one need no n-grams.
     telling = sorted({word for gram in _FEATURES for word in gram.split() if _is_telling(word)})
     if_telling = F.filter(
         F.array(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")),
         lambda words: F.exists(words, lambda word: word.isin(telling)),
     )
-    grams = [F.concat_ws(" ", *[F.get(words, F.col("at") + n) for n in range(k)]) for k in (1, 2, 3)]
-    known = constant_table(paragraphs.sparkSession, enumerate(_FEATURES), "feature int, gram string")
+    following = [F.get(words, F.col("at") + step) for step in range(3)]
+    grams = [F.concat_ws(" ", *following[:size]) for size in (1, 2, 3)]
+    known = constant_table(spark, enumerate(_FEATURES), "feature int, gram string")
     return (
         paragraphs.select(*keys, F.explode(if_telling).alias("words"))
         .select(*keys, "words", F.posexplode(words).alias("at", "word"))

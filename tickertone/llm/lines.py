@@ -65,11 +65,12 @@ def _with_dropped_positions(
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """The position and 128-bit hash of each line. Among trillions of lines 64 bits would collide."""
+    """Each line's position and 128-bit hash. Among trillions of lines 64 bits would collide."""
     key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    numbered = F.posexplode(_lines(F.col("text")))
     return (
         texts_of(docs)
-        .select("doc_id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
+        .select("doc_id", "text_hash", numbered.alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(SPACES)))
         .where(F.length("line") >= min_length)
         .withColumn("key", key)

@@ -20,7 +20,7 @@ from tickertone.llm.tokens import Encoder, share_tokenizer
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Tokenise each row's text, close it with ``end_id`` and cut it only if it exceeds ``capacity``.
+    """Tokenise each text, close it with ``end_id`` and cut it only if it exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece can be

@@ -36,7 +36,7 @@ _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each rule's accuracy on the good and bad ones it votes on."""
+    """The share of good documents, and how often each rule votes right on good and on bad ones."""
 
     good_share: float
     right_on_good: np.ndarray

@@ -12,7 +12,7 @@ _ROWS_PER_SLICE = 1_000_000
 
 
 class Run(NamedTuple):
-    """Rows of one group, with consecutive ranks, that go ``per_bin`` to each of consecutive bins."""
+    """Rows of one group, with consecutive ranks, that go to consecutive bins, ``per_bin`` each."""
 
     group: int
     first_rank: int

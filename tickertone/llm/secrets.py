@@ -49,7 +49,7 @@ _CODE_WORDS = """
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each two successive states, how much likelier random strings make them, as a logarithm."""
+    """For each step between states, how much likelier it is in random strings, as a logarithm."""
 
     log_ratios: np.ndarray
 

@@ -38,6 +38,9 @@ def document_lengths(
     Two end ids in a row enclose a document without tokens. A document may span any number of
     blocks but never two files. Bytes at the end that make no whole id are ignored. Empty files and
     rows with a null give nothing, and a file that is listed twice counts once.
+
+    Blocks are read as byte ranges through Arrow, so the files must lie where the executors' Arrow
+    can open them: in a shared folder, HDFS, S3, Google Cloud Storage or Azure.
     """
     id_type = np.dtype(id_type)
     if not np.iinfo(id_type).min <= end_id <= np.iinfo(id_type).max:
@@ -54,7 +57,8 @@ def document_lengths(
                 yield batch.slice(row, 1).append_column("ends", pa.array([ends]))
 
     blocks = _blocks(files, id_type.itemsize, block_tokens)
-    searched = materialise(blocks.mapInArrow(search, f"{blocks.schema.toDDL()}, ends array<bigint>"))
+    schema = f"{blocks.schema.toDDL()}, ends array<bigint>"
+    searched = materialise(blocks.mapInArrow(search, schema))
     # The end of the file closes a last document that no end id does.
     is_open = F.col("is_last") & ~F.array_contains("ends", F.col("stop") - 1)
     ends = F.when(is_open, F.array_append("ends", F.col("stop"))).otherwise(F.col("ends"))

@@ -100,9 +100,9 @@ class Encoder:
         for token in self._added:
             is_plain = pc.and_not(is_plain, pc.match_substring(chunks, token))
         is_plain = is_plain.to_numpy(zero_copy_only=False)
-        encoded = [self._in_bulk(chunks.filter(is_plain)), self._one_by_one(chunks.filter(~is_plain))]
+        plain, other = chunks.filter(is_plain), chunks.filter(~is_plain)
         place = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
-        return pa.concat_arrays(encoded).take(place)
+        return pa.concat_arrays([self._in_bulk(plain), self._one_by_one(other)]).take(place)
 
     def _in_bulk(self, chunks: pa.Array) -> pa.LargeListArray:
         """Encode chunks that all start a word as one text, and part the ids by their bytes."""
