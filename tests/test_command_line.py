@@ -91,6 +91,15 @@ def test_flat_feeds_reach_the_csv_copy(spark, odd_dir, tmp_path, lake, tickerton
     assert_same_rows(read_gold_csv(spark, lake.gold_csv), run_sql(odd_dir, GOLD_ROWS))
 
 
+def test_the_csv_copy_can_be_left_to_a_later_export(spark, odd_dir, lake, tickertone):
+    feeds = "--quotes {data}/price_quotes.parquet --headlines {data}/headlines.parquet"
+    rest = "--lake {tmp}/lake --scoring lexicon={data}/lexicon.parquet"
+    assert tickertone(f"refresh {feeds} {rest} --defer-csv") == 0
+    assert not Path(lake.gold_csv).exists()
+    assert tickertone("export --lake {tmp}/lake") == 0
+    assert_same_rows(read_gold_csv(spark, lake.gold_csv), run_sql(odd_dir, GOLD_ROWS))
+
+
 def test_advancing_an_empty_lake_equals_a_full_run(spark, tmp_path, tickertone):
     feeds = "--responses {data}/price_snapshots.parquet --pages {data}/news_pages.parquet"
     copies = []

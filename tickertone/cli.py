@@ -2,16 +2,15 @@
 
 import argparse
 import inspect
-import logging
 import pkgutil
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.catalog import JOBS
+from tickertone.commands import add_command, run_command
 from tickertone.operators.english import with_english_sentiment
 from tickertone.operators.sentiment import Scoring, with_custom_sentiment, with_modified_sentiment
 from tickertone.plans.inputs import lexicon_scoring, read_verdicts
@@ -27,34 +26,58 @@ from tickertone.plans.models.lexicons import learned_lexicon
 from tickertone.plans.news.sightings import approx_distinct_headlines
 from tickertone.plans.quality.gold import check_gold
 from tickertone.plans.quality.quarantine import quarantine_headlines, quarantine_prices
-from tickertone.session import build_session
 from tickertone.sources.bronze import read_headline_files, read_price_responses
 from tickertone.sources.lake import Lake, SilverNews
 from tickertone.sources.tables import read_as, stream_as
 from tickertone.streaming.batches import catch_up
 from tickertone.streaming.layers import follow_flat_feeds
 
-log = logging.getLogger("tickertone")
-
-OPTION_HELP = {
-    "lake": "root folder of the lake",
-    "responses": "Parquet data with the schema of price_snapshots",
-    "pages": "Parquet data with the schema of news_pages",
-    "quotes": "Parquet data with the schema of price_quotes",
-    "headlines": "Parquet data with the schema of headlines",
-    "scoring": "how to score headlines: lexicon=PATH, modifiers=PATH (a lexicon with its negations "
-    "and intensifiers), english (built in), model=PATH (a saved tone model) or "
-    "python=MODULE:FUNCTION",
-    "titles": "Parquet data with a column named title",
-    "model": "new folder for the model",
-    "table": "folder of the Parquet table to replace",
-    "day": "a UTC date, as YYYY-MM-DD",
-    "checkpoint": "folder in which the stream keeps its progress",
-    "asset": "an asset's id",
-    "query": "Spark SQL over the views silver_market and silver_news",
-    "name": "the report to run; 'tickertone list' shows them all",
-    "data": "folder of raw tables, each named <table>.parquet",
-    "out": "new folder for the rows as Parquet; without it the first rows are shown",
+
+def _scoring(choice: str) -> Scoring:
+    match choice.split("=", 1):
+        case ["lexicon", path]:
+            return lexicon_scoring(path)
+        case ["modifiers", path]:
+            return lexicon_scoring(path, with_modified_sentiment)
+        case ["english"]:
+            return with_english_sentiment
+        case ["model", path]:
+            return model_scoring(path)
+        case ["python", function]:
+            return partial(with_custom_sentiment, scorer=pkgutil.resolve_name(function))
+    raise argparse.ArgumentTypeError(f"unknown scoring method: {choice}")
+
+
+OPTIONS = {
+    "lake": {"type": Lake.under, "help": "root folder of the lake"},
+    "responses": {"help": "Parquet data with the schema of price_snapshots"},
+    "pages": {"help": "Parquet data with the schema of news_pages"},
+    "quotes": {"help": "Parquet data with the schema of price_quotes"},
+    "headlines": {"help": "Parquet data with the schema of headlines"},
+    "scoring": {
+        "type": _scoring,
+        "help": "how to score headlines: lexicon=PATH, modifiers=PATH (a lexicon with its "
+        "negations and intensifiers), english (built in), model=PATH (a saved tone model) or "
+        "python=MODULE:FUNCTION",
+    },
+    "defer_csv": {
+        "action": "store_true",
+        "help": "leave the CSV copy, which holds all of Gold's history, to a later 'export'",
+    },
+    "titles": {"help": "Parquet data with a column named title"},
+    "model": {"help": "new folder for the model"},
+    "table": {"help": "folder of the Parquet table to replace"},
+    "day": {"type": date.fromisoformat, "help": "a UTC date, as YYYY-MM-DD"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "asset": {"help": "an asset's id"},
+    "query": {"help": "Spark SQL over the views silver_market and silver_news"},
+    "name": {
+        "choices": JOBS,
+        "metavar": "NAME",
+        "help": "the report to run; 'tickertone list' shows them all",
+    },
+    "data": {"help": "folder of raw tables, each named <table>.parquet"},
+    "out": {"help": "new folder for the rows as Parquet; without it the first rows are shown"},
 }
 
 
@@ -64,11 +87,19 @@ def run(spark: SparkSession, lake: Lake, responses: str, pages: str, scoring: Sc
     medallion.run_chain(lake, *feeds, scoring)
 
 
-def advance(spark: SparkSession, lake: Lake, responses: str, pages: str, scoring: Scoring) -> None:
+def advance(
+    spark: SparkSession,
+    lake: Lake,
+    responses: str,
+    pages: str,
+    scoring: Scoring,
+    defer_csv: bool = False,
+) -> None:
     """Land a batch of both feeds and revise only its dates of Silver and Gold."""
     feeds = read_as(spark, responses, "price_snapshots"), read_as(spark, pages, "news_pages")
     medallion.advance_chain(lake, *feeds, scoring)
-    incremental.export_gold(spark, lake)
+    if not defer_csv:
+        export(spark, lake)
 
 
 def land_prices(spark: SparkSession, lake: Lake, responses: str) -> None:
@@ -92,19 +123,39 @@ def gold(spark: SparkSession, lake: Lake) -> None:
     build_gold(spark, lake)
 
 
-def refresh(spark: SparkSession, lake: Lake, quotes: str, headlines: str, scoring: Scoring) -> None:
+def refresh(
+    spark: SparkSession,
+    lake: Lake,
+    quotes: str,
+    headlines: str,
+    scoring: Scoring,
+    defer_csv: bool = False,
+) -> None:
     """Merge a batch of quotes and headlines into Silver and revise their dates of Gold."""
     batch = read_as(spark, quotes, "price_quotes"), read_as(spark, headlines, "headlines")
     incremental.refresh_gold(lake, *batch, scoring)
-    incremental.export_gold(spark, lake)
+    if not defer_csv:
+        export(spark, lake)
 
 
 def follow(
-    spark: SparkSession, lake: Lake, quotes: str, headlines: str, scoring: Scoring, checkpoint: str
+    spark: SparkSession,
+    lake: Lake,
+    quotes: str,
+    headlines: str,
+    scoring: Scoring,
+    checkpoint: str,
+    defer_csv: bool = False,
 ) -> None:
     """Stream the files that are new in two folders into Silver and Gold, then stop."""
     streams = stream_as(spark, quotes, "price_quotes"), stream_as(spark, headlines, "headlines")
     catch_up(follow_flat_feeds(lake, scoring, *streams), checkpoint)
+    if not defer_csv:
+        export(spark, lake)
+
+
+def export(spark: SparkSession, lake: Lake) -> None:
+    """Replace the CSV copy by the rows that Gold holds now."""
     incremental.export_gold(spark, lake)
 
 
@@ -200,6 +251,7 @@ COMMANDS = (
     gold,
     refresh,
     follow,
+    export,
     rescore_news,
     retract,
     history,
@@ -226,53 +278,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:31} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        command(SparkSession.getActiveSession() or build_session(), **options)
-    except (medallion.PhaseFailed, FileExistsError, FileNotFoundError, PySparkException) as failure:
-        log.error("%s", failure)
-        return 1
-    return 0
+    return run_command(command, options, medallion.PhaseFailed)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the reports.").set_defaults(command=None)
-    types = {"lake": Lake.under, "scoring": _scoring, "day": date.fromisoformat}
     for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            options.add_argument(
-                f"--{parameter.name}",
-                metavar=parameter.name.upper(),
-                type=types.get(parameter.name, str),
-                choices=JOBS if parameter.name == "name" else None,
-                required=parameter.default is parameter.empty,
-                help=OPTION_HELP[parameter.name],
-            )
+        add_command(commands.add_parser, command, OPTIONS)
     return parser
 
 
-def _scoring(choice: str) -> Scoring:
-    match choice.split("=", 1):
-        case ["lexicon", path]:
-            return lexicon_scoring(path)
-        case ["modifiers", path]:
-            return lexicon_scoring(path, with_modified_sentiment)
-        case ["english"]:
-            return with_english_sentiment
-        case ["model", path]:
-            return model_scoring(path)
-        case ["python", function]:
-            return partial(with_custom_sentiment, scorer=pkgutil.resolve_name(function))
-    raise argparse.ArgumentTypeError(f"unknown scoring method: {choice}")
-
-
 def _show_counts(findings: DataFrame, kind: str) -> None:
     findings.groupBy(kind).count().orderBy(kind).show()
 
