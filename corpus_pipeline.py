@@ -2,6 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Its result is stored before the next one starts, so a lost executor repeats no finished stage.
+
+The filters judge a row by its ``doc_id`` and ``text`` and hand on its other columns, whatever their
+names and whether null or not. A null text counts as empty, a text of any length is read whole, a
+row without an id ranks after all others, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +17,38 @@ from tickertone.llm.lines import without_repeated_lines
 from tickertone.llm.quality import without_low_quality
 from tickertone.llm.simhash import without_near_duplicates
 from tickertone.llm.tables import read_corpus_table
-from tickertone.sources.scratch import materialise
+from tickertone.sources.locations import Location
+from tickertone.sources.scratch import Steps, store_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, empty ones too. Repeats share a fate."""
     return without_low_quality(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in one document, and bring ``n_chars`` up to date."""
+    """Leave each shared line in the lowest id that holds it, and bring ``n_chars`` up to date.
+
+    Every row stays, even if it loses all its lines. The repeats of a row are one document.
+    """
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the lowest id of each group of near copies, once. Wordless texts are one group."""
     return without_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark, with all their repeats."""
     return without_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and give each piece its place in a training sequence."""
+    """Tokenise what is left and give each piece its place in a training sequence.
+
+    Every row is packed, repeated or not, and an empty text takes the place of its end id.
+    """
     return packing_manifest(docs)
 
 
@@ -52,7 +63,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return what the last one gives."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
+    rows, steps = read_corpus_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        rows = materialise(stage(spark, rows, sf_dir))
+        rows = steps.store(stage(spark, rows, sf_dir))
+    return rows
+
+
+def run_into(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """``run``, keeping each stage's result in a folder of its name below ``out``.
+
+    A stage whose result is complete is read rather than computed, so a later application goes on
+    where a failed one stopped. Other documents therefore need another folder.
+    """
+    rows = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = Location(spark, out) / name
+        if (result / "_SUCCESS").exists():
+            rows = spark.read.parquet(result.path)
+        else:
+            rows = store_table(stage(spark, rows, sf_dir), result.path)
     return rows
