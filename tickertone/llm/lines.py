@@ -55,12 +55,13 @@ def _with_dropped_positions(
         .where(F.col("documents") >= min_documents)
         .drop("documents")
     )
-    drops = as_lookup(
+    positions = (
         look_up(lines, as_lookup(repeated), ["high", "low"], "inner")
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
     )
+    drops = as_lookup(positions, array_bytes=4 * F.size("positions"))
     return docs.join(drops, same_document(docs, drops), "left"), drops["positions"]
 
 

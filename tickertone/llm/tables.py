@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickertone.llm.batches import SMALL_BATCHES
-from tickertone.operators.sizing import broadcast_if_small, spread_if_small
+from tickertone.operators import sizing
 from tickertone.session import default_settings
 from tickertone.sources.scratch import materialise
 from tickertone.sources.tables import table_path
@@ -19,12 +19,15 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# A row of up to three numbers in a join's hash table, with its null-safe key and its pointers.
+_LOOKUP_ROW_BYTES = 128
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, dealing it out to all cores if it is a few small files."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     few_files = len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
-    return spread_if_small(rows) if few_files else rows
+    return sizing.spread_if_small(rows) if few_files else rows
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -64,9 +67,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
-def as_lookup(findings: DataFrame) -> DataFrame:
-    """Store findings for a join. While they are small enough to broadcast, no text is shuffled."""
-    return broadcast_if_small(stored(findings))
+def as_lookup(findings: DataFrame, array_bytes: Column | int = 0) -> DataFrame:
+    """Store findings for a join. While they are small enough to broadcast, no text is shuffled.
+
+    A finding is a few numbers and at most an array of ``array_bytes``. Their size in memory is
+    counted, because ids and positions compress too well for the size of the files to bound it.
+    """
+    findings = stored(findings)
+    (size,) = findings.agg(F.sum(F.lit(_LOOKUP_ROW_BYTES) + array_bytes)).first()
+    return F.broadcast(findings) if (size or 0) <= sizing.MAX_BROADCAST_BYTES else findings
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
