@@ -1,7 +1,7 @@
 """The properties of the plans that keep the jobs fast on a cluster."""
 
 import re
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
@@ -22,7 +22,7 @@ from tickertone.plans.news import headings, mentions, scores
 from tickertone.plans.news.sql import MENTIONS, MODIFIED_SCORES
 from tickertone.plans.quality.prices import change_disagreements
 from tickertone.session import default_settings
-from tickertone.sources.scratch import materialise, scratch_path
+from tickertone.sources.scratch import Steps, materialise, scratch_path, temporary_steps
 from tickertone.sources.tables import no_rows, read_tables
 from tickertone.streaming.alerts import Anchors
 from tickertone.streaming.batches import for_each_batch, replay
@@ -159,6 +159,19 @@ def test_an_iteration_leaves_only_its_last_step(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_block_frees_its_own_steps_and_no_others(spark, tmp_path, fails):
+    earlier, results = materialise(sharing(spark, tmp_path).range(3)), Steps()
+    with suppress(InterruptedError), temporary_steps():
+        with temporary_steps():
+            result = results.store(materialise(earlier))
+        materialise(result)
+        if fails:
+            raise InterruptedError
+    assert len(list(tmp_path.iterdir())) == 2
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     with ExitStack() as later:

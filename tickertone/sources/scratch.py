@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ _SIZE_CACHED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# The chains that have begun in the innermost ``temporary_steps`` block of this thread.
+_temporary_chains: ContextVar[list["Steps"]] = ContextVar("temporary_chains")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -36,16 +40,38 @@ class Steps:
 
     def __init__(self):
         self._folder = None
+        _temporary_chains.get([]).append(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """``materialise`` rows, then free the step before. Nothing may read that one any more."""
         folder = _scratch_folder(rows.sparkSession, "step")
         stored = store_table(rows, f"{folder.path}/rows")
-        if self._folder:
-            self._folder.remove()
+        self.free()
         self._folder = folder
         return stored
 
+    def free(self) -> None:
+        """Remove the last step. Nothing may read it any more."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Free, when a block ends, what it has materialised. Its results must be stored by then.
+
+    A chain of ``Steps`` that began before the block keeps its last step.
+    """
+    chains = []
+    token = _temporary_chains.set(chains)
+    try:
+        yield
+    finally:
+        _temporary_chains.reset(token)
+        for chain in chains:
+            chain.free()
+
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at a path and return its rows as stored."""
