@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import byte_strings, expand
-from tickertone.llm.ranks import Run, group_counts, take_planned_places
+from tickertone.llm.ranks import Run, group_counts, take_planned_places, with_serial
 from tickertone.llm.tables import stored, texts_of
 from tickertone.llm.tokens import Encoder, share_tokenizer
 
@@ -55,15 +55,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; another length
     raises ``ValueError``. Further columns travel along, and those named like the two new ones are
     replaced. Every row gets a slot of its own, repeated or not. Ties in length are settled by a
-    hash of the id, so the result doesn't depend on how the input is partitioned.
+    hash of the id, so with distinct ids the result doesn't depend on how the input is partitioned.
     """
-    rows = stored(
-        pieces.select(
-            F.col("length").alias("group"),
-            F.struct("doc_id", "piece").alias("identity"),
-            F.struct("*").alias("payload"),
-        )
+    by_length = pieces.select(
+        F.col("length").alias("group"),
+        F.struct("doc_id", "piece").alias("identity"),
+        F.struct("*").alias("payload"),
     )
+    rows = stored(with_serial(by_length))
     placed = take_planned_places(rows, plan_best_fit(group_counts(rows, "group"), capacity))
     offset = F.col("load") + F.col("turn") * F.col("payload.length")
     packed = F.col("payload").withField("sequence_id", F.col("bin")).withField("offset", offset)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.tables import constant_table
+from tickertone.llm.tables import as_lookup, constant_table
 
 _ROWS_PER_SLICE = 1_000_000
 
@@ -22,6 +22,11 @@ class Run(NamedTuple):
     load: int  # what each of those bins already holds
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add a ``serial`` that, once stored, tells even equal rows apart in every task attempt."""
+    return rows.withColumn("serial", F.monotonically_increasing_id())
+
+
 def group_counts(rows: DataFrame, group: str) -> dict[int, int]:
     """The rows per group. The caller's parameters must bound the number of groups."""
     return dict(rows.groupBy(group).count().collect())
@@ -30,8 +35,8 @@ def group_counts(rows: DataFrame, group: str) -> dict[int, int]:
 def take_planned_places(rows: DataFrame, plan: Sequence[Run]) -> DataFrame:
     """Join rows to the runs of a plan, by their rank within their ``group``.
 
-    ``rows`` has that column, an ``identity`` that decides the order, and a ``payload``. It is read
-    twice, so it should be a stored table. Returns the payload with its ``bin``, the ``load`` of
+    ``rows`` has that column, an ``identity`` that decides the order, and a ``payload``. It must be
+    a table that was stored ``with_serial``. Returns the payload with its ``bin``, the ``load`` of
     that bin before the run, and the row's ``turn`` among the run's rows in that bin.
     """
     schema = ", ".join(f"`{field}` bigint" for field in Run._fields)
@@ -59,16 +64,23 @@ def _ranked(rows: DataFrame, largest_group: int) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     bits = max(largest_group // _ROWS_PER_SLICE, 8 * cores).bit_length()
-    sliced = rows.withColumn("draw", F.xxhash64(F.lit("rank"), "identity")).withColumn(
-        "slice", F.shiftright("draw", 64 - bits)
-    )
-    so_far = F.sum("count").over(Window.partitionBy("group").orderBy("slice"))
-    starts = (
-        sliced.groupBy("group", "slice")
-        .count()
-        .select("group", "slice", (so_far - F.col("count")).alias("slice_start"))
-    )
-    in_slice = F.row_number().over(Window.partitionBy("group", "slice").orderBy("draw", "identity"))
-    return sliced.join(starts, ["group", "slice"]).select(
-        "group", "payload", (F.col("slice_start") + in_slice - 1).alias("rank")
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit("rank"), "identity"))
+    sliced = _with_parts(drawn.withColumn("slice", F.shiftright("draw", 64 - bits)), largest_group)
+    keys = ["group", "slice", "part"]
+    so_far = F.sum("count").over(Window.partitionBy("group").orderBy("slice", "part"))
+    starts = sliced.groupBy(keys).count().select(*keys, (so_far - F.col("count")).alias("start"))
+    in_part = F.row_number().over(Window.partitionBy(keys).orderBy("draw", "identity", "serial"))
+    # Were the rows broadcast instead, they would be ranked where the starts lie: a group to a task.
+    return sliced.join(starts.hint("shuffle_hash"), keys).select(
+        "group", "payload", (F.col("start") + in_part - 1).alias("rank")
     )
+
+
+def _with_parts(sliced: DataFrame, largest_group: int) -> DataFrame:
+    """Add a ``part``: a salt where a much repeated identity crowds the row's slice, otherwise 0."""
+    if largest_group < 2 * _ROWS_PER_SLICE:
+        return sliced.withColumn("part", F.lit(0))
+    parts = F.floor(F.count("*") / _ROWS_PER_SLICE).alias("parts")
+    crowded = as_lookup(sliced.groupBy("group", "slice").agg(parts).where(F.col("parts") > 1))
+    salt = F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1)))
+    return sliced.join(crowded, ["group", "slice"], "left").withColumn("part", salt).drop("parts")

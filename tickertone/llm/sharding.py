@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tickertone.llm.ranks import Run, group_counts, take_planned_places
+from tickertone.llm.ranks import Run, group_counts, take_planned_places, with_serial
 from tickertone.llm.tables import constant_table
 from tickertone.sources.scratch import materialise
 
@@ -52,6 +52,7 @@ def assign_shards(
 
     A null key hashes like any other. Rows with equal keys stay together until their shard is full,
     so even a key with most of the rows can't break the bound. Repeated rows get a slot each.
+    Rows that share an id, or have none, may swap places if the input is partitioned otherwise.
     """
     ring = build_ring(shards, replicas)
     hashed = docs.select(
@@ -59,7 +60,8 @@ def assign_shards(
         F.col("doc_id").alias("identity"),
         F.struct("*").alias("payload"),
     )
-    stored = materialise(_with_arcs(hashed, ring).select("group", "identity", "payload"))
+    on_ring = _with_arcs(hashed, ring).select("group", "identity", "payload")
+    stored = materialise(with_serial(on_ring))
     counts = group_counts(stored, "group")
     plan = plan_overflow(ring, counts, capacities(sum(counts.values()), shards, slack))
     sharded = (
