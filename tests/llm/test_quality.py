@@ -110,3 +110,13 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
 
 def test_signals_need_no_python(spark):
     assert not uses_python(text_signals(documents(spark, CLEAN)))
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    word = F.concat(F.lit("w"), F.col("id"))
+    digest = F.shiftleft(F.xxhash64(F.lit("a"), F.lit("b"), word), 31)
+    alike = spark.range(500_000).groupBy(digest).agg(F.collect_list(word).alias("words"))
+    one, other = alike.where(F.size("words") == 2).first()["words"]
+    texts = [(1, f"a b {one} a b {other}"), (2, f"a b {one} x a b {other} y a b {one}")]
+    signals = text_signals(documents(spark, texts))
+    assert_same_rows(signals.select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])

@@ -6,7 +6,7 @@ about bad documents is estimated without labels, by expectation-maximisation (Da
 reject a document that the others vouch for.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,9 @@ _PRIOR_DOCUMENTS = 10
 _MAX_RULES = 12
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
+# The bits that any index into an array fits in.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -172,7 +175,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_symbols": matches("[#*$%&|<>]"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(_STOP_WORDS))),
         "n_letterless_words": matches(rf"[{SPACE_CLASS}][^\p{{L}}{SPACE_CLASS}]++(?!\p{{L}})"),
@@ -183,27 +186,48 @@ def text_signals(docs: DataFrame) -> DataFrame:
     return (
         texts_of(docs)
         .withColumns({"words": words_of(text), "lines": worded})
+        .withColumn("windows", _sorted_windows(words))
         .select("doc_id", "text_hash", *[n.cast("bigint").alias(k) for k, n in counts.items()])
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows' 64-bit hashes puts equal ones side by side, for a text of any length."""
+def _sorted_windows(words: Column) -> Column:
+    """Each three-word window as one number, a hash above its place. Numbers sort fastest."""
 
     def window(at: Column) -> Column:
         digest = F.xxhash64(words[at], words[at + 1], words[at + 2])
-        return F.struct(digest.alias("hash"), at.alias("at"))
+        return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(at)
 
-    def covered(windows: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda n: windows[n]["hash"] == windows[n - 1]["hash"],
-        )
-        places = F.transform(
-            repeats,
-            lambda n: F.array(*[windows[m]["at"] + step for m in (n - 1, n) for step in range(3)]),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    return F.when(F.size(words) > 3, F.sort_array(F.transform(places, window)))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Only the few windows whose hash recurs are spelled out, and their words then decide."""
+
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
+
+    suspects = _recurring(windows, lambda window: F.shiftright(window, _PLACE_BITS))
+    repeats = _recurring(F.sort_array(F.transform(suspects, spelled)), lambda w: w["phrase"])
+    covered = F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
+
+
+def _recurring(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share a key with another; null if it has under two."""
+
+    def recurring(items: Column) -> Column:
+        def repeats(n: Column) -> Column:
+            return key(items[n]) == key(F.get(items, n - 1))
+
+        def with_original(n: Column) -> Column:
+            alone, both = F.array(items[n]), F.array(items[n - 1], items[n])
+            return F.when(repeats(n - 1), alone).otherwise(both)
+
+        later = F.filter(F.sequence(F.lit(1), F.size(items) - 1), repeats)
+        return F.when(F.size(items) > 1, F.flatten(F.transform(later, with_original)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
+    return let(ordered, recurring)
