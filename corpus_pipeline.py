@@ -17,8 +17,8 @@ from tickertone.llm.lines import without_repeated_lines
 from tickertone.llm.quality import without_low_quality
 from tickertone.llm.simhash import without_near_duplicates
 from tickertone.llm.tables import read_corpus_table
-from tickertone.sources.locations import Location
-from tickertone.sources.scratch import Steps, store_table
+from tickertone.sources.locations import Location, OwnFolder
+from tickertone.sources.scratch import Steps, temporary_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,21 +65,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return what the last one gives."""
     rows, steps = read_corpus_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        rows = steps.store(stage(spark, rows, sf_dir))
+        with temporary_steps():
+            rows = steps.store(stage(spark, rows, sf_dir))
     return rows
 
 
 def run_into(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
-    """``run``, keeping each stage's result in a folder of its name below ``out``.
+    """``run``, keeping each stage's result in a new folder ``out/<stage>/attempt-*``.
 
-    A stage whose result is complete is read rather than computed, so a later application goes on
-    where a failed one stopped. Other documents therefore need another folder.
+    A stage with a complete attempt is read rather than computed, so a later application goes on
+    where a failed one stopped. Other documents therefore need another ``out``. Nothing that lies
+    there is ever replaced or removed.
     """
     rows = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = Location(spark, out) / name
-        if (result / "_SUCCESS").exists():
-            rows = spark.read.parquet(result.path)
-        else:
-            rows = store_table(stage(spark, rows, sf_dir), result.path)
+        attempts = Location(spark, out) / name
+        result = next((one for one in attempts.children() if (one / "_SUCCESS").exists()), None)
+        if result is None:
+            result = OwnFolder(attempts, "attempt")
+            with temporary_steps():
+                stage(spark, rows, sf_dir).write.parquet(result.path, mode="append")
+        rows = spark.read.parquet(result.path)
     return rows
