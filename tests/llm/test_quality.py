@@ -120,3 +120,9 @@ def test_windows_that_only_share_a_hash_are_no_repeats(spark):
     texts = [(1, f"a b {one} a b {other}"), (2, f"a b {one} x a b {other} y a b {one}")]
     signals = text_signals(documents(spark, texts))
     assert_same_rows(signals.select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
+def test_a_word_without_letters_counts_wherever_it_stands(spark):
+    signals = text_signals(documents(spark, enumerate(["12 a", "a 12", "1\n2 3a --", "", None])))
+    expected = [(0, 1), (1, 1), (2, 3), (3, 0), (4, 0)]
+    assert_same_rows(signals.select("doc_id", "n_letterless_words"), expected)

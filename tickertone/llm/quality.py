@@ -167,7 +167,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        # With a space in front, the first word begins as every other does.
+        return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
     counts = {
         "n_words": F.size(words),
