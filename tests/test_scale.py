@@ -18,11 +18,17 @@ from tickertone.plans.layers import previews
 from tickertone.plans.layers.silver import store_quotes
 from tickertone.plans.market.daily import daily_candles
 from tickertone.plans.models.lexicons import propagated_polarities
-from tickertone.plans.news import headings, mentions, scores
+from tickertone.plans.news import headings, mentions, scores, stories
 from tickertone.plans.news.sql import MENTIONS, MODIFIED_SCORES
 from tickertone.plans.quality.prices import change_disagreements
 from tickertone.session import default_settings
-from tickertone.sources.scratch import Steps, materialise, scratch_path, temporary_steps
+from tickertone.sources.scratch import (
+    Steps,
+    materialise,
+    scratch_path,
+    store_table,
+    temporary_steps,
+)
 from tickertone.sources.tables import no_rows, read_tables
 from tickertone.streaming.alerts import Anchors
 from tickertone.streaming.batches import for_each_batch, replay
@@ -159,6 +165,22 @@ def test_an_iteration_leaves_only_its_last_step(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_grouping_stories_leaves_only_their_members(spark, odd_dir, tmp_path):
+    assert not stories.news_story_groups(sharing(spark, tmp_path), odd_dir).isEmpty()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_stored_table_replaces_only_a_table(spark, tmp_path):
+    for count in (3, 2):
+        assert store_table(spark.range(count), str(tmp_path)).count() == count
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            store_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 @pytest.mark.parametrize("fails", [False, True])
 def test_a_block_frees_its_own_steps_and_no_others(spark, tmp_path, fails):
     earlier, results = materialise(sharing(spark, tmp_path).range(3)), Steps()

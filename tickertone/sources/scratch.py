@@ -17,6 +17,9 @@ _SIZE_CACHED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# What Spark leaves in the folder of a Parquet table, finished or not, with the checksums.
+_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary)(\.crc)?")
+
 # The chains that have begun in the innermost ``temporary_steps`` block of this thread.
 _temporary_chains: ContextVar[list["Steps"]] = ContextVar("temporary_chains")
 
@@ -45,7 +48,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """``materialise`` rows, then free the step before. Nothing may read that one any more."""
         folder = _scratch_folder(rows.sparkSession, "step")
-        stored = store_table(rows, f"{folder.path}/rows")
+        stored = _written(rows, f"{folder.path}/rows", "errorifexists")
         self.free()
         self._folder = folder
         return stored
@@ -74,9 +77,15 @@ def temporary_steps() -> Iterator[None]:
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at a path and return its rows as stored."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the Parquet table at a path and return its rows as stored.
+
+    A path that holds anything but such a table raises ``FileExistsError`` and is left as it is.
+    """
+    target = Location(rows.sparkSession, path)
+    names = [entry.path.rpartition("/")[2] for entry in target.children()]
+    if not all(_TABLE_ENTRY.fullmatch(name) for name in names):
+        raise FileExistsError(f"{path} holds something other than a Parquet table")
+    return _written(rows, path, "overwrite")
 
 
 @contextmanager
@@ -90,6 +99,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.parquet(path, mode=mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return Location(spark, _shared_root(spark)).session_folder(f"tickertone-{purpose}")
 
