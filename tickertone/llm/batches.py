@@ -18,6 +18,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             cuts = np.flatnonzero(np.diff(offsets[:-1] // max_bytes)) + 1
             for start, stop in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, stop - start)
+        # Arrow would keep what it has freed for as long as the worker lives, through later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
