@@ -138,6 +138,14 @@ def crashing(owner, method):
         yield
 
 
+def sharing(spark, folder):
+    """A session that keeps its intermediate results in a folder of its own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    return session
+
+
 def data_files(folder):
     """The data files below a folder, with their times of last change."""
     return {

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, data_files, epoch, run_sql
+from tests.support import assert_same_table, data_files, epoch, run_sql, sharing
 from tickertone.operators import sizing
 from tickertone.operators.joins import look_up
 from tickertone.operators.moves import price_moves
@@ -147,13 +147,6 @@ def test_micro_batches_can_split_hot_keys_too(spark, odd_dir):
     assert adaptive == ["true"] * 3
 
 
-def sharing(spark, folder):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(folder))
-    return session
-
-
 def test_intermediate_results_lie_in_the_shared_folder(spark, tmp_path):
     files = materialise(sharing(spark, tmp_path).range(3)).inputFiles()
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
