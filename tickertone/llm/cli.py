@@ -10,6 +10,7 @@ from tickertone.llm import html_text, licences, packing, secrets, sharding, toke
 from tickertone.llm.batches import SMALL_BATCHES
 from tickertone.llm.decontamination import without_contaminated
 from tickertone.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS
+from tickertone.llm.licence_catalogue import Catalogue
 from tickertone.llm.lines import without_repeated_lines
 from tickertone.llm.quality import without_low_quality
 from tickertone.llm.simhash import without_near_duplicates
@@ -21,6 +22,7 @@ OPTIONS = {
     "pages": {"help": "Parquet data with a column named html"},
     "benchmark": {"help": "Parquet data with an item_id and a text"},
     "samples": {"help": "Parquet data with a token and its label is_random, to train on"},
+    "wordings": {"help": "local TOML file with the names and sentences of further licences"},
     "files": {"help": "folder of flat token files"},
     "out": {"help": "new folder for the result as Parquet"},
     "min_probability": {"type": float, "help": "least quality to keep (default: %(default)s)"},
@@ -66,10 +68,12 @@ def decontaminate(
     without_contaminated(*tables, edit_rate=edit_rate).write.parquet(out)
 
 
-def scan_licences(spark: SparkSession, docs: str, out: str) -> None:
+def scan_licences(spark: SparkSession, docs: str, out: str, wordings: str | None = None) -> None:
     """List every licence notice with its document, paragraph and family."""
     corpus = spark.read.parquet(docs)
-    licences.licence_notices(corpus, licences.fit_licence_model(corpus)).write.parquet(out)
+    catalogue = Catalogue.read(wordings) if wordings else Catalogue()
+    model = licences.fit_licence_model(corpus, catalogue=catalogue)
+    licences.licence_notices(corpus, model).write.parquet(out)
 
 
 def scan_secrets(spark: SparkSession, docs: str, out: str, samples: str | None = None) -> None:

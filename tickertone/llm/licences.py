@@ -6,8 +6,6 @@ reach, and the paragraph also matches one of the family's templates. Other notic
 """
 
 import json
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,92 +14,61 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import licence_wordings as wordings
 from tickertone.llm.columns import constant_array
+from tickertone.llm.licence_catalogue import NONE, UNKNOWN, Catalogue
 from tickertone.llm.tables import constant_table, texts_of, training_sample
 from tickertone.operators.joins import look_up
 from tickertone.sources.scratch import materialise
 
-NONE, UNKNOWN = "none", "unknown"
-CLASSES = [NONE, UNKNOWN, *sorted(wordings.NAMES | wordings.SENTENCES)]
-
-# An n-gram of only these words and numbers is no feature.
-_FUNCTION_WORDS = "a and are be by in is it los may not of or that the this to with you".split()
-
-# One in so many examples is held out of training, to calibrate on.
-_HOLD_OUT_EVERY = 4
-
-
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
-
-
-def _is_telling(word: str) -> bool:
-    return word not in _FUNCTION_WORDS and not word.isdigit()
-
-
-def _grams(text: str, sizes: range) -> set[str]:
-    words = _words(text)
-    grams = (words[at : at + size] for size in sizes for at in range(len(words) - size + 1))
-    return {" ".join(gram) for gram in grams if any(map(_is_telling, gram))}
-
-
-# Single words count only where they name a licence. Any long text holds many of the others.
-_TEMPLATES = [
-    (family, _grams(wording, sizes))
-    for listed, sizes in ((wordings.NAMES, range(1, 4)), (wordings.SENTENCES, range(2, 4)))
-    for family, some in listed.items()
-    for wording in some
-]
-_FEATURES = sorted(
-    {"licensed"}.union(
-        *(grams for _, grams in _TEMPLATES),
-        *(_grams(part, range(2, 4)) for frame in wordings.FRAMES for part in frame.split("{}")),
-    )
-)
-
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights by feature and class, with what calibration adds to them."""
+    """Weights by feature and class of a catalogue, with what calibration adds to them."""
 
+    catalogue: Catalogue
     weights: np.ndarray
     intercepts: np.ndarray
     temperature: float = 1.0
     min_probability: float = 0.5
 
     def logits(self, features: Column) -> Column:
-        """The score of each of the ``CLASSES`` for an array of feature numbers."""
+        """The score of each of the catalogue's classes for an array of feature numbers."""
+        classes = len(self.catalogue.classes)
         weights = constant_array(self.weights.ravel() / self.temperature)
         return F.transform(
             constant_array(self.intercepts / self.temperature),
             lambda intercept, label: F.aggregate(
-                features, intercept, lambda total, n: total + weights[n * len(CLASSES) + label]
+                features, intercept, lambda total, n: total + weights[n * classes + label]
             ),
         )
 
 
 def fit_licence_model(
-    docs: DataFrame, max_documents: int = 500, unknown_recall: float = 0.95
+    docs: DataFrame,
+    max_documents: int = 500,
+    unknown_recall: float = 0.95,
+    catalogue: Catalogue | None = None,
 ) -> LicenceModel:
-    """Train on the built-in wordings, and on the prose of at most ``max_documents`` documents.
+    """Train on a catalogue's wordings, and on the prose of at most ``max_documents`` documents.
 
     Held-out examples set the temperature of the probabilities. Held-out licences of no family set
     the probability that a family needs, so that ``unknown_recall`` of them stay below it.
     """
-    spark = docs.sparkSession
-    examples = constant_table(spark, _examples(), "text string, label int, held boolean")
+    spark, catalogue = docs.sparkSession, catalogue or Catalogue()
+    examples = constant_table(spark, catalogue.examples(), "text string, label int, held boolean")
     sampled = training_sample(docs, max_documents).select(
         F.explode(F.split("text", "\n")).alias("text"), F.lit(0), F.lit(None).cast("boolean")
     )
     rows = examples.union(sampled.where(~F.col("text").rlike("(?i)licen[cs]")))
     keyed = rows.withColumn("example", F.xxhash64("text"))
     # A sampled paragraph counts as prose unless it is much like some notice.
-    is_usable = F.col("held").isNotNull() | (_similarity(F.col("features")) < 0.5)
-    featured = materialise(_with_features(keyed, ["example", "label", "held"]).where(is_usable))
+    is_usable = F.col("held").isNotNull() | (_similarity(F.col("features"), catalogue) < 0.5)
+    featured = materialise(
+        _with_features(keyed, ["example", "label", "held"], catalogue).where(is_usable)
+    )
     blank = spark.range(1).select(F.lit(0), F.array().cast("array<int>"))
     training = featured.where(~F.col("held").eqNullSafe(True)).select("label", "features")
-    model = _trained(training.union(blank))
+    model = _trained(training.union(blank), catalogue)
 
     held = featured.where("held").select("label", model.logits(F.col("features"))).collect()
     labels, logits = (np.array(column) for column in zip(*held, strict=True))
@@ -114,9 +81,10 @@ def fit_licence_model(
         np.geomspace(0.25, 4, 33),
         key=lambda t: np.log(probabilities(t)[np.arange(len(labels)), labels]).sum(),
     )
-    mistaken = probabilities(temperature)[labels == CLASSES.index(UNKNOWN), 2:].max(axis=1)
-    needed = max(0.5, np.quantile(mistaken, unknown_recall, method="higher"))
-    return replace(model, temperature=float(temperature), min_probability=float(needed))
+    is_unknown = labels == catalogue.classes.index(UNKNOWN)
+    mistaken = probabilities(temperature)[is_unknown, 2:].max(axis=1)
+    needed = np.quantile(mistaken, unknown_recall, method="higher") if len(mistaken) else 0
+    return replace(model, temperature=float(temperature), min_probability=max(0.5, float(needed)))
 
 
 def licence_notices(
@@ -127,7 +95,7 @@ def licence_notices(
     Returns ``doc_id``, ``text_hash``, ``paragraph_no`` (from 0) and ``licence``, with the model's
     ``predicted`` class, its ``probability``, and as ``similarity`` the largest share of the
     n-grams of one of that family's templates that the paragraph holds. Of equally likely classes
-    the first of ``CLASSES`` is taken. ``paragraph_break`` is a regular expression; use one for
+    the catalogue's first is taken. ``paragraph_break`` is a regular expression; use one for
     blank lines where texts are wrapped. Null and empty texts have no notices, and repeated rows
     count once.
     """
@@ -141,13 +109,14 @@ def licence_notices(
     is_confirmed = (F.col("probability") > model.min_probability) & (
         F.col("similarity") >= min_similarity
     )
+    catalogue = model.catalogue
     return (
-        _with_features(paragraphs, ["doc_id", "text_hash", "paragraph_no"])
+        _with_features(paragraphs, ["doc_id", "text_hash", "paragraph_no"], catalogue)
         .withColumn("logits", model.logits(F.col("features")))
-        .withColumn("predicted", F.lit(CLASSES)[F.array_position(logits, best) - 1])
+        .withColumn("predicted", F.lit(catalogue.classes)[F.array_position(logits, best) - 1])
         .where(predicted != NONE)
         .withColumn("probability", 1 / odds)
-        .withColumn("similarity", _similarity(F.col("features"), predicted))
+        .withColumn("similarity", _similarity(F.col("features"), catalogue, predicted))
         .withColumn("licence", F.when(is_confirmed, predicted).otherwise(UNKNOWN))
         .drop("features", "logits")
     )
@@ -175,40 +144,18 @@ def document_licences(docs: DataFrame, model: LicenceModel, **options) -> DataFr
     )
 
 
-def _examples() -> Iterator[tuple[str, int, bool]]:
-    """Labelled paragraphs, and whether each is held out. Unknown licences are held out whole."""
-    notices = [
-        (frame.format(name), family)
-        for family, names in wordings.NAMES.items()
-        for name in names
-        for frame in wordings.FRAMES
-    ]
-    for number, (notice, family) in enumerate(notices):
-        around = wordings.SURROUNDINGS[number // _HOLD_OUT_EVERY % len(wordings.SURROUNDINGS)]
-        yield around.format(notice), CLASSES.index(family), number % _HOLD_OUT_EVERY == 0
-    for around in wordings.SURROUNDINGS:
-        for family, sentences in wordings.SENTENCES.items():
-            yield from ((around.format(text), CLASSES.index(family), False) for text in sentences)
-    for number, name in enumerate(wordings.OTHER_NAMES):
-        for frame in wordings.FRAMES:
-            yield frame.format(name), CLASSES.index(UNKNOWN), number % _HOLD_OUT_EVERY == 0
-    yield from ((text, CLASSES.index(NONE), False) for text in wordings.PROSE)
-    # No single word makes a notice.
-    yield from ((word, CLASSES.index(NONE), False) for word in _FEATURES if " " not in word)
-
-
-def _with_features(paragraphs: DataFrame, keys: list[str]) -> DataFrame:
+def _with_features(paragraphs: DataFrame, keys: list[str], catalogue: Catalogue) -> DataFrame:
     """The keys of each ``text`` that has any feature, with the numbers of its ``features``."""
     spark, words = paragraphs.sparkSession, F.col("words")
     # Every feature holds a telling word, so the many texts without one need no n-grams.
-    telling = sorted({word for gram in _FEATURES for word in gram.split() if _is_telling(word)})
+    telling = catalogue.telling_words()
     if_telling = F.filter(
         F.array(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")),
         lambda words: F.exists(words, lambda word: word.isin(telling)),
     )
     following = [F.get(words, F.col("at") + step) for step in range(3)]
     grams = [F.concat_ws(" ", *following[:size]) for size in (1, 2, 3)]
-    known = constant_table(spark, enumerate(_FEATURES), "feature int, gram string")
+    known = constant_table(spark, enumerate(catalogue.features), "feature int, gram string")
     return (
         paragraphs.select(*keys, F.explode(if_telling).alias("words"))
         .select(*keys, "words", F.posexplode(words).alias("at", "word"))
@@ -219,8 +166,8 @@ def _with_features(paragraphs: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _trained(examples: DataFrame) -> LicenceModel:
-    numbers = [str(number) for number in range(len(_FEATURES))]
+def _trained(examples: DataFrame, catalogue: Catalogue) -> LicenceModel:
+    numbers = [str(number) for number in range(len(catalogue.features))]
     vectors = CountVectorizerModel.from_vocabulary(numbers, "terms", "vector").transform(
         examples.withColumn("terms", F.col("features").cast("array<string>"))
     )
@@ -228,13 +175,15 @@ def _trained(examples: DataFrame) -> LicenceModel:
         featuresCol="vector", regParam=1e-4, standardization=False, maxIter=40
     )
     fitted = learner.fit(vectors.coalesce(1).sortWithinPartitions("label", "features"))
-    return LicenceModel(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
+    weights = fitted.coefficientMatrix.toArray().T
+    return LicenceModel(catalogue, weights, fitted.interceptVector.toArray())
 
 
-def _similarity(features: Column, family: Column | None = None) -> Column:
+def _similarity(features: Column, catalogue: Catalogue, family: Column | None = None) -> Column:
     """The largest share of a template's n-grams among some features, for one family or for any."""
     listed = [
-        {"family": name, "grams": sorted(map(_FEATURES.index, grams))} for name, grams in _TEMPLATES
+        {"family": name, "grams": sorted(map(catalogue.features.index, grams))}
+        for name, grams in catalogue.templates
     ]
     schema = "array<struct<family: string, grams: array<int>>>"
     templates = F.from_json(F.lit(json.dumps(listed)), schema)
