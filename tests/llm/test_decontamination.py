@@ -62,6 +62,26 @@ def test_copies_with_all_the_edits_allowed_reach_the_recall(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_many_blocks_give_the_same_matches_from_one_pass_over_the_corpus(spark):
+    chance = random.Random(13)
+    benchmark = [(number, prose(f"item {number}", 10 + 3 * number)) for number in range(30)]
+    leaks = [(n, f"{prose(n, 20)} {edited(text, n // 3, chance)}") for n, text in benchmark]
+    docs = documents(spark, leaks + [(number, prose(number, 200)) for number in range(100, 300)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    at_once = rows_of(benchmark_matches(docs, items(spark, benchmark)))
+    watched = docs.mapInArrow(counted, docs.schema)
+    in_blocks = benchmark_matches(watched, items(spark, benchmark), block_bytes=2_000)
+    assert len(at_once) >= 28
+    assert_same_rows(in_blocks, at_once)
+    assert rows_read.value == docs.count()
+
+
 def test_a_higher_recall_takes_more_walks():
     few, many = (Walks.for_recall(0.15, recall, seed=0) for recall in (0.6, 0.99))
     assert len(few.places) < len(many.places)

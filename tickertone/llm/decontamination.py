@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import expand, flat_bytes, text_slices
 from tickertone.llm.cgk import MAX_WINDOW, Walks, allowed_edits
-from tickertone.llm.tables import texts_of, without_documents
+from tickertone.llm.tables import stored, texts_of, without_documents
 from tickertone.operators.ranking import first_per_key
 from tickertone.sources.tables import no_rows
 
@@ -56,15 +57,20 @@ def benchmark_matches(
     end as ``end_word``. Of equal matches the first counts. Texts without words match nothing.
     Repeated rows of either table count once, and null ids are ids like any other.
 
-    A benchmark of more than ``block_bytes`` is sought block by block, each in a scan of its own.
+    The corpus is read once. A benchmark of more than ``block_bytes`` is sought block by block,
+    among the documents that this one pass can't prove clean. That changes no result.
     """
     spark = docs.sparkSession
     walks = Walks.for_recall(edit_rate, recall, seed)
     passages = _passages(benchmark, min_line_words)
-    scans = [
-        _scan(texts_of(docs), _Index.of(block, walks), walks, edit_rate)
-        for block in _blocks(passages, block_bytes)
-    ]
+    texts, indexes, sieve = texts_of(docs), [], None
+    for block in _blocks(passages, block_bytes):
+        index = _Index.of(block, walks)
+        indexes.append(spark.sparkContext.broadcast(tuple(index)))
+        sieve = index.sieve.merged(sieve) if sieve else index.sieve
+    if len(indexes) > 1:
+        texts = stored(_suspects(texts, sieve, edit_rate))
+    scans = [_scan(texts, shared, walks, edit_rate) for shared in indexes]
     found = reduce(DataFrame.union, scans, no_rows(spark, _MATCHES))
     best_first = [F.desc("whole_item"), F.desc("passage_words"), "edits", "end_word"]
     return first_per_key(
@@ -161,6 +167,20 @@ class _Words:
         return [self._data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
 
 
+class _Sieve(NamedTuple):
+    """The sizes of some segments, and for each trigram those of the segments that may hold it."""
+
+    sizes: np.ndarray
+    sizes_by_trigram: np.ndarray
+
+    def merged(self, other: "_Sieve") -> "_Sieve":
+        """A sieve that passes all that either passes, and is no larger than the larger one."""
+        tables = self.sizes_by_trigram, other.sizes_by_trigram
+        # A cell is a hash's last bits, so repeating a table keeps every trigram's entry.
+        one, another = (np.resize(table, max(map(len, tables))) for table in tables)
+        return _Sieve(np.union1d(self.sizes, other.sizes), one | another)
+
+
 class _Index(NamedTuple):
     """One block of passages. Each is one segment, unless it exceeds the longest window."""
 
@@ -194,15 +214,32 @@ class _Index(NamedTuple):
         ids = np.array(list(block))
         return cls(ids, spellings, segments, keys.ravel()[order], order // keys.shape[1], table)
 
+    @property
+    def sieve(self) -> _Sieve:
+        return _Sieve(np.unique(self.segments[:, 2]), self.sizes_by_trigram)
+
+
+def _suspects(texts: DataFrame, sieve: _Sieve, edit_rate: float) -> DataFrame:
+    """The texts in which the sieve passes any window."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(sieve))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES):
+            words = _Words(rows["text"])
+            starts, _ = _windows(words, _Sieve(*shared.value), edit_rate)
+            yield rows.take(np.unique(words.text_of(starts)))
+
+    return texts.mapInArrow(sift, texts.schema)
+
 
-def _scan(texts: DataFrame, index: _Index, walks: Walks, edit_rate: float) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(index))
+def _scan(texts: DataFrame, shared: Broadcast, walks: Walks, edit_rate: float) -> DataFrame:
+    """The verified matches of some texts with the passages of one broadcast index."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(*shared.value)
         for rows in text_slices(batches, _SLICE_BYTES):
             words = _Words(rows["text"])
-            candidates = _collisions(words, *_windows(words, index, edit_rate), index, walks)
+            candidates = _collisions(words, *_windows(words, index.sieve, edit_rate), index, walks)
             if matches := list(_verified(words, candidates, index, edit_rate)):
                 row, *found = np.array(matches).T
                 columns = [*rows.select(["doc_id", "text_hash"]).take(row).columns, *found]
@@ -211,14 +248,14 @@ def _scan(texts: DataFrame, index: _Index, walks: Walks, edit_rate: float) -> Da
     return texts.mapInArrow(scan, _MATCHES)
 
 
-def _windows(words: _Words, index: _Index, edit_rate: float) -> tuple[np.ndarray, np.ndarray]:
+def _windows(words: _Words, sieve: _Sieve, edit_rate: float) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of all windows, but for those that provably begin no copy.
 
     An edit spoils three trigrams at most, so a copy holds all the other trigrams of its segment.
     """
-    flags = index.sizes_by_trigram[words.trigram_cells(len(index.sizes_by_trigram))]
+    flags = sieve.sizes_by_trigram[words.trigram_cells(len(sieve.sizes_by_trigram))]
     known = np.flatnonzero(flags)
-    flags, sizes = flags[known], np.unique(index.segments[:, 2])
+    flags, sizes = flags[known], sieve.sizes
     starts = []
     for size in sizes:
         edits = allowed_edits(size, edit_rate)
