@@ -27,6 +27,9 @@ _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _STATES = len(_ALPHABET) + 1
 
+# A token is taken apart so many characters at a time, since an embedded file is one token too.
+_PIECE_STEPS = 1024
+
 # Every step counts as seen half a time, and lends a share of its count to the other characters of
 # its class. A letter pair that the samples happen to lack then isn't taken for randomness.
 _SMOOTHING, _BACK_OFF = 0.5, 0.15
@@ -57,7 +60,10 @@ class RandomnessModel:
         """The log-likelihood ratio of each string of an array: positive if it looks random."""
 
         def score(token: Column, ratios: Column) -> Column:
-            return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, n: sum_ + ratios[n])
+            def add(so_far: Column, piece: Column) -> Column:
+                return F.aggregate(_transitions(piece), so_far, lambda total, n: total + ratios[n])
+
+            return F.aggregate(_pieces(token), F.lit(0.0), add)
 
         return let(
             constant_array(self.log_ratios.ravel()),
@@ -67,8 +73,10 @@ class RandomnessModel:
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Train both chains on all rows with a ``token`` and a label ``is_random``; skip nulls."""
-    steps = samples.dropna(subset=["token", "is_random"]).select(
-        F.col("is_random").cast("int"), F.explode(_transitions(F.col("token"))).alias("step")
+    steps = (
+        samples.dropna(subset=["token", "is_random"])
+        .select(F.col("is_random").cast("int"), F.explode(_pieces(F.col("token"))).alias("piece"))
+        .select("is_random", F.explode(_transitions(F.col("piece"))).alias("step"))
     )
     counts = np.full((2, _STATES * _STATES), _SMOOTHING)
     for label, step, count in steps.groupBy("is_random", "step").count().collect():
@@ -179,13 +187,19 @@ def _without_covered_guesses(spans: Column) -> Column:
     )
 
 
-def _transitions(token: Column) -> Column:
-    """For each character, the number of the step from the state before it to its own."""
-    characters = F.regexp_extract_all(token, F.lit("(?s)."), 0)
+def _pieces(token: Column) -> Column:
+    """A token in pieces that overlap by one character. A blank in front stands for the start."""
+    overlapping = f"(?s)(?=(.{{2,{_PIECE_STEPS + 1}}})).{{1,{_PIECE_STEPS}}}"
+    return F.regexp_extract_all(F.concat(F.lit(" "), token), F.lit(overlapping), 1)
+
+
+def _transitions(piece: Column) -> Column:
+    """For each character but the first, the number of the step from the state before to its own."""
+    characters = F.regexp_extract_all(piece, F.lit("(?s)."), 0)
     return let(
         F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character)),
         lambda states: F.transform(
-            states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _STATES + state
+            F.slice(states, 2, _PIECE_STEPS), lambda state, before: states[before] * _STATES + state
         ),
     )
 
