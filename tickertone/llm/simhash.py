@@ -110,9 +110,10 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     first = first_word[row] + place
     stops = word_start[np.minimum(first + shingle_words, first_word[row + 1])] - 1
     content = spaced.tobytes()
-    spans = zip(word_start[first].tolist(), stops.tolist(), strict=True)
-    hashes = [xxh64_intdigest(content[start:stop], _SEED) for start, stop in spans]
-    return np.array(hashes, np.uint64).view(np.int64), counts
+    # Lists of Python numbers would take twenty times the size of a very long text.
+    spans = zip(memoryview(word_start[first]), memoryview(stops), strict=True)
+    hashes = (xxh64_intdigest(content[start:stop], _SEED) for start, stop in spans)
+    return np.fromiter(hashes, np.uint64, len(stops)).view(np.int64), counts
 
 
 def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
