@@ -47,6 +47,35 @@ CASES = {
     "display": ("<div style=display:inline>a</div>b<a style=display:block>c</a>", "ab\nc"),
     "folded": ("<details><summary>a</summary>x<p>y</details><details open>b<dialog>z", "a\nb"),
     "attributes": ("<a title='>' data-x=\"hidden\" class=\"a hidden\">a</a> 1 < 2", "a 1 < 2"),
+    "style sheet": (
+        "a<p class='x off'>x<p id=ad>y<p class=Off>b<i class=off>z</i><aside>w</aside>"
+        "<style>@import 'a.css'; /* p{display:none} */ .off, ASIDE, p#ad {display: none}</style>",
+        "a\n\nb",
+    ),
+    "cascade": (
+        "<style>#on{display:inline} .off{display:none} .on{display:inline} b{display:inline}"
+        ".gone{display:none!important} i.x.y{visibility:hidden}</style><b class=off id=on>a</b>"
+        "<b class='on off'>b</b><b class=off style=display:inline>c</b><b class=off>x</b>"
+        "<b class=gone style=display:inline>y</b><i class=x>d</i><i class='y x'>z</i>",
+        "abcd",
+    ),
+    "doubtful rules hide nothing": (
+        "<style>@media print{b{display:none}} nav b, b:empty, b[a=','], b::after{display:none}"
+        "</style><style media=print>b{display:none}</style><!-- <style>b{display:none}</style> -->"
+        "<noscript><style>b{display:none}</style></noscript><b>a</b>",
+        "a",
+    ),
+    "doubtful rules reveal": (
+        "<style media=all>.tab{display:none} .tabs>.open{display:block} u b{display:block}"
+        "@media (min-width:9em){.md\\:wide{display:block}}</style><p class='tab open'>a"
+        "<p class=tab>x<p class='tab md:wide'>b<b>c</b>",
+        "a\n\nbc",
+    ),
+    "boxes side by side": (
+        "<style>li{display:inline} div{display:inline-block}</style><ul><li>a<li>b</ul>"
+        "<div>c</div><div>d</div>e",
+        "a b\n\nc d e",
+    ),
     "cut off": ("\ufeffa\r\n<a href='b", "a"),
 }
 
@@ -72,6 +101,11 @@ def test_hostile_pages_take_linear_time(piece):
     assert len(render(piece * 50_000)) <= 50_000
 
 
+@pytest.mark.parametrize("piece", [*"{}([\\'.#", "/*", "a,", "a{display:none}"])
+def test_hostile_style_sheets_take_linear_time(piece):
+    assert render(f"<style>{piece * 50_000}{{display:none}}</style>{'<b>a</b>' * 9}") == "a" * 9
+
+
 tags = "p div b a ul ol li table tr td th tbody caption h1 pre br dl dd select option form".split()
 markup = st.sampled_from([f"<{slash}{tag}>" for tag in tags for slash in ("", "/")])
 

@@ -17,6 +17,7 @@ _COLUMN_GAP = " | "
 _MAX_COLUMN_WIDTH, _MAX_SPAN = 60, 50
 
 _ON_OWN_LINES = BLOCKS | {"caption", "option", "textarea", "tr"}
+_BOXES = CELLS | {"li"}
 _BLOCK_DISPLAYS = {"block", "flex", "grid", "list-item", "table", "table-row"}
 
 # White space other than a single blank, which is by far the commonest and needs no change.
@@ -28,8 +29,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start on a new line and paragraphs are set off by a blank one. List items get a bullet
     or a number and a hanging indent, and table cells are aligned in columns. Preformatted text
-    keeps its white space. Scripts, styles, comments and what attributes or inline styles hide are
-    left out; style sheets aren't applied. Nothing visible is dropped, menus and footers included.
+    keeps its white space. Scripts, styles and comments are left out, and so is what attributes,
+    inline styles or the page's own style sheets are sure to hide. Nothing visible is dropped, menus
+    and footers included.
 
     Null and empty pages give an empty text, and no markup is too broken or too long. Each row is
     rendered on its own where it is read, so repeated rows stay repeated and nothing is shuffled.
@@ -107,8 +109,12 @@ class _Flow:
             self._add_block(element)
             self._end_block(is_spaced)
         else:
-            self._pieces.append(" " * (tag in CELLS))
+            # Boxes that stand side by side, like the items of a menu bar, are still separate words.
+            is_box = tag in _BOXES or display == "table-cell"
+            gap = " " * (is_box or (tag in _ON_OWN_LINES and display != "inline"))
+            self._pieces.append(gap)
             self.add_children(element)
+            self._pieces.append(gap)
 
     def _end_block(self, is_spaced: bool) -> None:
         self.end_line()

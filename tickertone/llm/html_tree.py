@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 from tickertone.functions.markup import decode_references
+from tickertone.llm.html_styles import StyleSheet
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -54,16 +55,24 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+)))?["']?""")
 
+# For the elements that the tree builder makes of its own accord.
+_NO_RULES = StyleSheet("")
+
 
 class Element:
     """A tag with its children, which are elements and texts, and the styles that it inherits."""
 
-    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None):
+    def __init__(
+        self,
+        tag: str,
+        markup: str = "",
+        parent: "Element | None" = None,
+        sheet: StyleSheet = _NO_RULES,
+    ):
         self.tag, self.children = tag, []
         listed = reversed(_ATTRIBUTE.findall(markup))
         self.attributes = {name.lower(): "".join(values) for name, *values in listed}
-        declarations = "".join(self.attributes.get("style", "").lower().split()).split(";")
-        self.style = dict(d.removesuffix("!important").partition(":")[::2] for d in declarations)
+        self.style = sheet.style_of(tag, self.attributes)
         self.is_removed = bool(
             tag in _UNSEEN
             or "hidden" in self.attributes
@@ -86,7 +95,7 @@ class Element:
 def parse(html: str) -> Element:
     """The tree of any text, however malformed, in time linear in its length."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    tree, at = _OpenElements(), 0
+    tree, at = _OpenElements(StyleSheet(html)), 0
     while found := _MARKUP.search(html, at):
         tree.current.add_text(html[at : found.start()])
         at = found.end()
@@ -109,7 +118,8 @@ def parse(html: str) -> Element:
 class _OpenElements:
     """The stack of elements that have begun and not ended, with their depths by tag."""
 
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
         self.root = self.current = Element("body")
         self._stack = [self.root]
         self._depths = defaultdict(list)
@@ -126,7 +136,7 @@ class _OpenElements:
         if tag in CELLS and self._innermost(["tr"]) < self._innermost(["table"]):
             self.start("tr")
 
-        element = Element(tag, markup, self.current)
+        element = Element(tag, markup, self.current, self._sheet)
         if not element.is_removed:
             self._stack[min(len(self._stack), _MAX_DEPTH) - 1].children.append(element)
         is_foreign = tag in ("math", "svg") or self._depths["math"] or self._depths["svg"]
