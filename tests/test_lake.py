@@ -16,6 +16,7 @@ from tests.support import (
     at,
     crashing,
     data_files,
+    frame,
     headline,
     quote,
     raw,
@@ -38,7 +39,7 @@ from tickertone.plans.layers.sql import CHART_POINTS, GOLD_ROWS, ONE_ASSETS_POIN
 from tickertone.plans.quality.gold import check_gold
 from tickertone.plans.quality.quarantine import headline_faults
 from tickertone.sources.bronze import read_price_responses
-from tickertone.sources.lake import Gold, Lake, SilverMarket, read_gold_csv
+from tickertone.sources.lake import Gold, Lake, SilverMarket, read_gold_csv, write_gold_csv
 from tickertone.sources.tables import read_table, read_tables
 
 NOON = at("2024-01-01T12:00:00")
@@ -309,3 +310,13 @@ def test_a_time_may_have_any_fraction_without_being_a_fault(spark):
     body = json.dumps([headline("Long enough for a headline", time) for time in times])
     faults = headline_faults(raw(spark, "headline_files", [{"file_id": 1, "body": body}]))
     assert_same_rows(faults.select("record_no", "reason"), [(4, "bad_time"), (5, "bad_time")])
+
+
+def test_a_rebuild_never_destroys_files_that_are_no_part_of_the_table(spark, tmp_path):
+    notes, rows = tmp_path / "notes.txt", frame(spark, Gold.schema, [])
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Gold(spark, str(tmp_path)).replace(rows)
+    with pytest.raises(FileExistsError):
+        write_gold_csv(rows, str(tmp_path))
+    assert notes.read_text() == "keep me"

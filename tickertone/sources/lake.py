@@ -153,7 +153,8 @@ _CSV_OPTIONS = {
 
 
 def write_gold_csv(gold: DataFrame, path: str) -> None:
-    """Replace the CSV copy of Gold."""
+    """Replace the CSV copy of Gold. Raises ``FileExistsError`` if the path holds anything else."""
+    Location(gold.sparkSession, path).require_replaceable("a CSV table", r"part-.*\.csv")
     gold.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
 
 

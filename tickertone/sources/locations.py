@@ -1,11 +1,15 @@
 """Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves beside the data in the folder of a table, finished or not.
+_BOOKKEEPING = "_SUCCESS|_temporary|spark-staging-.*|_(common_)?metadata"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file system."""
@@ -34,6 +38,15 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(f"{what} not found at {self.path}")
 
+    def require_replaceable(self, what: str, entries: str) -> None:
+        """Raise ``FileExistsError`` if overwriting this path would destroy anything but a table.
+
+        ``entries`` is a regular expression for the names of that table's files and folders.
+        """
+        expected = re.compile(rf"\.?({entries}|{_BOOKKEEPING})(\.crc)?")
+        if not all(expected.fullmatch(entry._handle.getName()) for entry in self.children()):
+            raise FileExistsError(f"{self.path} holds something other than {what}")
+
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0

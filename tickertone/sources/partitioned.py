@@ -103,7 +103,9 @@ class PartitionedTable:
         return without_keys_of(rows, self.current(partitions), self.keys)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. Raises ``FileExistsError`` if its path holds anything else."""
+        entries = rf"{self.partition}=.*|part-.*|{_REWRITES}"
+        self._location.require_replaceable("this table", entries)
         self._save(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame) -> None:

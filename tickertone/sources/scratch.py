@@ -17,9 +17,6 @@ _SIZE_CACHED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
-# What Spark leaves in the folder of a Parquet table, finished or not, with the checksums.
-_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary)(\.crc)?")
-
 # The chains that have begun in the innermost ``temporary_steps`` block of this thread.
 _temporary_chains: ContextVar[list["Steps"]] = ContextVar("temporary_chains")
 
@@ -81,10 +78,7 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
     A path that holds anything but such a table raises ``FileExistsError`` and is left as it is.
     """
-    target = Location(rows.sparkSession, path)
-    names = [entry.path.rpartition("/")[2] for entry in target.children()]
-    if not all(_TABLE_ENTRY.fullmatch(name) for name in names):
-        raise FileExistsError(f"{path} holds something other than a Parquet table")
+    Location(rows.sparkSession, path).require_replaceable("a Parquet table", r"part-.*\.parquet")
     return _written(rows, path, "overwrite")
 
 
