@@ -11,6 +11,8 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 
 from tests.brute_force import polarities, time_of, unique_records, words_of
 from tests.support import assert_same_rows, at, frame, raw, records_of, result_of, rows_of, run_sql
@@ -128,6 +130,28 @@ def test_even_a_word_seen_once_among_more_words_than_weights_counts(spark):
     assert fmean(label == predicted for _, label, predicted, _ in scored) > 0.7
 
 
+def test_titles_are_scored_without_walking_a_sparse_matrix_of_all_words(spark, monkeypatch):
+    tones = [("gloomy", -1), ("flat", 0), ("bright", 1), ("bright day", 1)]
+    model = train_tone_model(frame(spark, "title string, label int", tones))
+    assert isinstance(model.stages[-1].coefficientMatrix, SparseMatrix)
+    terms = [(title, ["^", *title.split()]) for title, _ in tones]
+    titles = frame(spark, "title string, terms array<string>", terms)
+    expected = [
+        (row.title, int(row.prediction) - 1, float(row.probability[2] - row.probability[0]))
+        for row in model.transform(titles).collect()
+    ]
+    matrices, transform = [], LogisticRegressionModel.transform
+
+    def watched(regression, rows):
+        if regression.numFeatures == model.stages[-1].numFeatures:
+            matrices.append(type(regression.coefficientMatrix))
+        return transform(regression, rows)
+
+    monkeypatch.setattr(LogisticRegressionModel, "transform", watched)
+    assert_same_rows(with_predicted_tone(titles.select("title"), model), expected)
+    assert matrices == [DenseMatrix]
+
+
 @result_of(silver_news_model_scoring)
 def test_the_saved_model_rescores_all_news_much_like_the_lexicon(result, data_dir):
     rows = rows_of(result)
